@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"\A-?[0-9]+\z"
 
 
 def strict_integer(text: Column, width: str = "bigint") -> Column:
