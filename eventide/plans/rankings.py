@@ -202,3 +202,32 @@ SELECT categoryId, strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M:%S') AS
        cnt::BIGINT AS categoryCount, rk::BIGINT AS rk
 FROM r WHERE rk <= 3
 """
+
+
+# Late rows of the hot-item stream.
+
+LATE_BEHAVIOR = (
+    "userId STRING, itemid STRING, categoryId STRING, behavior STRING, timestamp BIGINT, seq BIGINT, "
+    "watermark_s BIGINT, lag_s BIGINT"
+)
+
+
+def late_behavior_rows(behavior: DataFrame, delay: str = "5 seconds", rows_per_block: int = 2_000_000) -> DataFrame:
+    """The rows behind the watermark of the rows that arrived before them: the rows a
+    streaming ranking treats as late, reported instead of dropped silently."""
+    from eventide.operators.lateness import late_rows
+
+    late = late_rows(behavior, "timestamp", duration_seconds(delay), "seq", rows_per_block)
+    return conform(late.withColumnRenamed("watermark", "watermark_s").withColumnRenamed("lag", "lag_s"), LATE_BEHAVIOR)
+
+
+def late_behavior_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return late_behavior_rows(read_table(spark, base_dir, "behavior_log"))
+
+
+LATE_BEHAVIOR_ROWS_SQL = """
+WITH w AS (SELECT *, max("timestamp") OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5 AS wm
+           FROM behavior_log)
+SELECT userId, itemid, categoryId, behavior, "timestamp", seq, wm AS watermark_s, wm - "timestamp" AS lag_s
+FROM w WHERE "timestamp" IS NOT NULL AND "timestamp" < wm
+"""

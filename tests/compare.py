@@ -45,7 +45,7 @@ def _norm(v):
 
         if isinstance(v, datetime.datetime) and v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return (1, str(pd.Timestamp(v)) if isinstance(v, datetime.datetime) else v.isoformat())
+        return (1, str(pd.Timestamp(v)))
     return (1, v)
 
 
