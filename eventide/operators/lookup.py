@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension (rows) joined by broadcast; bigger ones take a shuffled join.
@@ -24,7 +24,9 @@ def invert_areas(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return items.groupBy(*by, "countryCode").agg(F.max("area").alias("area"))
 
 
-def lookup_join(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, dim: DataFrame, key: str | Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Left join of ``facts`` to a dimension unique in ``key``; a miss keeps the row.
 
     The dimension is broadcast only after counting it; past ``max_broadcast_rows`` the join
@@ -32,3 +34,32 @@ def lookup_join(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows:
     """
     small = dim.count() <= max_broadcast_rows
     return facts.join(F.broadcast(dim) if small else dim, key, "left")
+
+
+def as_of_versions(versions: DataFrame, version_col: str = "version", time_col: str = "taken_at") -> DataFrame:
+    """The interval each version is in force: ``version, valid_from, valid_to`` (to is
+    exclusive, null for the newest). A missing version number needs no care: the version
+    before it stays in force until the next one present. One row per version, so small."""
+    per_version = versions.groupBy(version_col).agg(F.min(time_col).alias("valid_from"))
+    ordered = Window.orderBy(F.col("valid_from"), F.col(version_col))
+    return per_version.withColumn("valid_to", F.lead("valid_from").over(ordered)).select(
+        version_col, "valid_from", "valid_to"
+    )
+
+
+def as_of_join(facts: DataFrame, intervals: DataFrame, time_col: str, version_col: str = "version") -> DataFrame:
+    """Add ``version_col``: the version in force at each fact's ``time_col`` (null before
+    the first). ``intervals`` comes from ``as_of_versions`` and is joined by broadcast,
+    after trimming it to the facts' time range, so each fact meets only a few intervals."""
+    lo, hi = facts.select(F.min(time_col), F.max(time_col)).first()
+    if lo is None:
+        return facts.withColumn(version_col, F.lit(None).cast("bigint"))
+    near = intervals.where(
+        (F.col("valid_from") <= F.lit(hi)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(lo)))
+    )
+    if near.count() > MAX_BROADCAST_ROWS:
+        raise ValueError("too many versions overlap one batch to join them by broadcast")
+    t = F.col(time_col)
+    cond = (t >= F.col("_iv.valid_from")) & (F.col("_iv.valid_to").isNull() | (t < F.col("_iv.valid_to")))
+    joined = facts.alias("_f").join(F.broadcast(near.alias("_iv")), cond, "left")
+    return joined.select("_f.*", F.col(f"_iv.{version_col}").alias(version_col))

@@ -72,9 +72,22 @@ def area_lookup_versions(snapshots: DataFrame) -> DataFrame:
     return inverted.select("version", "taken_at", "countryCode", "area")
 
 
-def _elements_with_area(valid: DataFrame, lookup: DataFrame) -> DataFrame:
-    joined = lookup_join(valid, lookup.select("countryCode", "area"), "countryCode")
-    return joined.select("seq", "dt", "area", F.posexplode("objects").alias("pos", "_obj"))
+def _elements_with_area(valid: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = ("countryCode",)) -> DataFrame:
+    joined = lookup_join(valid, lookup.select(*keys, "area"), list(keys))
+    extra = [k for k in keys if k != "countryCode"]
+    return joined.select("seq", "dt", "area", *extra, F.posexplode("objects").alias("pos", "_obj"))
+
+
+def enrich_valid(valid: DataFrame, lookup: DataFrame, keys: tuple[str, ...] = ("countryCode",)) -> DataFrame:
+    """Records of the elements of already validated messages (see ``valid_messages``).
+
+    ``lookup`` is ``keys..., area``, unique by ``keys``; the key columns other than
+    ``countryCode`` are kept in the output.
+    """
+    flat = _elements_with_area(valid, lookup, keys)
+    record = merged_record(F.col("_obj"), {"dt": F.col("dt"), "area": F.col("area")})
+    extra = [k for k in keys if k != "countryCode"]
+    return flat.select("seq", F.col("pos").cast("int").alias("pos"), "dt", "area", record.alias("record"), *extra)
 
 
 def enrich(messages: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -83,9 +96,7 @@ def enrich(messages: DataFrame, lookup: DataFrame) -> DataFrame:
     ``lookup`` is ``countryCode, area`` (unique by code). The lookup is joined per message,
     before the elements are flattened, so it is probed once per message.
     """
-    flat = _elements_with_area(valid_messages(messages), lookup)
-    record = merged_record(F.col("_obj"), {"dt": F.col("dt"), "area": F.col("area")})
-    return flat.select("seq", F.col("pos").cast("int").alias("pos"), "dt", "area", record.alias("record"))
+    return enrich_valid(valid_messages(messages), lookup)
 
 
 def lookup_misses(messages: DataFrame, lookup: DataFrame) -> DataFrame:
