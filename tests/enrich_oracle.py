@@ -46,7 +46,7 @@ def records(messages_path: str, snapshot_path: str, versioned: bool) -> list[tup
     """(seq, pos, dt, area, record as canonical JSON, version) per element of valid messages.
 
     ``versioned``: each message takes the newest version taken at or before it arrived;
-    otherwise every message takes the newest version of all.
+    otherwise every message takes the newest version of all, and no version is reported.
     """
     times, lookup = versions_lookup(snapshot_path)
     newest = max(lookup) if lookup else None
@@ -77,7 +77,7 @@ def records(messages_path: str, snapshot_path: str, versioned: bool) -> list[tup
                 rec["dt"] = dt
             if area is not None:
                 rec["area"] = area
-            out.append((seq, pos, dt, area, canonical_json(rec), version))
+            out.append((seq, pos, dt, area, canonical_json(rec), version if versioned else None))
     return out
 
 
