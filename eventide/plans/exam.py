@@ -282,6 +282,14 @@ def scores_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_scores(read_table(spark, base_dir, "score_lines"))
 
 
+def append_scores_to_database(scores: DataFrame, url: str, table: str, properties: dict[str, str]) -> DataFrame:
+    """Append the typed score rows to a relational table with the same six columns; the
+    rows already there stay. Returns the rows appended."""
+    from eventide.sources.jdbc import append_rows
+
+    return append_rows(scores.select(*[f.split()[0] for f in SCORE_SCHEMA.split(", ")]), url, table, properties)
+
+
 def exam_scores_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores_from_tables(spark, base_dir)
 

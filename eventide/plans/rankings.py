@@ -106,6 +106,18 @@ def hot_categories(behavior: DataFrame, n: int = 3, size: str = "1 hour", slide:
     return conform(_ranked(counts, [], "categoryId", "categoryCount", n), HOT_CATEGORY_SINK)
 
 
+def behavior_from_database(
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], parts: int = 64, split_column: str = "seq"
+) -> DataFrame:
+    """The behaviour table as held in a relational database, read in ``parts`` parallel
+    ranges of ``split_column``, with its declared schema and the event time added."""
+    from eventide.sources.jdbc import read_in_ranges, with_event_time
+    from eventide.sources.tables import SCHEMAS
+
+    raw = read_in_ranges(spark, url, table, SCHEMAS["behavior_log"], split_column, parts, properties)
+    return with_event_time(raw, "timestamp", "eventTime")
+
+
 # Entry points over a folder of raw tables.
 
 def hot_items_job(spark: SparkSession, base_dir: str) -> DataFrame:
