@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventide.functions.time import instant_from_seconds, utc_day_from_seconds
 from eventide.operators.sketches import approx_distinct
@@ -11,6 +12,7 @@ from eventide.plans.rankings import views
 from eventide.sources.tables import read_table
 
 ANONYMOUS = "-"  # userId of requests without a signed-in user
+BEHAVIORS = ("pv", "cart", "fav", "buy")  # behaviour codes: view, add to cart, favourite, buy
 
 
 def daily_active_users(behavior: DataFrame) -> DataFrame:
@@ -45,6 +47,34 @@ def hourly_heavy_hitters(behavior: DataFrame, share: float = 0.01) -> DataFrame:
     return heavy.select(instant_from_seconds("_h").alias("hour_start"), "itemid", "approxCount", "hourRows")
 
 
+def item_behavior_funnel(behavior: DataFrame) -> DataFrame:
+    """Per item: rows of each behaviour, the rows matching none of them, and buys per view.
+
+    Behaviours match by exact, case-sensitive text, as the rankings do; every other value,
+    null included, is counted in ``otherRows`` so the counts add up to the item's rows.
+    Each count is a partial aggregate combined before the shuffle, so a hot item sends one
+    row per task.
+    """
+    b = F.col("behavior")
+    counts = [F.count(F.when(b == v, F.lit(1))).alias(f"{v}Rows") for v in BEHAVIORS]
+    other = F.count(F.when(b.isNull() | ~b.isin(*BEHAVIORS), F.lit(1))).alias("otherRows")
+    per_item = behavior.groupBy("itemid").agg(*counts, other)
+    rate = F.when(F.col("pvRows") > 0, F.col("buyRows") / F.col("pvRows"))
+    return per_item.withColumn("viewToBuyRate", rate)
+
+
+def url_request_methods(page_views: DataFrame) -> DataFrame:
+    """Per URL and request method: requests and the method's share of the URL's requests.
+
+    Methods are kept as written (``GET`` and ``get`` differ; a null method is its own
+    group). The share comes from a window over the already counted (url, method) rows,
+    a handful per URL, so the second shuffle moves counts, not requests.
+    """
+    counted = page_views.groupBy("url", "method").agg(F.count(F.lit(1)).alias("requests"))
+    total = F.sum("requests").over(Window.partitionBy("url"))
+    return counted.withColumn("share", F.col("requests") / total)
+
+
 def approx_daily_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_active_users(read_table(spark, base_dir, "behavior_log"))
 
@@ -57,6 +87,14 @@ def approx_hot_items_hourly_job(spark: SparkSession, base_dir: str) -> DataFrame
     return hourly_heavy_hitters(read_table(spark, base_dir, "behavior_log"))
 
 
+def item_behavior_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return item_behavior_funnel(read_table(spark, base_dir, "behavior_log"))
+
+
+def url_request_methods_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return url_request_methods(read_table(spark, base_dir, "page_views"))
+
+
 # Exact counterparts (DuckDB) that the estimates are checked against.
 
 DAILY_ACTIVE_USERS_EXACT_SQL = """
@@ -79,3 +117,21 @@ n AS (SELECT h, count(*) AS total FROM v GROUP BY h)
 SELECT make_timestamp(c.h * 1000000) AS hour_start, itemid, cnt::BIGINT AS approxCount, total::BIGINT AS hourRows
 FROM c JOIN n USING (h) WHERE cnt >= total * 0.01
 """
+
+ITEM_BEHAVIOR_FUNNEL_SQL = """
+SELECT itemid,
+       count(*) FILTER (WHERE behavior = 'pv')::BIGINT AS pvRows,
+       count(*) FILTER (WHERE behavior = 'cart')::BIGINT AS cartRows,
+       count(*) FILTER (WHERE behavior = 'fav')::BIGINT AS favRows,
+       count(*) FILTER (WHERE behavior = 'buy')::BIGINT AS buyRows,
+       count(*) FILTER (WHERE behavior IS NULL OR behavior NOT IN ('pv', 'cart', 'fav', 'buy'))::BIGINT AS otherRows,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END AS viewToBuyRate
+FROM behavior_log GROUP BY itemid
+"""
+
+URL_REQUEST_METHODS_SQL = """
+SELECT url, method, count(*)::BIGINT AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY url) AS share
+FROM page_views GROUP BY url, method
+"""

@@ -6,6 +6,7 @@ repeated keys; results are compared as bags of rows.
 
 import pytest
 
+from eventide.plans import activity as AC
 from eventide.plans import enrichment as EN
 from eventide.plans import exam as EX
 from eventide.plans import logins as LG
@@ -42,6 +43,8 @@ EXACT = [
     ("paid_orders", OR.paid_orders_job, OR.PAID_ORDERS_SQL),
     ("order_event_sequence", OR.order_event_sequence_job, OR.ORDER_EVENT_SEQUENCE_SQL),
     ("unpaid_order_rate", OR.unpaid_order_rate_job, OR.UNPAID_ORDER_RATE_SQL),
+    ("item_behavior_funnel", AC.item_behavior_funnel_job, AC.ITEM_BEHAVIOR_FUNNEL_SQL),
+    ("url_request_methods", AC.url_request_methods_job, AC.URL_REQUEST_METHODS_SQL),
 ]
 
 
