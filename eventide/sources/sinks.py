@@ -18,6 +18,20 @@ def print_rows(df: DataFrame, n: int = 20, truncate: bool = False) -> None:
     df.show(n, truncate=truncate)
 
 
+def print_stream(df: DataFrame, checkpoint: str, available_now: bool = False, truncate: bool = False):
+    """Print each appended row of a stream to the console (standard output of the driver).
+
+    ``available_now`` processes what is there and stops, as for a bounded input.
+    """
+    writer = (
+        df.writeStream.format("console")
+        .outputMode("append")
+        .option("truncate", str(truncate).lower())
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(availableNow=True).start() if available_now else writer.start()
+
+
 def write_folder(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> None:
     """Write a result to a folder (parquet by default)."""
     df.write.mode(mode).format(fmt).save(path)
