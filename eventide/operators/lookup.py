@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension (rows) joined by broadcast; bigger ones take a shuffled join.
@@ -47,19 +47,64 @@ def as_of_versions(versions: DataFrame, version_col: str = "version", time_col:
     )
 
 
-def as_of_join(facts: DataFrame, intervals: DataFrame, time_col: str, version_col: str = "version") -> DataFrame:
+def as_of_join(
+    facts: DataFrame,
+    intervals: DataFrame,
+    time_col: str,
+    version_col: str = "version",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Add ``version_col``: the version in force at each fact's ``time_col`` (null before
-    the first). ``intervals`` comes from ``as_of_versions`` and is joined by broadcast,
-    after trimming it to the facts' time range, so each fact meets only a few intervals."""
+    the first, or when the time is null). ``intervals`` comes from ``as_of_versions``.
+
+    The intervals are trimmed to the facts' time range and counted. Up to
+    ``max_broadcast_rows`` they are broadcast; past it the join is a shuffled range join
+    on time buckets: each interval is listed under the buckets it covers and each fact
+    meets only the intervals of its own bucket.
+    """
     lo, hi = facts.select(F.min(time_col), F.max(time_col)).first()
     if lo is None:
         return facts.withColumn(version_col, F.lit(None).cast("bigint"))
     near = intervals.where(
         (F.col("valid_from") <= F.lit(hi)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(lo)))
     )
-    if near.count() > MAX_BROADCAST_ROWS:
-        raise ValueError("too many versions overlap one batch to join them by broadcast")
+    n = near.count()
     t = F.col(time_col)
-    cond = (t >= F.col("_iv.valid_from")) & (F.col("_iv.valid_to").isNull() | (t < F.col("_iv.valid_to")))
-    joined = facts.alias("_f").join(F.broadcast(near.alias("_iv")), cond, "left")
-    return joined.select("_f.*", F.col(f"_iv.{version_col}").alias(version_col))
+    if n <= max_broadcast_rows:
+        cond = (t >= F.col("_iv.valid_from")) & (F.col("_iv.valid_to").isNull() | (t < F.col("_iv.valid_to")))
+        joined = facts.alias("_f").join(F.broadcast(near.alias("_iv")), cond, "left")
+        return joined.select("_f.*", F.col(f"_iv.{version_col}").alias(version_col))
+    return _bucketed_as_of_join(facts, near, time_col, version_col, lo, hi, n)
+
+
+def _micros(c: Column) -> Column:
+    return F.unix_micros(c.cast("timestamp"))
+
+
+def _bucketed_as_of_join(
+    facts: DataFrame, near: DataFrame, time_col: str, version_col: str, lo, hi, n: int
+) -> DataFrame:
+    """The as-of join as an equi-join on time buckets plus the interval condition.
+
+    Intervals do not overlap, so with about as many buckets as intervals the listed
+    (interval, bucket) rows number at most intervals + buckets.
+    """
+    lo_us = int(facts.sparkSession.range(1).select(_micros(F.lit(lo))).first()[0])
+    hi_us = int(facts.sparkSession.range(1).select(_micros(F.lit(hi))).first()[0])
+    width = max(1, -(-(hi_us - lo_us + 1) // n))
+    start = F.greatest(_micros(F.col("valid_from")), F.lit(lo_us))
+    end = F.least(F.coalesce(_micros(F.col("valid_to")), F.lit(hi_us + 1)), F.lit(hi_us + 1))
+    first_b = F.floor((start - F.lit(lo_us)) / F.lit(width))
+    last_b = F.floor((end - F.lit(1) - F.lit(lo_us)) / F.lit(width))
+    listed = near.select(
+        version_col, "valid_from", "valid_to", F.explode(F.sequence(first_b, last_b)).alias("_b")
+    )
+    t = F.col(f"_f.{time_col}")
+    tagged = facts.withColumn("_b", F.floor((_micros(F.col(time_col)) - F.lit(lo_us)) / F.lit(width)))
+    cond = (
+        (F.col("_f._b") == F.col("_iv._b"))
+        & (t >= F.col("_iv.valid_from"))
+        & (F.col("_iv.valid_to").isNull() | (t < F.col("_iv.valid_to")))
+    )
+    joined = tagged.alias("_f").join(listed.alias("_iv"), cond, "left")
+    return joined.select(*[F.col(f"_f.{c}") for c in facts.columns], F.col(f"_iv.{version_col}").alias(version_col))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators.lookup import as_of_join, as_of_versions
 from eventide.plans import enrichment as EN
 from eventide.sources.tables import read_stream_table, read_table, table_path
 from eventide.streaming.enrichment import VERSIONED_RECORD, enrich_messages_stream
@@ -51,3 +52,45 @@ def test_failed_lookup_load_keeps_the_last_good_snapshot(spark, tmp_path):
     first = keeper.refresh().collect()
     assert keeper.refresh().collect() == first
     assert keeper.refresh().collect() == first
+
+
+def _brute_force_versions(messages, snapshots):
+    """Version in force per message seq: the highest version taken at or before it."""
+    taken = {}
+    for r in snapshots:
+        taken[r.version] = min(taken.get(r.version, r.taken_at), r.taken_at)
+    out = {}
+    for m in messages:
+        live = [v for v, t in taken.items() if m.received_at is not None and t <= m.received_at]
+        # Versions take over in order of their first snapshot time, then version number.
+        out[m.seq] = max(live, key=lambda v: (taken[v], v)) if live else None
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("max_broadcast_rows", [1_000_000, 0], ids=["broadcast", "bucketed"])
+def test_as_of_join_matches_brute_force(spark, request, folder, max_broadcast_rows):
+    base = request.getfixturevalue(folder)
+    messages = read_table(spark, base, "raw_messages").select("seq", "received_at")
+    snapshots = read_table(spark, base, "area_snapshots")
+    got = as_of_join(messages, as_of_versions(snapshots), "received_at", max_broadcast_rows=max_broadcast_rows)
+    want = _brute_force_versions(messages.collect(), snapshots.collect())
+    rows = got.collect()
+    assert len(rows) == messages.count()
+    assert {r.seq: r.version for r in rows} == want
+
+
+def test_as_of_join_keeps_untimed_and_early_facts(spark):
+    facts = spark.createDataFrame(
+        [(1, "2024-01-01 00:00:00"), (2, None), (3, "2024-01-02 00:00:00"), (3, "2024-01-02 00:00:00"),
+         (4, "2024-01-05 00:00:00")],
+        "seq BIGINT, t STRING",
+    ).withColumn("t", F.to_timestamp("t"))
+    versions = spark.createDataFrame(
+        [(7, "2024-01-01 12:00:00"), (8, "2024-01-03 00:00:00"), (9, "2024-01-03 00:00:00")],
+        "version BIGINT, taken_at STRING",
+    ).withColumn("taken_at", F.to_timestamp("taken_at"))
+    for cap in (1_000_000, 0):
+        got = sorted((r.seq, r.version) for r in as_of_join(facts, as_of_versions(versions), "t",
+                                                             max_broadcast_rows=cap).collect())
+        assert got == [(1, None), (2, None), (3, 7), (3, 7), (4, 9)]
