@@ -23,6 +23,35 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "event
     )
 
 
+def cluster_settings(shuffle_partitions: int = 4000, large_state: bool = True) -> dict[str, str]:
+    """Settings for running the jobs over a large cluster; apply them with ``builder.config``.
+
+    * Adaptive execution coalesces the shuffle partitions to about 256 MB each and splits
+      skewed join partitions, so one hot key does not stall a stage.
+    * Scans read 256 MB splits of the Parquet files.
+    * ``shuffle_partitions`` is also the partition count of every streaming state store,
+      fixed when a stream's checkpoint is first made: size it for the largest state.
+    * With ``large_state`` the streams keep state in RocksDB, off the JVM heap, with
+      changelog checkpoints (small state is faster in the default in-memory store).
+    """
+    conf = {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+    if large_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return conf
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
