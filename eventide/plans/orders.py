@@ -79,6 +79,22 @@ def unpaid_order_rate(events: DataFrame, within: str = "600 seconds", split: Hot
     return daily.withColumn("timeoutShare", F.col("timeouts") / F.col("creates"))
 
 
+def order_funnel(events: DataFrame, within: str = "600 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+    """Per UTC day of creation: creates, and how many were paid in time, paid late (a
+    first later payment at or past the bound) or never paid; the last two together are
+    the timeouts. One partial aggregate over the matched creates."""
+    m = matched_creates(events, within, split)
+    in_time = F.col("matched")
+    late = ~F.col("matched") & F.col("end_time").isNotNull()
+    never = F.col("end_time").isNull()
+    return m.groupBy(utc_day_from_millis("timestamp").alias("day")).agg(
+        F.count(F.lit(1)).alias("creates"),
+        F.count(F.when(in_time, F.lit(1))).alias("paidInTime"),
+        F.count(F.when(late, F.lit(1))).alias("paidLate"),
+        F.count(F.when(never, F.lit(1))).alias("neverPaid"),
+    )
+
+
 def payment_delay_quantiles(
     events: DataFrame, within: str = "600 seconds", accuracy: int = 10000, split: HotKeySplit | None = DEFAULT_SPLIT
 ) -> DataFrame:
@@ -110,6 +126,10 @@ def unpaid_order_rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return unpaid_order_rate(read_table(spark, base_dir, "order_events"))
 
 
+def order_funnel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_funnel(read_table(spark, base_dir, "order_events"))
+
+
 def payment_delay_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return payment_delay_quantiles(read_table(spark, base_dir, "order_events"))
 
@@ -145,6 +165,15 @@ SELECT CAST(make_timestamp((createTime - createTime % 86400000) * 1000) AS DATE)
 FROM m GROUP BY 1
 """
 
+ORDER_FUNNEL_SQL = f"""
+WITH m AS ({MATCHES_SQL})
+SELECT CAST(make_timestamp((createTime - createTime % 86400000) * 1000) AS DATE) AS day, count(*)::BIGINT AS creates,
+       count(*) FILTER (WHERE payTime - createTime < 600000)::BIGINT AS paidInTime,
+       count(*) FILTER (WHERE payTime - createTime >= 600000)::BIGINT AS paidLate,
+       count(*) FILTER (WHERE payTime IS NULL)::BIGINT AS neverPaid
+FROM m GROUP BY 1
+"""
+
 ORDER_EVENT_SEQUENCE_SQL = """
 WITH k AS (SELECT * FROM order_events WHERE "timestamp" IS NOT NULL)
 SELECT orderId, (row_number() OVER w)::INTEGER AS pos, seq, active, "timestamp",

@@ -43,6 +43,7 @@ EXACT = [
     ("paid_orders", OR.paid_orders_job, OR.PAID_ORDERS_SQL),
     ("order_event_sequence", OR.order_event_sequence_job, OR.ORDER_EVENT_SEQUENCE_SQL),
     ("unpaid_order_rate", OR.unpaid_order_rate_job, OR.UNPAID_ORDER_RATE_SQL),
+    ("order_funnel", OR.order_funnel_job, OR.ORDER_FUNNEL_SQL),
     ("item_behavior_funnel", AC.item_behavior_funnel_job, AC.ITEM_BEHAVIOR_FUNNEL_SQL),
     ("url_request_methods", AC.url_request_methods_job, AC.URL_REQUEST_METHODS_SQL),
 ]
