@@ -26,6 +26,7 @@ HOT_ITEM_BY_CATEGORY_SINK = "categoryId STRING, itemid STRING, w_start STRING, i
 HOT_CATEGORY_SINK = "categoryId STRING, w_start STRING, categoryCount BIGINT, rk BIGINT"
 ITEM_COUNTS = "itemid STRING, w_start TIMESTAMP, w_end TIMESTAMP, itemCount BIGINT"
 URL_COUNTS = "url STRING, w_start TIMESTAMP, w_end TIMESTAMP, viewCount BIGINT"
+HOT_ITEM_CHANGES = "itemid STRING, w_start TIMESTAMP, change STRING, rk BIGINT, itemCount BIGINT"
 
 
 def views(behavior: DataFrame, behavior_value: str = "pv") -> DataFrame:
@@ -106,6 +107,43 @@ def hot_categories(behavior: DataFrame, n: int = 3, size: str = "1 hour", slide:
     return conform(_ranked(counts, [], "categoryId", "categoryCount", n), HOT_CATEGORY_SINK)
 
 
+def hot_item_changes(
+    behavior: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes"
+) -> DataFrame:
+    """Items entering or leaving the top ``n`` from one window to the next (a slide later).
+
+    ``enter`` rows give the item's rank and count in the window it enters; ``leave`` rows
+    those of the window it drops out of, reported at the next window. Windows run on the
+    slide grid up to the last one holding a view; a window without views has an empty
+    ranking. Only the ranked rows (``n`` per window) are joined, so the join is small.
+    """
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    counts = window_counts(views(behavior), "timestamp", "itemid", size_s, slide_s, "itemCount")
+    ranked = top_n_per_group(counts, [WINDOW_START], "itemCount", "itemid", n)
+    cur = ranked.select("itemid", WINDOW_START, "rk", "itemCount").alias("c")
+    prev = ranked.select(
+        "itemid", (F.col(WINDOW_START) + F.lit(slide_s)).alias(WINDOW_START), "rk", "itemCount"
+    ).alias("p")
+    # Null item ids rank like any other key, so they match null-safely.
+    same = F.col("c.itemid").eqNullSafe(F.col("p.itemid")) & (F.col(f"c.{WINDOW_START}") == F.col(f"p.{WINDOW_START}"))
+    both = cur.join(prev, same, "full_outer")
+    entered = F.col(f"p.{WINDOW_START}").isNull()
+    left = F.col(f"c.{WINDOW_START}").isNull()
+    start = F.coalesce(F.col(f"c.{WINDOW_START}"), F.col(f"p.{WINDOW_START}"))
+    # Leaves are reported up to the last window holding a view, not in the one after it.
+    last = counts.agg(F.max(WINDOW_START)).first()[0]
+    if last is None:
+        return behavior.sparkSession.createDataFrame([], HOT_ITEM_CHANGES)
+    changed = both.where(entered | (left & (start <= F.lit(last)))).select(
+        F.coalesce(F.col("c.itemid"), F.col("p.itemid")).alias("itemid"),
+        start.alias("_s"),
+        F.when(entered, F.lit("enter")).otherwise(F.lit("leave")).alias("change"),
+        F.when(entered, F.col("c.rk")).otherwise(F.col("p.rk")).cast("bigint").alias("rk"),
+        F.when(entered, F.col("c.itemCount")).otherwise(F.col("p.itemCount")).cast("bigint").alias("itemCount"),
+    )
+    return changed.select("itemid", instant_from_seconds("_s").alias(WINDOW_START), "change", "rk", "itemCount")
+
+
 def behavior_from_database(
     spark: SparkSession, url: str, table: str, properties: dict[str, str], parts: int = 64, split_column: str = "seq"
 ) -> DataFrame:
@@ -144,6 +182,10 @@ def hot_items_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_items_by_category(read_table(spark, base_dir, "behavior_log"))
 
 
+def hot_item_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hot_item_changes(read_table(spark, base_dir, "behavior_log"))
+
+
 def hot_categories_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return hot_categories(read_table(spark, base_dir, "behavior_log"))
 
@@ -205,6 +247,22 @@ SELECT categoryId, itemid, strftime(make_timestamp(s * 1000000), '%Y-%m-%d %H:%M
 FROM r WHERE rk <= 3
 """
 
+HOT_ITEM_CHANGES_SQL = """
+WITH v AS (SELECT itemid, "timestamp" AS t FROM behavior_log WHERE behavior = 'pv' AND "timestamp" IS NOT NULL),
+w AS (SELECT itemid, (t - t % 300) - j * 300 AS s FROM v, range(0, 12) r(j)),
+c AS (SELECT itemid, s, count(*) AS cnt FROM w GROUP BY itemid, s),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY s ORDER BY cnt DESC, itemid ASC NULLS FIRST) AS rk FROM c)
+      WHERE rk <= 3),
+p AS (SELECT itemid, s + 300 AS s, rk, cnt FROM r),
+last AS (SELECT max(s) AS m FROM c)
+SELECT r.itemid, make_timestamp(r.s * 1000000) AS w_start, 'enter' AS change, r.rk::BIGINT AS rk, r.cnt::BIGINT AS itemCount
+FROM r WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.s = r.s AND p.itemid IS NOT DISTINCT FROM r.itemid)
+UNION ALL
+SELECT p.itemid, make_timestamp(p.s * 1000000), 'leave', p.rk::BIGINT, p.cnt::BIGINT
+FROM p, last WHERE p.s <= last.m
+  AND NOT EXISTS (SELECT 1 FROM r WHERE r.s = p.s AND r.itemid IS NOT DISTINCT FROM p.itemid)
+"""
+
 HOT_CATEGORIES_SQL = """
 WITH v AS (SELECT categoryId, "timestamp" AS t FROM behavior_log WHERE behavior = 'pv' AND "timestamp" IS NOT NULL),
 w AS (SELECT categoryId, (t - t % 300) - j * 300 AS s FROM v, range(0, 12) r(j)),

@@ -22,6 +22,7 @@ EXACT = [
     ("hot_items_daily", RK.hot_items_daily_job, RK.HOT_ITEMS_DAILY_SQL),
     ("hot_items_by_category", RK.hot_items_by_category_job, RK.HOT_ITEMS_BY_CATEGORY_SQL),
     ("hot_categories", RK.hot_categories_job, RK.HOT_CATEGORIES_SQL),
+    ("hot_item_changes", RK.hot_item_changes_job, RK.HOT_ITEM_CHANGES_SQL),
     ("late_behavior_rows", RK.late_behavior_rows_job, RK.LATE_BEHAVIOR_ROWS_SQL),
     ("exam_scores_load", EX.exam_scores_load_job, EX.SCORE_ROWS_SQL),
     ("exam_bad_lines", EX.exam_bad_lines_job, EX.BAD_SCORE_LINES_SQL),
@@ -54,3 +55,17 @@ EXACT = [
 def test_job_matches_reference_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_bag(job(spark, base), duck(base, sql))
+
+
+def test_hot_item_changes_on_built_rows(spark):
+    # Made-up views: (userId, itemid, categoryId, behavior, timestamp, seq).
+    rows = [("u", "a", "c", "pv", 0, 1), ("u", "a", "c", "pv", 1, 2), ("u", "b", "c", "pv", 6, 3),
+            ("u", "c", "c", "pv", 30, 4), ("u", "d", "c", "buy", 31, 5), ("u", "d", "c", "pv", None, 6)]
+    df = spark.createDataFrame(rows, "userId STRING, itemid STRING, categoryId STRING, behavior STRING, "
+                                     "timestamp BIGINT, seq BIGINT")
+    got = {(r.itemid, int(r.w_start.timestamp()), r.change, r.rk, r.itemCount)
+           for r in RK.hot_item_changes(df, n=1, size="10 seconds", slide="5 seconds").collect()}
+    # Window -5 ranks a first; b takes over at 5; the empty window at 10 drops b; c enters
+    # at 25; the window after the last one with a view (35) is not reported.
+    assert got == {("a", -5, "enter", 1, 2), ("b", 5, "enter", 1, 1), ("a", 5, "leave", 1, 2),
+                   ("b", 10, "leave", 1, 1), ("c", 25, "enter", 1, 1)}
