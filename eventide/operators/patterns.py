@@ -12,6 +12,8 @@ delivery and are scanned as separate, adjacent events.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from eventide.operators.sequence import BUCKET, HotKeySplit, ordered_scan, with_
 
 def adjacent_pairs(
     events: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     time_col: str,
     seq_col: str,
     predicate: Column,
@@ -28,21 +30,22 @@ def adjacent_pairs(
     carry: tuple[str, ...] = (),
     split: HotKeySplit | None = None,
 ) -> DataFrame:
-    """Rows ``key, first_<time>, last_<time>, first_<c>, last_<c>`` for each linked pair.
+    """Rows ``key..., first_<time>, last_<time>, first_<c>, last_<c>`` for each linked pair.
 
-    Every event takes part in the ordering; one that fails ``predicate`` (a null counts as
-    false) breaks the pair around it.
+    ``key`` is one column or several. Every event takes part in the ordering; one that
+    fails ``predicate`` (a null counts as false) breaks the pair around it.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     flagged = events.withColumn("_ok", F.coalesce(predicate, F.lit(False)))
-    bucketed = with_buckets(flagged, [key], time_col, split)
-    scanned = ordered_scan(bucketed, [key], [time_col, seq_col], previous=("_ok", time_col, *carry))
+    bucketed = with_buckets(flagged, keys, time_col, split)
+    scanned = ordered_scan(bucketed, keys, [time_col, seq_col], previous=("_ok", time_col, *carry))
     linked = (
         F.col("_ok")
         & F.coalesce(F.col("prev__ok"), F.lit(False))
         & (F.col(time_col) - F.col(f"prev_{time_col}") < F.lit(within))
     )
     return scanned.where(linked).select(
-        key,
+        *keys,
         F.col(f"prev_{time_col}").alias(f"first_{time_col}"),
         F.col(time_col).alias(f"last_{time_col}"),
         *[F.col(f"prev_{c}").alias(f"first_{c}") for c in carry],

@@ -87,6 +87,23 @@ def ip_login_alerts(events: DataFrame, within: str = "2 seconds", split: HotKeyS
     )
 
 
+def user_ip_login_alerts(
+    events: DataFrame, within: str = "2 seconds", split: HotKeySplit | None = DEFAULT_SPLIT
+) -> DataFrame:
+    """As ``login_alerts`` but per (user, client address): a user failing from two
+    addresses in turn raises none, which separates one client's guessing from a user
+    locked out across devices."""
+    pairs = adjacent_pairs(
+        events, ["userId", "ip"], "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), split=split
+    )
+    return pairs.select(
+        "userId",
+        "ip",
+        F.col("first_loginTime").alias("firstFailTime"),
+        F.col("last_loginTime").alias("lastFailTime"),
+    )
+
+
 def failure_streaks(events: DataFrame, within: str = "2 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
     """Each user's maximal runs of two or more quick consecutive failures."""
     runs = streaks(events, "userId", "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), 2, split)
@@ -116,6 +133,10 @@ def ip_login_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return ip_login_alerts(parse_login_lines(read_table(spark, base_dir, "login_lines")))
 
 
+def user_ip_login_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return user_ip_login_alerts(parse_login_lines(read_table(spark, base_dir, "login_lines")))
+
+
 def login_failure_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return failure_streaks(parse_login_lines(read_table(spark, base_dir, "login_lines")))
 
@@ -150,6 +171,14 @@ SELECT ip, pt AS firstFailTime, loginTime AS lastFailTime, pu AS firstUserId, us
 FROM l WHERE state = 'fail' AND ps = 'fail' AND loginTime - pt < 2000
 """
 
+USER_IP_LOGIN_ALERTS_SQL = f"""
+WITH e AS ({LOGIN_EVENTS_SQL}),
+l AS (SELECT *, lag(state) OVER w AS ps, lag(loginTime) OVER w AS pt FROM e
+      WINDOW w AS (PARTITION BY userId, ip ORDER BY loginTime, seq))
+SELECT userId, ip, pt AS firstFailTime, loginTime AS lastFailTime
+FROM l WHERE state = 'fail' AND ps = 'fail' AND loginTime - pt < 2000
+"""
+
 LOGIN_FAILURE_STREAKS_SQL = f"""
 WITH e AS ({LOGIN_EVENTS_SQL}),
 l AS (SELECT *, lag(state) OVER w AS ps, lag(loginTime) OVER w AS pt,

@@ -39,6 +39,7 @@ EXACT = [
     ("login_bad_lines", LG.login_bad_lines_job, LG.LOGIN_BAD_LINES_SQL),
     ("login_alerts", LG.login_alerts_job, LG.LOGIN_ALERTS_SQL),
     ("ip_login_alerts", LG.ip_login_alerts_job, LG.IP_LOGIN_ALERTS_SQL),
+    ("user_ip_login_alerts", LG.user_ip_login_alerts_job, LG.USER_IP_LOGIN_ALERTS_SQL),
     ("login_failure_streaks", LG.login_failure_streaks_job, LG.LOGIN_FAILURE_STREAKS_SQL),
     ("order_timeouts", OR.order_timeouts_job, OR.ORDER_TIMEOUTS_SQL),
     ("paid_orders", OR.paid_orders_job, OR.PAID_ORDERS_SQL),
@@ -69,3 +70,14 @@ def test_hot_item_changes_on_built_rows(spark):
     # at 25; the window after the last one with a view (35) is not reported.
     assert got == {("a", -5, "enter", 1, 2), ("b", 5, "enter", 1, 1), ("a", 5, "leave", 1, 2),
                    ("b", 10, "leave", 1, 1), ("c", 25, "enter", 1, 1)}
+
+
+def test_two_key_alerts_agree_when_every_key_is_split(spark, odd):
+    from eventide.operators.sequence import HotKeySplit
+    from eventide.sources.tables import read_table
+
+    events = LG.parse_login_lines(read_table(spark, odd, "login_lines"))
+    whole = sorted(map(tuple, LG.user_ip_login_alerts(events, split=None).collect()), key=str)
+    every_key_hot = HotKeySplit(time_span=1000, hot_fraction=0.0, min_rows=1)
+    split = sorted(map(tuple, LG.user_ip_login_alerts(events, split=every_key_hot).collect()), key=str)
+    assert whole and split == whole
