@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "eventide") -> SparkSession:
@@ -55,13 +56,28 @@ def cluster_settings(shuffle_partitions: int = 4000, large_state: bool = True) -
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming jobs keep their offsets, state and side files below it, so a job that
-    loses an executor, or is stopped and started again, resumes from the same place.
+    Jobs keep intermediate tables, offsets and state below it, so a job that loses an
+    executor reads them again from a place every machine sees. Where the setting is
+    absent, a single-machine session uses its temporary folder and a cluster session the
+    warehouse folder, which is shared; the session's own setting is never changed.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return f"file://{tempfile.gettempdir()}/eventide-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+
+
+def save_intermediate(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and return it as read back.
+
+    This cuts the lineage: lost executors cost a reread, not a recomputation, and later
+    steps read only the columns they use.
+    """
+    path = fresh_subdir(checkpoint_root(df.sparkSession), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fresh_subdir(root: str, prefix: str) -> str:
