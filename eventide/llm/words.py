@@ -71,8 +71,8 @@ class Words:
         return self.span_hash(self.starts, self.ends)
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
-    """The words of every text (null: none), slice by slice, in order."""
+def words_of(texts: pa.Array | pa.ChunkedArray, gaps: np.ndarray = SPACE) -> Iterator[Words]:
+    """The words of every text (null: none), slice by slice, in order. ``gaps`` marks the bytes between words."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -85,14 +85,14 @@ def words_of(texts: pa.Array | pa.ChunkedArray) -> Iterator[Words]:
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield _split(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield _split(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], gaps)
         first = last
 
 
-def _split(first: int, raw: np.ndarray, bounds: np.ndarray) -> Words:
+def _split(first: int, raw: np.ndarray, bounds: np.ndarray, gaps: np.ndarray) -> Words:
     data = LOWER[raw]
     n = len(data)
-    inside = ~SPACE[data]
+    inside = ~gaps[data]
     edges = np.zeros(n + 1, bool)
     edges[bounds] = True
     starts_here = inside.copy()
