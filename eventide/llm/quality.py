@@ -145,7 +145,7 @@ def fit_rules(values: np.ndarray, labels: np.ndarray, seed: int = 1) -> RuleEnse
                 margin[inside] += 0.3 * residual[rows][chosen].sum() / (weight[rows][chosen].sum() + 1)
     paths = list(rules)
     matrix = np.stack([rules[p] for p in paths], 1).astype(np.float32) if paths else np.zeros((len(labels), 0), np.float32)
-    intercept, weights = _lasso(matrix, labels, start)
+    intercept, weights = lasso_logistic(matrix, labels, start)
     kept = [
         Rule(tuple((STATISTICS[k], at_most, float(edges[k][b])) for k, at_most, b in path), float(w))
         for path, w in zip(paths, weights)
@@ -176,7 +176,7 @@ def _tree(binned, residual, weight, rows, columns) -> Iterator[tuple[tuple, np.n
             waiting += [((*path, (best[1], True, best[2])), inside & below), ((*path, (best[1], False, best[2])), inside & ~below)]
 
 
-def _lasso(matrix: np.ndarray, labels: np.ndarray, intercept: float, rounds: int = 400) -> tuple[float, np.ndarray]:
+def lasso_logistic(matrix: np.ndarray, labels: np.ndarray, intercept: float, rounds: int = 400) -> tuple[float, np.ndarray]:
     """L1-penalised logistic regression by accelerated proximal gradient steps."""
     n, mean = len(labels), matrix.mean(0)
     centred = matrix - mean

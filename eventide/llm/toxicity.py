@@ -4,7 +4,8 @@ Labels exist for whole documents. Words and word beginnings that occur in toxic
 more often than chance allows mark the toxic tokens there, which gives labelled tokens. A
 two-state chain is trained on short windows around them and on windows of clean documents.
 Every token of every text then gets its marginal probability by the forward-backward recursions;
-a document scores its highest marginal, and tokens above one half are reported with their offsets.
+a document's score is a logistic function of its highest marginal and of their sum, fitted on the
+labelled documents, and tokens above one half are reported with their offsets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.quality import labelled_sample
+from eventide.llm.quality import labelled_sample, lasso_logistic
 from eventide.llm.words import SPACE, Words, mix, words_of
 from eventide.session import save_intermediate
 
@@ -214,14 +215,15 @@ def marginals(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
 def _tag(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordBatch]:
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
     for batch in batches:
-        scores, spans = [], []
+        highest, sums, spans = [], [], []
         for part in words_of(batch.column("text"), GAPS):
             chance = marginals(chain.evidence(token_features(part)), part.offsets, chain.transitions)
             best = np.zeros(len(part.offsets) - 1)
             filled = np.diff(part.offsets) > 0
             if len(chance):
                 best[filled] = np.maximum.reduceat(chance, part.offsets[:-1][filled])
-            scores.append(best)
+            highest.append(best)
+            sums.append(np.diff(np.concatenate([[0.0], np.cumsum(chance)])[part.offsets]))
             own = [[] for _ in best]
             hits = np.flatnonzero(chance > 0.5)
             if len(hits):
@@ -231,14 +233,32 @@ def _tag(batches: Iterator[pa.RecordBatch], chain: Chain) -> Iterator[pa.RecordB
                     own[k].append({"start": letters[part.starts[i]] - start, "end": letters[part.ends[i]] - start, "probability": chance[i]})
             spans += own
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(np.concatenate(scores) if scores else np.zeros(0)), pa.array(spans, spans_type)], ["id", "score", "spans"]
+            [batch.column(0), *(pa.array(np.concatenate(c) if c else np.zeros(0)) for c in (highest, sums)), pa.array(spans, spans_type)],
+            [batch.schema.names[0], "highest", "expected", "spans"],
         )
 
 
+TAGS = "highest double, expected double, spans array<struct<start: long, end: long, probability: double>>"
+
+
+def fit_document_score(tagged: DataFrame) -> Column:
+    """The probability that a document is toxic, as an expression over ``highest`` and ``expected``.
+
+    ``tagged`` has them for labelled documents, beside their ``label``. A higher value never lowers the score.
+    """
+    peak = F.log((F.col("highest") + 1e-4) / (1 - F.col("highest") + 1e-4))
+    rows = tagged.select("label", peak.alias("peak"), F.log1p("expected").alias("sum")).toPandas()
+    if rows.label.nunique() < 2:
+        return F.col("highest")
+    intercept, weights = lasso_logistic(rows[["peak", "sum"]].to_numpy(np.float32), rows.label.to_numpy(float), 0.0, rounds=3000)
+    total = F.lit(intercept) + F.lit(max(float(weights[0]), 0.0)) * peak + F.lit(max(float(weights[1]), 0.0)) * F.log1p("expected")
+    return 1 / (1 + F.exp(-total))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.7) -> DataFrame:
     """``id, score, predicted, spans`` of every document.
 
-    ``score`` is the highest probability of any token to be toxic, 0 for null and empty texts;
+    ``score`` is the probability that the document is toxic, near 0 for null and empty texts;
     ``spans`` lists the toxic tokens' character offsets. The chain is learnt from the rows of
     ``labels`` (``doc_id, toxic``) for which ``usable`` holds, at most TRAINING_ROWS of them; without
     toxic and clean ones among them every score is near 0. Other columns are ignored.
@@ -251,8 +271,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: s
     shape = (len(rows), 2 * REACH + 1)
     features = np.frombuffer(b"".join(rows.features), np.uint64).reshape(*shape, len(BEGINNINGS) + 1)
     chain = fit_chain(features, np.frombuffer(b"".join(rows.tags), np.uint8).reshape(shape).astype(np.int64))
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, score double, spans array<struct<start: long, end: long, probability: double>>"
-    tagged = texts.mapInArrow(lambda b: _tag(b, chain), schema)
+    score = fit_document_score(sample.mapInArrow(lambda b: _tag(b, chain), f"label int, {TAGS}"))
+    tagged = texts.mapInArrow(lambda b: _tag(b, chain), f"id {texts.schema['id'].dataType.simpleString()}, {TAGS}").withColumn("score", score)
     return tagged.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "spans")
 
 
