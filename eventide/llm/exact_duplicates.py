@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.joins import bounded_join
 from eventide.llm.near_duplicates import whole_groups
-from eventide.operators.lookup import MAX_BROADCAST_ROWS
 from eventide.session import save_intermediate
 
 RUN_BITS, BLOCK_BITS = 16, 12  # runs of a filter; a block is the unit that is merged by one task
@@ -42,10 +42,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "fingerprints",
     )
     repeated = repeated_fingerprints(prints.select("fingerprint"))
-    suspects = _join(texts.withColumn("fingerprint", F.xxhash64("text")), repeated.select("fingerprint"), "fingerprint", "left_semi")
+    suspects = bounded_join(texts.withColumn("fingerprint", F.xxhash64("text")), repeated.select("fingerprint"), "fingerprint", "left_semi")
     groups = suspects.groupBy("text").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     groups = groups.where("group_size > 1").select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size")
-    found = _join(prints, save_intermediate(groups, "equal-texts"), "digest", "left")
+    found = bounded_join(prints, save_intermediate(groups, "equal-texts"), "digest", "left")
     keep = F.coalesce("keep_id", "id")
     return found.select(
         F.col("id").alias(id_col),
@@ -61,11 +61,6 @@ def exact_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     return exact_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
-def _join(facts: DataFrame, small: DataFrame, key: str, how: str) -> DataFrame:
-    """Join that broadcasts ``small`` up to a counted bound and shuffles both sides beyond it."""
-    return facts.join(F.broadcast(small) if small.count() <= MAX_BROADCAST_ROWS else small, key, how)
-
-
 def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
     """``fingerprint, copies`` for each value of the one BIGINT column that occurs more than once."""
     filters = fingerprints.mapInArrow(build_filter, "block int, runs binary, remainders binary, counts binary")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
+from eventide.llm.joins import bounded_join
 from eventide.llm.words import mix, shingles, words_of
 from eventide.session import save_intermediate
 
@@ -30,7 +31,6 @@ TREES, DEPTH, MAX_DEPTH = 20, 3, 6
 MARGIN = 0.13  # four standard deviations of the similarity estimated from TREES * MAX_DEPTH values
 REGION_LIMIT = 4000  # classes of one region that one task compares before the region is split deeper
 BLOCK_SHINGLES = 1_500_000  # shingles of one family that one task holds; larger families are cut into blocks
-BROADCAST_ROWS = 500_000
 
 _SEEDS = mix(np.arange(1, TREES * MAX_DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -219,8 +219,7 @@ def _confirmed_links(texts: DataFrame, families: DataFrame, words: int, percent:
     size = families.groupBy("family").agg(F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     member = families.join(size, "family").select(F.col("class").alias("id"), "family", blocks.alias("blocks"))
-    small = member.count() <= BROADCAST_ROWS
-    found = texts.join(F.broadcast(member) if small else member, "id").mapInArrow(
+    found = bounded_join(texts, member, "id").mapInArrow(
         lambda b: _sets(b, words), "class long, family long, blocks int, shingles binary"
     )
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")

@@ -147,6 +147,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **plan) -> DataFrame:
+    """The mix itself: the rows of ``docs``, each as often as the mix takes it, with their own columns."""
+    chosen = mixing_plan(save_intermediate(sized(docs, id_col, text_col, source_col), "document-sizes"), id_col, **plan)
+    keyed = docs.select(source_key(F.col(source_col)).alias("key"), F.col(id_col), F.struct(*docs.columns).alias("row"))
+    taken = with_copies(keyed, chosen, id_col, plan.get("seed", 7))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
+
+
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table mixed to 150 % of its words, sources weighing 5, 2 and 1 in turn."""
     return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -206,6 +206,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "
     return _each(docs, tokenizer_path, id_col, text_col, _encoded, "ids array<int>, decoded string")
 
 
+def token_ids(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, ids`` of every row, as ``tokenize`` gives them, without decoding."""
+    return _each(docs, tokenizer_path, id_col, text_col, lambda _, ids: [_id_arrays(ids)], "ids array<int>")
+
+
 def token_digests(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, ids_sha256, decoded_sha256`` of every row, from the same encoder as ``tokenize``."""
     return _each(docs, tokenizer_path, id_col, text_col, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
@@ -234,9 +239,12 @@ def _each(docs: DataFrame, path: str | None, id_col: str, text_col: str, columns
     return kept.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def _id_arrays(ids: list[bytes]) -> pa.Array:
+    return pa.array([np.frombuffer(i, "<i4") for i in ids], pa.list_(pa.int32()))
+
+
 def _encoded(tokenizer: WordTokenizer, ids: list[bytes]) -> list[pa.Array]:
-    arrays = [np.frombuffer(i, "<i4") for i in ids]
-    return [pa.array(arrays, pa.list_(pa.int32())), pa.array([tokenizer.decode(i).decode() for i in ids], pa.string())]
+    return [_id_arrays(ids), pa.array([tokenizer.decode(i).decode() for i in ids], pa.string())]
 
 
 def _digests(tokenizer: WordTokenizer, ids: list[bytes]) -> list[pa.Array]:
