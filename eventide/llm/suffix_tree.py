@@ -95,7 +95,7 @@ def context_hashes(symbols: np.ndarray, bounds: np.ndarray, depth: int) -> tuple
     return hashes, padded[at]
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the distinct words of the texts, summed in the task as far as memory allows."""
     held, words, ends = [], 0, 0
 
@@ -249,7 +249,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     probabilities of the whole text. Ids must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).cast("string").alias("text"))
-    counts = texts.where("training").select("text").mapInArrow(_word_counts, "word long, n long")
+    counts = texts.where("training").select("text").mapInArrow(word_counts, "word long, n long")
     counts = save_intermediate(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     norm = np.log10(tokens + 0.5 * (distinct + 1))
