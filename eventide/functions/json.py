@@ -18,8 +18,17 @@ BAD_ELEMENT = "bad_element"
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of JSON text, null when the text is null or not JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of JSON text, null when the text is null or not exactly one JSON value.
+
+    The parser stops after the first value it finds. So the text is parsed as the first of two
+    array elements, the second being a hash of the text: only a single complete value leaves
+    both in their places. An object that repeats a member name is not accepted either.
+    """
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    elements = F.try_variant_get(pair, "$", "array<variant>")
+    whole = (F.size(elements) == 2) & (F.try_variant_get(pair, "$[1]", "bigint") == mark)
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def as_object(v: Column) -> Column:

@@ -57,10 +57,9 @@ def as_of_join(
     """Add ``version_col``: the version in force at each fact's ``time_col`` (null before
     the first, or when the time is null). ``intervals`` comes from ``as_of_versions``.
 
-    The intervals are trimmed to the facts' time range and counted. Up to
-    ``max_broadcast_rows`` they are broadcast; past it the join is a shuffled range join
-    on time buckets: each interval is listed under the buckets it covers and each fact
-    meets only the intervals of its own bucket.
+    The intervals are trimmed to the facts' time range and joined on time buckets: each
+    interval is listed under the buckets it covers and each fact meets only the intervals
+    of its own bucket. Up to ``max_broadcast_rows`` listed intervals are broadcast.
     """
     lo, hi = facts.select(F.min(time_col), F.max(time_col)).first()
     if lo is None:
@@ -69,12 +68,7 @@ def as_of_join(
         (F.col("valid_from") <= F.lit(hi)) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(lo)))
     )
     n = near.count()
-    t = F.col(time_col)
-    if n <= max_broadcast_rows:
-        cond = (t >= F.col("_iv.valid_from")) & (F.col("_iv.valid_to").isNull() | (t < F.col("_iv.valid_to")))
-        joined = facts.alias("_f").join(F.broadcast(near.alias("_iv")), cond, "left")
-        return joined.select("_f.*", F.col(f"_iv.{version_col}").alias(version_col))
-    return _bucketed_as_of_join(facts, near, time_col, version_col, lo, hi, n)
+    return _bucketed_as_of_join(facts, near, time_col, version_col, lo, hi, max(n, 1), 2 * n <= max_broadcast_rows)
 
 
 def _micros(c: Column) -> Column:
@@ -82,7 +76,7 @@ def _micros(c: Column) -> Column:
 
 
 def _bucketed_as_of_join(
-    facts: DataFrame, near: DataFrame, time_col: str, version_col: str, lo, hi, n: int
+    facts: DataFrame, near: DataFrame, time_col: str, version_col: str, lo, hi, n: int, small: bool
 ) -> DataFrame:
     """The as-of join as an equi-join on time buckets plus the interval condition.
 
@@ -100,6 +94,7 @@ def _bucketed_as_of_join(
         version_col, "valid_from", "valid_to", F.explode(F.sequence(first_b, last_b)).alias("_b")
     )
     t = F.col(f"_f.{time_col}")
+    listed = F.broadcast(listed) if small else listed
     tagged = facts.withColumn("_b", F.floor((_micros(F.col(time_col)) - F.lit(lo_us)) / F.lit(width)))
     cond = (
         (F.col("_f._b") == F.col("_iv._b"))

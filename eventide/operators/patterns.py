@@ -1,8 +1,9 @@
 """Event patterns within a key, in (time, seq) order.
 
-* ``adjacent_pairs``: two adjacent events that both satisfy a predicate and lie less than
-  ``within`` apart (a run of N quick failures gives N - 1 overlapping pairs);
+* ``adjacent_pairs``: N adjacent events that all satisfy a predicate and lie less than
+  ``within`` apart (a longer run gives one for each of its last events);
 * ``streaks``: maximal runs of such linked events, with their length;
+* ``followed_within``: each start event with the first end event after it within a bound;
 * ``followed_by``: each start event with the first end event after it, when it comes
   less than ``within`` later; starts without one are the unmatched (timed-out) starts.
 
@@ -14,11 +15,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.sequence import BUCKET, HotKeySplit, ordered_scan, with_buckets
 
+# Width of a time bucket, in multiples of the time a pattern may span.
+BUCKET_REACHES = 60
+
+
+def with_borders(df: DataFrame, time_col: str, reach: int, later: bool) -> DataFrame:
+    """Cut the time line into short buckets that overlap by ``reach``, in one pass.
+
+    Adds ``_bucket`` and ``_copy``. Every row is in its own bucket; a row less than ``reach`` before
+    the end of it (``later``), or after its start (not ``later``), is copied to the next or previous
+    one. So what lies within ``reach`` before or after a row is always in the row's own bucket,
+    and a very frequent key is spread over as many tasks as it has buckets.
+    """
+    width = BUCKET_REACHES * reach
+    own = F.floor(F.col(time_col) / width)
+    offset = F.pmod(F.col(time_col), F.lit(width))
+    near = offset >= width - reach if later else offset < reach
+    other = own + (1 if later else -1)
+    places = F.when(near, F.array(own, other)).otherwise(F.array(own))
+    return df.select("*", F.posexplode(places).alias("_copy", BUCKET)).withColumn("_copy", F.col("_copy") > 0)
+
 
 def adjacent_pairs(
     events: DataFrame,
@@ -28,31 +49,51 @@ def adjacent_pairs(
     predicate: Column,
     within: int,
     carry: tuple[str, ...] = (),
-    split: HotKeySplit | None = None,
+    times: int = 2,
 ) -> DataFrame:
-    """Rows ``key..., first_<time>, last_<time>, first_<c>, last_<c>`` for each linked pair.
+    """Rows ``key..., first_<time>, last_<time>, first_<c>, last_<c>`` for each linked run.
 
-    ``key`` is one column or several. Every event takes part in the ordering; one that
-    fails ``predicate`` (a null counts as false) breaks the pair around it.
+    A run is ``times`` adjacent events that all satisfy ``predicate``, the last less than ``within``
+    after the first. ``key`` is one column or several. Every event takes part in the ordering; one
+    that fails ``predicate`` (a null counts as false) breaks the run around it.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    flagged = events.withColumn("_ok", F.coalesce(predicate, F.lit(False)))
-    bucketed = with_buckets(flagged, keys, time_col, split)
-    scanned = ordered_scan(bucketed, keys, [time_col, seq_col], previous=("_ok", time_col, *carry))
-    linked = (
-        F.col("_ok")
-        & F.coalesce(F.col("prev__ok"), F.lit(False))
-        & (F.col(time_col) - F.col(f"prev_{time_col}") < F.lit(within))
+    flagged = with_borders(events.withColumn("_ok", F.coalesce(predicate, F.lit(False))), time_col, within, later=True)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(time_col, seq_col)
+    before = times - 1
+    scanned = flagged.select(
+        *keys, "_copy", time_col, *[c for c in carry if c not in keys],
+        F.lag(time_col, before).over(w).alias("_first"),
+        *[F.lag(c, before).over(w).alias(f"_first_{c}") for c in carry],
+        F.min("_ok").over(w.rowsBetween(-before, 0)).alias("_run"),
     )
+    linked = ~F.col("_copy") & F.col("_run") & (F.col(time_col) - F.col("_first") < F.lit(within))
     return scanned.where(linked).select(
         *keys,
-        F.col(f"prev_{time_col}").alias(f"first_{time_col}"),
+        F.col("_first").alias(f"first_{time_col}"),
         F.col(time_col).alias(f"last_{time_col}"),
-        *[F.col(f"prev_{c}").alias(f"first_{c}") for c in carry],
+        *[F.col(f"_first_{c}").alias(f"first_{c}") for c in carry],
         *[F.col(c).alias(f"last_{c}") for c in carry],
     )
 
 
+def followed_within(
+    events: DataFrame, key: str, time_col: str, seq_col: str, is_start: Column, is_end: Column, within: int
+) -> DataFrame:
+    """Every start event with ``end_time``, the first end event after it less than ``within`` later,
+    and ``matched``; without such an end ``end_time`` is null. One pass over the events.
+    """
+    flagged = events.withColumn("_start", F.coalesce(is_start, F.lit(False))).withColumn("_end", F.coalesce(is_end, F.lit(False)))
+    placed = with_borders(flagged.where(F.col("_start") | F.col("_end")), time_col, within, later=False)
+    after = Window.partitionBy(key, BUCKET).orderBy(F.col(time_col).desc(), F.col(seq_col).desc())
+    end = F.min(F.when(F.col("_end"), F.col(time_col))).over(after.rowsBetween(Window.unboundedPreceding, -1))
+    found = placed.withColumn("_next", end).where(F.col("_start") & ~F.col("_copy"))
+    matched = F.coalesce(F.col("_next") - F.col(time_col) < F.lit(within), F.lit(False))
+    return found.withColumn("matched", matched).withColumn("end_time", F.when(F.col("matched"), F.col("_next"))).drop(
+        "_start", "_end", "_next", "_copy", BUCKET
+    )
+
+
 def streaks(
     events: DataFrame,
     key: str,

@@ -12,8 +12,9 @@ bucket summary (one row per bucket: last row, row count, greatest and least mark
 scanned per key to carry values across bucket edges. The summary has one row per
 non-empty bucket, so it is bounded by the time range over the bucket span, not by rows.
 
-A key is hot when it holds at least ``hot_fraction`` of all rows and ``min_rows`` rows.
-At most ``1 / hot_fraction`` keys can qualify, which bounds the broadcast hot-key list.
+A key is hot when it holds at least ``min_rows`` rows, whatever the size of the input, so
+no task scans more rows of one key at once. The list of hot keys is broadcast only up to a
+counted bound.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.lookup import MAX_BROADCAST_ROWS
+from eventide.session import save_intermediate
+
 BUCKET = "_bucket"
 
 
@@ -32,7 +36,6 @@ class HotKeySplit:
     """How to split very frequent keys: bucket width in the unit of the time column."""
 
     time_span: int
-    hot_fraction: float = 0.001
     min_rows: int = 1_000_000
 
 
@@ -41,11 +44,8 @@ def with_buckets(df: DataFrame, keys: Sequence[str], time_col: str, split: HotKe
     if split is None:
         return df.withColumn(BUCKET, F.lit(None).cast("bigint"))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_key_rows"))
-    total = counts.select(F.sum("_key_rows")).scalar()
-    threshold = F.greatest(F.lit(split.min_rows).cast("double"), total * F.lit(split.hot_fraction))
-    hot = counts.where(F.col("_key_rows") >= threshold).select(*keys, F.lit(True).alias("_hot"))
-    # At most 1 / hot_fraction keys reach the threshold, so this side has a proven bound.
-    tagged = df.join(F.broadcast(hot), list(keys), "left")
+    hot = save_intermediate(counts.where(F.col("_key_rows") >= split.min_rows).select(*keys, F.lit(True).alias("_hot")), "hot-keys")
+    tagged = df.join(F.broadcast(hot) if hot.count() <= MAX_BROADCAST_ROWS else hot, list(keys), "left")
     bucket = F.when(F.col("_hot"), F.floor(F.col(time_col) / F.lit(split.time_span)))
     return tagged.withColumn(BUCKET, bucket.cast("bigint")).drop("_hot")
 

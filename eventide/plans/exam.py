@@ -14,12 +14,14 @@ rows, and students are identified by name alone where the report does so.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.parsing import field, split_exact, strict_integer
 from eventide.operators.windows import top_n_per_group
+from eventide.session import save_intermediate
 from eventide.sources.tables import read_table
 
 VIEW_NAME = "class_info"
@@ -265,9 +267,25 @@ def exam_report(scores: DataFrame) -> dict[str, DataFrame]:
     return {fn.__name__: fn(scores) for fn in REPORT}
 
 
+def exam_report_table(scores: DataFrame) -> DataFrame:
+    """The answers to all questions in one table: ``question, clazz, name, age, sex, subject, answer``.
+
+    The typed scores are kept once and every question reads that copy. A question's answer is
+    its last column; columns it does not have are null.
+    """
+    scores = save_intermediate(scores, "exam-scores")
+    keys = {"clazz": "int", "name": "string", "age": "int", "sex": "string", "subject": "string"}
+    parts = []
+    for number, question in enumerate(REPORT, start=1):
+        rows = question(scores)
+        own = [F.col(k) if k in rows.columns[:-1] else F.lit(None).cast(kind).alias(k) for k, kind in keys.items()]
+        parts.append(rows.select(F.lit(number).alias("question"), *own, F.col(rows.columns[-1]).cast("double").alias("answer")))
+    return reduce(DataFrame.union, parts)
+
+
 def run_report(scores: DataFrame, show: bool = True) -> dict[str, DataFrame]:
     """Load once, name the view, and display every report query in order."""
-    register_scores(scores)
+    scores = register_scores(save_intermediate(scores, "exam-scores"))
     report = exam_report(scores)
     if show:
         for name, df in report.items():
@@ -294,6 +312,10 @@ def exam_scores_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores_from_tables(spark, base_dir)
 
 
+def exam_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exam_report_table(scores_from_tables(spark, base_dir))
+
+
 def exam_bad_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad_score_lines(read_table(spark, base_dir, "score_lines"))
 

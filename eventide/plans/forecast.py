@@ -8,8 +8,8 @@ points, extended to the window ``[T, T + 1 hour)``, is the forecast (never below
 Everything is aggregation: the line's sums (n, sum x, sum x^2, sum y, sum xy) come from
 the windows that have views; the zero windows add only to sum x and sum x^2, which are
 known in closed form. No series is gathered per item, and no windows are materialised
-for the zeros. Popular items are the ``top`` items by views over the history, a bounded
-set picked by a map-side limited ranking.
+for the zeros. An item is popular when its history windows hold at least ``min_views``
+views in total; a view lies in several overlapping windows and counts in each.
 
 By default the origin is the latest one whose target hour is fully inside the data, so
 each forecast comes with the actual count of that hour (a backtest).
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_seconds, instant_from_seconds
-from eventide.operators.windows import WINDOW_START, top_n_per_group, window_counts
+from eventide.operators.windows import WINDOW_START, window_counts
 from eventide.plans.rankings import views
 from eventide.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def item_view_forecast(
     size: str = "1 hour",
     slide: str = "5 minutes",
     history: str = "6 hours",
-    top: int = 100,
+    min_views: int = 24,
 ) -> DataFrame:
     """Forecast of each popular item's views in the hour after ``origin`` (epoch seconds)."""
     size_s, slide_s, hist_s = duration_seconds(size), duration_seconds(slide), duration_seconds(history)
@@ -50,7 +50,9 @@ def item_view_forecast(
         if latest is None:
             return counted.sparkSession.createDataFrame([], FORECAST)
         origin = (latest + 1 - size_s) - (latest + 1 - size_s) % slide_s
-    counts = window_counts(counted, "timestamp", "itemid", size_s, slide_s, "cnt")
+    # Only the hours that the history and the target windows cover are read.
+    needed = F.col("timestamp").between(origin - hist_s - size_s, origin + size_s)
+    counts = window_counts(counted.where(needed), "timestamp", "itemid", size_s, slide_s, "cnt")
     ends = F.col(WINDOW_START) + F.lit(size_s)
     # x = 0 for the window ending at the origin, -1 for the one a slide earlier, ...
     past = counts.where((ends <= F.lit(origin)) & (ends > F.lit(origin - hist_s))).withColumn(
@@ -60,7 +62,7 @@ def item_view_forecast(
         F.sum("cnt").alias("historyViews"),
         F.sum(F.col("cnt") * F.col("x")).alias("sxy"),
     )
-    popular = top_n_per_group(sums.withColumn("_all", F.lit(0)), "_all", "historyViews", "itemid", top).drop("_all", "rk")
+    popular = sums.where(F.col("historyViews") >= min_views)
     # Sums over all L points, zeros included: x runs over 0, -1, ..., -(L - 1).
     n = float(points)
     sx = -n * (n - 1) / 2

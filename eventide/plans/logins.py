@@ -53,19 +53,12 @@ def bad_login_lines(lines: DataFrame) -> DataFrame:
     return _parsed(lines).where(~F.col("_ok")).select("line", "seq")
 
 
-def login_alerts(
-    events: DataFrame,
-    times: int = 2,
-    within: str = "2 seconds",
-    split: HotKeySplit | None = DEFAULT_SPLIT,
-) -> DataFrame:
-    """One alert per pair of adjacent quick failures of a user, late events included."""
-    if times != 2:
-        raise ValueError("alerts are raised for two consecutive failures")
-    pairs = adjacent_pairs(
-        events, "userId", "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), split=split
+def login_alerts(events: DataFrame, times: int = 2, within: str = "2 seconds") -> DataFrame:
+    """One alert per run of ``times`` adjacent quick failures of a user, late events included."""
+    runs = adjacent_pairs(
+        events, "userId", "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), times=times
     )
-    return pairs.select(
+    return runs.select(
         "userId",
         F.col("first_loginTime").alias("firstFailTime"),
         F.col("last_loginTime").alias("lastFailTime"),
@@ -73,10 +66,10 @@ def login_alerts(
     )
 
 
-def ip_login_alerts(events: DataFrame, within: str = "2 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+def ip_login_alerts(events: DataFrame, within: str = "2 seconds") -> DataFrame:
     """As ``login_alerts`` but per client address, whatever the users, naming both users."""
     pairs = adjacent_pairs(
-        events, "ip", "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), ("userId",), split
+        events, "ip", "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), ("userId",)
     )
     return pairs.select(
         "ip",
@@ -87,14 +80,12 @@ def ip_login_alerts(events: DataFrame, within: str = "2 seconds", split: HotKeyS
     )
 
 
-def user_ip_login_alerts(
-    events: DataFrame, within: str = "2 seconds", split: HotKeySplit | None = DEFAULT_SPLIT
-) -> DataFrame:
+def user_ip_login_alerts(events: DataFrame, within: str = "2 seconds") -> DataFrame:
     """As ``login_alerts`` but per (user, client address): a user failing from two
     addresses in turn raises none, which separates one client's guessing from a user
     locked out across devices."""
     pairs = adjacent_pairs(
-        events, ["userId", "ip"], "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within), split=split
+        events, ["userId", "ip"], "loginTime", "seq", F.col("state") == FAIL_STATE, duration_millis(within)
     )
     return pairs.select(
         "userId",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_millis, utc_day_from_millis
-from eventide.operators.patterns import followed_by
+from eventide.operators.patterns import followed_by, followed_within
 from eventide.operators.sequence import HotKeySplit, ordered_scan, with_buckets
 from eventide.sources.tables import read_table
 
@@ -27,29 +27,20 @@ def usable(events: DataFrame) -> DataFrame:
     return events.where(F.col("active").isNotNull() & F.col("timestamp").isNotNull())
 
 
-def matched_creates(events: DataFrame, within: str = "600 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
-    """Every create with its first later payment (``end_time``) and whether it was in time."""
-    return followed_by(
-        usable(events),
-        "orderId",
-        "timestamp",
-        "seq",
-        F.col("active") == CREATE,
-        F.col("active") == PAY,
-        duration_millis(within),
-        split,
+def matched_creates(events: DataFrame, within: str = "600 seconds") -> DataFrame:
+    """Every create, whether it was paid in time (``matched``), and that payment's ``end_time``."""
+    return followed_within(
+        usable(events), "orderId", "timestamp", "seq", F.col("active") == CREATE, F.col("active") == PAY, duration_millis(within)
     )
 
 
-def order_timeouts(events: DataFrame, within: str = "600 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+def order_timeouts(events: DataFrame, within: str = "600 seconds") -> DataFrame:
     """The create events not paid in time, as a side output of the matching."""
-    m = matched_creates(events, within, split)
-    return m.where(~F.col("matched")).select("orderId", "active", "timestamp")
+    return matched_creates(events, within).where(~F.col("matched")).select("orderId", "active", "timestamp")
 
 
-def paid_orders(events: DataFrame, within: str = "600 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
-    m = matched_creates(events, within, split)
-    return m.where(F.col("matched")).select(
+def paid_orders(events: DataFrame, within: str = "600 seconds") -> DataFrame:
+    return matched_creates(events, within).where(F.col("matched")).select(
         "orderId", F.col("timestamp").alias("createTime"), F.col("end_time").alias("payTime")
     )
 
@@ -70,9 +61,9 @@ def order_event_sequence(events: DataFrame, split: HotKeySplit | None = DEFAULT_
     )
 
 
-def unpaid_order_rate(events: DataFrame, within: str = "600 seconds", split: HotKeySplit | None = DEFAULT_SPLIT) -> DataFrame:
+def unpaid_order_rate(events: DataFrame, within: str = "600 seconds") -> DataFrame:
     """Per UTC day of creation: creates, timeouts and the share that timed out."""
-    m = matched_creates(events, within, split)
+    m = matched_creates(events, within)
     daily = m.groupBy(utc_day_from_millis("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("creates"), F.sum(F.when(~F.col("matched"), 1).otherwise(0)).cast("bigint").alias("timeouts")
     )
@@ -83,7 +74,10 @@ def order_funnel(events: DataFrame, within: str = "600 seconds", split: HotKeySp
     """Per UTC day of creation: creates, and how many were paid in time, paid late (a
     first later payment at or past the bound) or never paid; the last two together are
     the timeouts. One partial aggregate over the matched creates."""
-    m = matched_creates(events, within, split)
+    m = followed_by(
+        usable(events), "orderId", "timestamp", "seq", F.col("active") == CREATE, F.col("active") == PAY,
+        duration_millis(within), split,
+    )
     in_time = F.col("matched")
     late = ~F.col("matched") & F.col("end_time").isNotNull()
     never = F.col("end_time").isNull()
@@ -95,12 +89,10 @@ def order_funnel(events: DataFrame, within: str = "600 seconds", split: HotKeySp
     )
 
 
-def payment_delay_quantiles(
-    events: DataFrame, within: str = "600 seconds", accuracy: int = 10000, split: HotKeySplit | None = DEFAULT_SPLIT
-) -> DataFrame:
+def payment_delay_quantiles(events: DataFrame, within: str = "600 seconds", accuracy: int = 10000) -> DataFrame:
     """Per UTC day of creation: matched payments, approximate median and 95th percentile
     delay (each an actual delay), and the exact largest delay."""
-    paid = paid_orders(events, within, split).withColumn("delay", F.col("payTime") - F.col("createTime"))
+    paid = paid_orders(events, within).withColumn("delay", F.col("payTime") - F.col("createTime"))
     q = F.percentile_approx("delay", [0.5, 0.95], accuracy)
     daily = paid.groupBy(utc_day_from_millis("createTime").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q"), F.max("delay").alias("maxDelay")

@@ -23,8 +23,9 @@ Layout of a relay folder, one pair of folders per admission batch::
     <relay>/end/            one row (kind = 'end') once a bounded input is exhausted
 
 A batch's beat is written after its data is complete, so a listing that sees the beat
-sees all of the batch's rows. Writes are skipped when a complete copy exists, so a batch
-that is run again after a failure adds nothing twice.
+sees all of the batch's rows. Each folder is moved in whole once it is written, and not
+written again when it is there, so a batch that is run again after a failure adds nothing
+twice.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.session import fresh_subdir
+
 DATA = "data"
 BEAT = "beat"
 END = "end"
@@ -62,10 +65,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a finished folder to ``target`` in one step of the file system."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def write_once(df: DataFrame, folder: str) -> None:
-    """Write ``df`` to ``folder`` unless a complete copy is already there."""
-    if not is_complete(df.sparkSession, folder):
-        df.write.mode("overwrite").parquet(folder)
+    """Write ``df`` to ``folder`` unless a copy is already there.
+
+    The files are written beside the parent folder and moved in whole, so a reader of the
+    parent sees all of them or none, and a writer that dies half-way leaves nothing to be read
+    twice. This needs a file system whose renames are atomic.
+    """
+    spark = df.sparkSession
+    if not is_complete(spark, folder):
+        parent, _, name = folder.rpartition("/")
+        staged = fresh_subdir(f"{parent}.staged", name)
+        df.write.parquet(staged)
+        move_into_place(spark, staged, folder)
 
 
 def relay_schema(payload: str) -> str:

@@ -52,6 +52,8 @@ def test_failed_lookup_load_keeps_the_last_good_snapshot(spark, tmp_path):
     first = keeper.refresh().collect()
     assert keeper.refresh().collect() == first
     assert keeper.refresh().collect() == first
+    restarted = SnapshotKeeper(spark, lambda: 1 / 0, str(tmp_path / "snap"))
+    assert restarted.refresh().collect() == first
 
 
 def _brute_force_versions(messages, snapshots):
@@ -94,3 +96,30 @@ def test_as_of_join_keeps_untimed_and_early_facts(spark):
         got = sorted((r.seq, r.version) for r in as_of_join(facts, as_of_versions(versions), "t",
                                                              max_broadcast_rows=cap).collect())
         assert got == [(1, None), (2, None), (3, 7), (3, 7), (4, 9)]
+
+
+def test_only_one_whole_json_value_is_a_message(spark):
+    from eventide.functions.json import message_fields
+
+    # Made-up messages, most of them corrupted on purpose.
+    whole = ['{"data":[]}', ' {"data":[{"a":1}]} \n']
+    broken = ['{"data":[]} garbage', '{"data":[]}{"x":1}', '{"data":[]}] x', '{"data":[]},0] x', '{"data":[],"a":1,"a":2}', "", "[]", "1,2"]
+    df = spark.createDataFrame([(v,) for v in [*whole, *broken, None]], "value string")
+    reasons = {r.value: r.reason for r in df.select("value", message_fields(F.col("value"))["reason"].alias("reason")).collect()}
+    assert [v for v, reason in reasons.items() if reason is None] == whole
+    assert all(reasons[v] == "bad_json" for v in broken)
+
+
+def test_a_write_that_dies_half_way_is_not_seen_twice(spark, tmp_path, monkeypatch):
+    from eventide.streaming import relay
+
+    folder, rows = f"{tmp_path}/relay/000-data", spark.range(100)
+    move = relay.move_into_place
+    monkeypatch.setattr(relay, "move_into_place", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        relay.write_once(rows, folder)
+    assert not relay.path_exists(spark, folder)
+    monkeypatch.setattr(relay, "move_into_place", move)
+    relay.write_once(rows, folder)
+    relay.write_once(rows, folder)
+    assert spark.read.schema("id long").parquet(f"{tmp_path}/relay/*").count() == 100

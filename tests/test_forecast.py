@@ -9,7 +9,7 @@ from eventide.plans.forecast import item_view_forecast
 from eventide.sources.tables import read_table, table_path
 from tests.compare import duck
 
-SIZE, SLIDE, HISTORY, TOP = 3600, 300, 6 * 3600, 100
+SIZE, SLIDE, HISTORY, MIN_VIEWS = 3600, 300, 6 * 3600, 24
 
 
 def _brute(base):
@@ -28,11 +28,10 @@ def _brute(base):
     history = {}
     for item in {i for i, _ in counts}:
         series = [counts.get((item, e), 0) for e in ends]
-        if sum(series):
+        if sum(series) >= MIN_VIEWS:
             history[item] = series
-    ranked = sorted(history, key=lambda i: (-sum(history[i]), i is not None, i or ""))[:TOP]
     out = {}
-    for item in ranked:
+    for item in history:
         xs = np.array([-k for k in range(points)], dtype=float)
         slope, intercept = np.polyfit(xs, np.array(history[item], dtype=float), 1)
         out[item] = (sum(history[item]), max(0.0, intercept + slope * SIZE / SLIDE), counts.get((item, origin + SIZE), 0))
@@ -50,3 +49,9 @@ def test_forecast_matches_least_squares(spark, request, folder):
         assert int(r["origin"].timestamp()) == origin
         assert r["historyViews"] == views and r["actualViews"] == actual
         assert r["forecastViews"] == pytest.approx(forecast, abs=1e-6)
+
+
+def test_every_item_above_the_minimum_gets_a_forecast(spark):
+    views = [("%04d" % i, "pv", 100_000 + 60 * k) for i in range(250) for k in range(1000)] + [("rare", "pv", 130_000)]
+    log = spark.createDataFrame(views, "itemid string, behavior string, timestamp long")
+    assert item_view_forecast(log).count() == 250

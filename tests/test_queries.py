@@ -72,12 +72,58 @@ def test_hot_item_changes_on_built_rows(spark):
                    ("b", 10, "leave", 1, 1), ("c", 25, "enter", 1, 1)}
 
 
-def test_two_key_alerts_agree_when_every_key_is_split(spark, odd):
+def failure_runs(events, key, times):
+    """Brute force: runs of ``times`` adjacent failures within 2 seconds, as (key, first, last)."""
+    out, groups = [], {}
+    for e in sorted(events, key=lambda e: (e.loginTime, e.seq)):
+        groups.setdefault(key(e), []).append(e)
+    for k, own in groups.items():
+        for i in range(times - 1, len(own)):
+            run = own[i - times + 1 : i + 1]
+            if all(e.state == "fail" for e in run) and run[-1].loginTime - run[0].loginTime < 2000:
+                out.append((k, run[0].loginTime, run[-1].loginTime))
+    return sorted(out, key=str)
+
+
+def test_alerts_for_more_failures_and_across_time_buckets(spark, odd, monkeypatch):
+    from eventide.operators import patterns
+    from eventide.sources.tables import read_table
+
+    monkeypatch.setattr(patterns, "BUCKET_REACHES", 2)  # buckets of 4 seconds, so that many runs cross a border
+    events = LG.parse_login_lines(read_table(spark, odd, "login_lines"))
+    rows = events.collect()
+    for times in (2, 3):
+        got = sorted(((r.userId, r.firstFailTime, r.lastFailTime) for r in LG.login_alerts(events, times).collect()), key=str)
+        assert got == failure_runs(rows, lambda e: e.userId, times)
+    assert failure_runs(rows, lambda e: e.userId, 2)
+
+
+def test_streaks_agree_when_every_key_is_split(spark, odd):
     from eventide.operators.sequence import HotKeySplit
     from eventide.sources.tables import read_table
 
     events = LG.parse_login_lines(read_table(spark, odd, "login_lines"))
-    whole = sorted(map(tuple, LG.user_ip_login_alerts(events, split=None).collect()), key=str)
-    every_key_hot = HotKeySplit(time_span=1000, hot_fraction=0.0, min_rows=1)
-    split = sorted(map(tuple, LG.user_ip_login_alerts(events, split=every_key_hot).collect()), key=str)
+    whole = sorted(map(tuple, LG.failure_streaks(events, split=None).collect()), key=str)
+    split = sorted(map(tuple, LG.failure_streaks(events, split=HotKeySplit(time_span=1000, min_rows=1)).collect()), key=str)
     assert whole and split == whole
+
+
+def test_exam_report_table_holds_every_answer(spark, sf001):
+    table = EX.exam_report_job(spark, sf001).collect()
+    for number, (name, sql) in enumerate(EX.REPORT_SQL.items(), start=1):
+        want = sorted(round(float(x), 6) for x in duck(sf001, sql).iloc[:, -1])
+        assert sorted(round(r.answer, 6) for r in table if r.question == number) == want, name
+
+
+def test_elements_and_area_scores_match_the_messages(spark, odd):
+    import json
+    from collections import Counter
+
+    parsed = {r.seq: r.value for r in spark.read.parquet(f"{odd}/raw_messages.parquet").collect()}
+    bad = {r.seq for r in EN.message_quarantine_job(spark, odd).select("seq").collect()}
+    elements = Counter({seq: len(json.loads(value)["data"]) for seq, value in parsed.items() if seq not in bad})
+    got = Counter(r.seq for r in EN.flatten_message_elements_job(spark, odd).dropDuplicates(["seq", "pos"]).collect())
+    assert got == +elements
+    scores = EN.area_type_scores_job(spark, odd)
+    counted = next(c for c, kind in scores.dtypes if kind == "bigint")
+    assert scores.agg({counted: "sum"}).first()[0] == EN.enrich_messages_job(spark, odd).count()
