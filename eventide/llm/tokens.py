@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 150_000
 _LAST = "Ā"  # marks the end of a word inside the automaton's strings, outside the byte range
 
 
