@@ -40,6 +40,16 @@ def topic_values(
     return raw.select(F.col("value").cast("string").alias("value"), "partition", "offset", "timestamp")
 
 
+def topic_messages(records: DataFrame) -> DataFrame:
+    """The rows of ``topic_values`` as messages: ``value, received_at, seq``.
+
+    ``received_at`` is the time the topic recorded. ``seq`` joins partition and offset into one
+    number, so it is unique in the topic and grows within each partition.
+    """
+    seq = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
+    return records.select("value", F.col("timestamp").alias("received_at"), seq.alias("seq"))
+
+
 def write_topic(
     df: DataFrame, servers: str, topic: str, value_col: str = "value", options: dict[str, str] | None = None
 ) -> None:
