@@ -1,21 +1,23 @@
 """Scores of texts under a probabilistic suffix tree learnt from the corpus.
 
-Words are counted over the whole training corpus. The base model draws every token on its own,
-by its smoothed frequency. The suffix tree adds context: for a word it looks up the longest
-suffix of the words before it that the tree holds. Words too rare to learn contexts for share one
-symbol and keep their own frequency within it, so the tree, too, is a distribution over texts.
-
-Contexts grow one word at a time. A longer context is kept when it is frequent enough and its
-next-word distribution diverges from that of its own suffix; next words it has seen too rarely
-fall back to that suffix. All limits are shares of the corpus, which bounds what the tasks hold at
-any corpus size: ``1 / COMMON`` word frequencies and ``1 / CONTEXT + 1 / NEXT`` entries per depth.
-Frequencies of all other words are joined by shuffle.
+The base model draws every token on its own, by its smoothed frequency in the training corpus. The
+suffix tree adds context: a word's probability depends on the longest run of words before it that
+the tree holds. A start mark before each text and an end after it belong to these runs.
+
+Contexts grow one word at a time, for as long as any can. A context seen ``LEAST`` times is kept
+when its next-word distribution diverges from that of its own suffix; next words it has seen only
+once fall back to that suffix. These limits are counts, so the tree grows with the corpus.
+
+What a word gains by its contexts is a sum of two kinds of terms: one for each context kept, and one
+for each context with its next word. Both belong to runs of words, so the tree is a table from the
+hash of a run to its term, and a text's score is the sum over its runs. Tasks hold the terms of runs
+above a share of the corpus, and a filter of bounded size that passes every run of the tree; the terms
+of all other runs are joined by shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -25,47 +27,15 @@ from pyspark.sql import functions as F
 from eventide.llm.words import mix, words_of
 from eventide.session import save_intermediate
 
-DEPTH = 3
-COMMON = 5e-7  # share of all tokens above which every task holds a word's frequency
-SYMBOL = 2e-5  # share above which a word is a symbol of its own in contexts
-CONTEXT, NEXT = 1e-5, 5e-6  # shares a context, and a next word in it, must reach
-DIVERGENCE = 1e-7  # least gain of a context over its suffix, in nats per token of the corpus
+COMMON = 2e-7  # share of all tokens above which every task holds a run's terms
+LEAST = 10  # times a context must be seen
+DIVERGENCE = 3.0  # least gain of a context over its suffix, in nats for each next word it holds
 DISCOUNT = 0.75
-RARE, END = 0, 1  # symbols of all rare words, and of the end of a text
-END_HASH = np.int64(-1)  # stands for the end token in the table of word counts
+START_HASH, END_HASH = np.int64(-2), np.int64(-1)  # stand for the start and the end of a text among the words
+FILTER_BITS = 21  # the filter has at most 2 ** 21 words of 64 bits; beyond that it passes more runs in vain
 BATCH_WORDS = 2_000_000
 
 
-@dataclass
-class Level:
-    """The contexts of one length: sorted hashes, their fall-back weights, and sorted next-word entries."""
-
-    contexts: np.ndarray
-    backoff: np.ndarray
-    keys: np.ndarray
-    logs: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    """Log10 probabilities of symbols after the longest context held."""
-
-    root: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def log_probability(self, hashes: list[np.ndarray], following: np.ndarray) -> np.ndarray:
-        """``hashes[k]`` holds, for each position, the hash of the ``k + 1`` symbols before it."""
-        logs = self.root[following]
-        at = np.arange(len(following))
-        for level, context in zip(self.levels, hashes):
-            place, held = find(level.contexts, context[at])
-            at, place = at[held], place[held]
-            entry, seen = find(level.keys, place * len(self.root) + following[at])
-            fallen = level.backoff[place] + logs[at]
-            logs[at] = np.where(seen, level.logs[entry], fallen) if len(level.logs) else fallen
-        return logs
-
-
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of ``values`` in the sorted ``table``, and which of them are there."""
     if not len(table):
@@ -74,25 +44,47 @@ def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, table[at] == values
 
 
-def extend(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """The hash of a context with one more recent symbol."""
-    return mix(context * np.uint64(0x9E3779B97F4A7C15) + symbol.astype(np.uint64) + np.uint64(1))
+def joined(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """The hash of a run of words, from those of the run without its last and without its first word."""
+    return mix(before.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + after.view(np.uint64) + np.uint64(1)).view(np.int64)
 
 
-def context_hashes(symbols: np.ndarray, bounds: np.ndarray, depth: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Context hashes of lengths 1 to ``depth`` and the symbol at each position of many texts.
+def sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of texts: word hashes with each text's start and end, each word's place in its text, and the texts' bounds."""
+    for part in words_of(texts):
+        lengths = np.diff(part.offsets) + 2
+        bounds = np.concatenate([[0], np.cumsum(lengths)])
+        place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
+        words = np.empty(bounds[-1], np.int64)
+        words[bounds[:-1]], words[bounds[1:] - 1] = START_HASH, END_HASH
+        words[(place > 0) & (place < np.repeat(lengths, lengths) - 1)] = part.hashes.view(np.int64)
+        yield words, place, bounds
 
-    A text is preceded by end symbols, so its first words have a context, too.
-    """
-    lengths = np.diff(bounds)
-    at = np.arange(len(symbols)) + np.repeat(np.arange(1, len(lengths) + 1) * depth, lengths)
-    padded = np.full(len(symbols) + depth * len(lengths), END, np.int64)
-    padded[at] = symbols
-    hashes, last = [], np.zeros(len(padded), np.uint64)
-    for _ in range(depth):
-        last = np.concatenate([[np.uint64(0)], extend(last, padded)[:-1]])
-        hashes.append(last[at])
-    return hashes, padded[at]
+
+def runs(words: np.ndarray, place: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths 1 to ``length``: the hash of the run that ends at each position, and the positions that have one."""
+    at, last = np.arange(len(words)), words
+    for size in range(1, length + 1):
+        yield last, at
+        last = np.concatenate([last[:1], joined(last[:-1], last[1:])])
+        at = at[place[at] >= size]
+
+
+def run_filter(keys: DataFrame) -> np.ndarray:
+    """A bit table of bounded size that has a bit for every hash in the only column of ``keys``."""
+    key, size = F.col(keys.columns[0]), min(max(keys.count().bit_length() - 1, 4), FILTER_BITS)
+    bits = keys.select(
+        F.shiftrightunsigned(key, 64 - size).alias("at"), F.expr(f"shiftleft(1L, cast({keys.columns[0]} & 63 as int))").alias("bit")
+    )
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(1 << size, np.int64)
+    table[found.column("at").to_numpy()] = found.column("bits").to_numpy()
+    return table.view(np.uint64)
+
+
+def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    keys = keys.view(np.uint64)
+    return (table[keys >> np.uint64(65 - len(table).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,128 +109,109 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([END_HASH]), pa.array([ends])], ["word", "n"])
 
 
-def _encode(batches: Iterator[pa.RecordBatch], common: np.ndarray, logs: np.ndarray, symbols: np.ndarray, end: float) -> Iterator[pa.RecordBatch]:
-    """Per text: its symbols, the summed log frequency of its common words, and the hashes of the others."""
-    for batch in batches:
-        rows = []
-        for part in words_of(batch.column("text")):
-            hashes = part.hashes.view(np.int64)
-            at, held = find(common, hashes)
-            symbol = np.where(held, symbols[at], RARE).astype(np.uint16) if len(common) else np.zeros(len(hashes), np.uint16)
-            log = np.concatenate([[0.0], np.cumsum(np.where(held, logs[at], 0.0))]) if len(common) else np.zeros(len(hashes) + 1)
-            for a, b in zip(part.offsets[:-1], part.offsets[1:]):
-                rare = hashes[a:b][~held[a:b]]
-                rows.append((b - a + 1, b - a - len(rare) + (end > -np.inf), log[b] - log[a], symbol[a:b].tobytes(), rare))
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.binary(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("training"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-            ["id", "training", "n_tokens", "n_common", "common_log", "symbols", "rare"],
-        )
-
+def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np.ndarray], length: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the words after each context of ``length`` words.
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of texts with all their symbols, each text's end included, and the texts' bounds."""
-    for batch in batches:
-        for first in range(0, batch.num_rows, 512):
-            rows = batch.slice(first, 512)
-            texts = rows.column("symbols").to_pylist()
-            tail = np.array([END], np.uint16).tobytes()
-            symbols = np.frombuffer(b"".join(t + tail for t in texts), np.uint16).astype(np.int64)
-            yield rows, symbols, np.concatenate([[0], np.cumsum([len(t) // 2 + 1 for t in texts])])
-
-
-def _context_counts(batches: Iterator[pa.RecordBatch], contexts: np.ndarray, depth: int, width: int) -> Iterator[pa.RecordBatch]:
-    """Counts of (context, next symbol) for the sorted ``contexts`` of length ``depth``; symbol ``width`` counts them all."""
+    ``lower`` is the run of the same length that ends with the next word. Both must pass their filters.
+    """
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        place = keys // (width + 1)
-        own, first = np.unique(place, return_index=True)
-        totals = np.add.reduceat(counts, first) if len(own) else counts
-        keys, counts = np.concatenate([keys, own * (width + 1) + width]), np.concatenate([counts, totals])
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
-
-    for _, symbols, bounds in _sequences(batches):
-        hashes, following = context_hashes(symbols, bounds, depth)
-        place, known = find(contexts, hashes[-1])
-        held.append(place[known] * (width + 1) + following[known])
-        size += len(held[-1])
-        if size > BATCH_WORDS:
-            yield summed()
-            held, size = [], 0
+        context, lower = (np.concatenate(c) for c in zip(*held))
+        _, first, counts = np.unique(joined(context, lower), return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(lower[first]), pa.array(counts)], ["context", "lower", "n"])
+
+    for batch in batches:
+        for words, place, _ in sequences(batch.column("text")):
+            for last, _ in runs(words, place, length):
+                pass
+            at = np.flatnonzero(place >= length)
+            at = at[passes(wanted[0], last[at - 1])]
+            at = at[passes(wanted[1], last[at])]
+            held.append((last[at - 1], last[at]))
+            size += len(at)
+            if size > BATCH_WORDS:
+                yield summed()
+                held, size = [], 0
     if held:
         yield summed()
 
 
-def grow_tree(training: DataFrame, root: np.ndarray, tokens: int) -> SuffixTree:
-    """Learn the tree from the encoded training texts, one context length after the other."""
-    tree, width = SuffixTree(root), len(root)
-    candidates = np.arange(width)[:, None]
-    for depth in range(1, DEPTH + 1):
-        hashes = _suffix_hashes(candidates)[-1]
-        order = np.argsort(hashes)
-        candidates, hashes = candidates[order], hashes[order]
-        if not len(candidates):
-            break
-        counted = training.mapInArrow(
-            lambda b, h=hashes, d=depth: _context_counts(b, h, d, width), "key long, n long"
-        ).groupBy("key").agg(F.sum("n").alias("n"))
-        # At most 1 / NEXT entries can reach this share of the corpus.
-        rows = counted.where(F.col("n") >= max(2, NEXT * tokens)).toPandas().sort_values("key")
-        place, following, n = rows.key.to_numpy() // (width + 1), rows.key.to_numpy() % (width + 1), rows.n.to_numpy()
-        total = np.zeros(len(candidates))
-        total[place[following == width]] = n[following == width]
-        entry = (following < width) & (total[place] >= CONTEXT * tokens)
-        place, following, n = place[entry], following[entry], n[entry].astype(float)
-        level = _level(tree, candidates, hashes, total, place, following, n, tokens)
-        tree.levels.append(level)
-        # A frequent context with a frequent next word is a candidate one word longer, if its own suffix was kept.
-        longer = np.concatenate([candidates[place], following[:, None]], 1)[(n >= CONTEXT * tokens) & (following != END)]
-        suffixes = _suffix_hashes(longer)[-2] if len(longer) else np.zeros(0, np.uint64)
-        candidates = longer[find(level.contexts, suffixes)[1]]
-    return tree
-
-
-def _suffix_hashes(contexts: np.ndarray) -> list[np.ndarray]:
-    """Hashes of the last 1, 2, ... symbols of each context (one row each, most recent symbol last)."""
-    out = []
-    for size in range(1, contexts.shape[1] + 1):
-        h = np.zeros(len(contexts), np.uint64)
-        # The first symbols of the padding enter the hash as they do in a text.
-        for k in range(size):
-            h = extend(h, contexts[:, contexts.shape[1] - size + k])
-        out.append(h)
-    return out
-
-
-def _level(tree, candidates, hashes, total, place, following, n, tokens) -> Level:
-    """Keep the candidates that diverge from their suffix, with discounted next-word probabilities."""
-    size = len(candidates)
-    above = _suffix_hashes(candidates[place])[:-1]
-    suffix = 10 ** tree.log_probability(above, following)
-    own = (n - DISCOUNT) / total[place]
-    left = 1 - np.bincount(place, own, size)
-    rest = np.maximum(1 - np.bincount(place, suffix, size), 1e-12)
-    backoff = np.log10(np.maximum(left, 1e-12) / rest)
-    seen = np.bincount(place, n, size)
-    gain = np.bincount(place, n * np.log(own / suffix), size) + (total - seen) * backoff * np.log(10)
-    kept = (total >= CONTEXT * tokens) & (gain >= DIVERGENCE * tokens) & (np.bincount(place, minlength=size) > 0)
-    number = np.cumsum(kept) - 1
-    entry = kept[place]
-    keys = number[place[entry]] * len(tree.root) + following[entry]
-    order = np.argsort(keys)
-    return Level(hashes[kept], backoff[kept], keys[order], np.log10(own[entry])[order])
-
-
-def _gains(batches: Iterator[pa.RecordBatch], tree: SuffixTree) -> Iterator[pa.RecordBatch]:
-    """Per text, what contexts add to the log10 probability of its symbols."""
-    for rows, symbols, bounds in _sequences(batches):
-        hashes, following = context_hashes(symbols, bounds, DEPTH)
-        gain = np.add.reduceat(tree.log_probability(hashes, following) - tree.root[following], bounds[:-1])
-        columns = [rows.column(c) for c in ("id", "training", "n_tokens", "n_common", "common_log", "n_rare")]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(gain)], ["id", "training", "n_tokens", "n_common", "common_log", "n_rare", "gain"])
+def _with_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        run = joined(batch.column("context").to_numpy(), batch.column("lower").to_numpy())
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(run)], [*batch.schema.names, "run"])
+
+
+def grow_tree(training: DataFrame, counts: DataFrame, norm: float) -> tuple[list[DataFrame], int]:
+    """The tree's terms as tables ``run, n, gain``, and the length of its longest runs."""
+    spark, terms, length = training.sparkSession, [], 0
+    lower = counts.where("n > 1").select(F.col("word").alias("lower"), ((F.col("n") + 0.5) / F.lit(float(10**norm))).alias("p"))
+    start = F.when(F.col("word") == int(END_HASH), int(START_HASH)).otherwise(F.col("word"))
+    candidates = counts.where(F.col("n") >= LEAST).select(start.alias("context"), F.col("n").alias("total"))
+    while not candidates.isEmpty():
+        length += 1
+        wanted = spark.sparkContext.broadcast((run_filter(candidates.select("context")), run_filter(lower.select("lower"))))
+        counted = training.mapInArrow(lambda b, w=wanted, k=length: _next_counts(b, w.value, k), "context long, lower long, n long")
+        counted = counted.groupBy("context", "lower").agg(F.sum("n").alias("n")).where("n > 1")
+        # A word seen twice after a context was seen as often after the context's suffix, so it has a probability there.
+        followed = save_intermediate(
+            counted.join(lower, "lower").select("context", "lower", "n", "p").mapInArrow(_with_run, "context long, lower long, n long, p double, run long"),
+            "next-words",
+        )
+        wanted.destroy()
+        sums = followed.groupBy("context").agg(
+            F.sum("n").alias("seen"),
+            F.count(F.lit(1)).alias("held"),
+            F.sum("p").alias("suffix"),
+            F.sum(F.col("n") * F.log((F.col("n") - DISCOUNT) / F.col("p"))).alias("fit"),
+        )
+        left = (F.col("total") - F.col("seen") + DISCOUNT * F.col("held")) / F.col("total")
+        backoff = F.log(left / F.greatest(1 - F.col("suffix"), F.lit(1e-12)))
+        gain = F.col("fit") - F.col("seen") * F.log("total") + (F.col("total") - F.col("seen")) * F.col("backoff")
+        kept = save_intermediate(
+            sums.join(candidates, "context").withColumn("backoff", backoff).where(gain >= DIVERGENCE * F.col("held")).select("context", "total", "backoff"),
+            "contexts",
+        )
+        own = (F.col("n") - DISCOUNT) / F.col("total")
+        entries = save_intermediate(
+            followed.join(kept, "context").select("run", "n", own.alias("own"), ((F.log(own / F.col("p")) - F.col("backoff")) / np.log(10)).alias("gain")),
+            "tree-entries",
+        )
+        terms += [kept.select(F.col("context").alias("run"), F.col("total").alias("n"), (F.col("backoff") / np.log(10)).alias("gain")), entries.select("run", "n", "gain")]
+        lower = entries.select(F.col("run").alias("lower"), F.col("own").alias("p"))
+        # A run seen often enough is a context one word longer, if its own suffix was kept.
+        longer = followed.where(F.col("n") >= LEAST).join(kept.select(F.col("context").alias("lower")), "lower", "left_semi")
+        candidates = save_intermediate(longer.select(F.col("run").alias("context"), F.col("n").alias("total")), "longer-contexts")
+    return terms, length + 1
+
+
+def _sums(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, ...], held: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """Per text: its tokens, the summed terms of its common runs, and the hashes of the others that pass the filter."""
+    keys, base, gain = common
+    for batch in batches:
+        columns = [[] for _ in range(5)]
+        for words, place, bounds in sequences(batch.column("text")):
+            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            sums, rest = np.zeros((3, len(bounds) - 1)), []
+            for last, at in runs(words, place, length):
+                at = at[passes(held, last[at])]
+                entry, here = find(keys, last[at])
+                entry, own = entry[here], text[at[here]]
+                for k, values in enumerate((base > 0, base, gain)):
+                    sums[k] += np.bincount(own, values[entry], len(bounds) - 1)
+                rest.append((text[at[~here]], last[at[~here]]))
+            own, others = (np.concatenate(c) for c in zip(*rest))
+            others = others[np.argsort(own, kind="stable")]
+            ends = np.cumsum(np.bincount(own, minlength=len(bounds) - 1))
+            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(others))
+            for column, values in zip(columns, (np.diff(bounds) - 1, sums[0].astype(np.int64), sums[1], sums[2], lists)):
+                column.append(values if isinstance(values, pa.Array) else pa.array(values))
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("training"), *(pa.concat_arrays(c) if c else pa.array([], k) for c, k in zip(columns, kinds))],
+            ["id", "training", "n_tokens", "n_common", "base", "gain", "rest"],
+        )
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -249,55 +222,43 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     probabilities of the whole text. Ids must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).cast("string").alias("text"))
-    counts = texts.where("training").select("text").mapInArrow(word_counts, "word long, n long")
-    counts = save_intermediate(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    learnt = texts.where("training").select("text")
+    counts = save_intermediate(learnt.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    norm = np.log10(tokens + 0.5 * (distinct + 1))
-    # At most 1 / COMMON words reach this share.
-    common = counts.where((F.col("n") >= COMMON * tokens) | (F.col("word") == int(END_HASH))).toPandas().sort_values("word")
-    word, n = common.word.to_numpy(), common.n.to_numpy()
-    ends = float(n[word == END_HASH].sum())
-    word, n = word[word != END_HASH], n[word != END_HASH]
-    logs = np.log10(n + 0.5)
-    frequent = n >= max(2, SYMBOL * tokens)
-    symbols = np.where(frequent, np.cumsum(frequent) + END, RARE)
-    root = np.concatenate([[0.0, (ends + 0.5)], n[frequent] + 0.5]) / 10**norm
-    root[RARE] = max(1 - root.sum(), 1e-12)
-    end = np.log10(ends + 0.5)
-
-    # Both tables are bounded by shares of the corpus, so every task may hold them.
+    norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
+    terms, length = grow_tree(learnt, counts, norm)
+
+    # Base terms are relative to a word never seen.
+    table = counts.select(F.col("word").alias("run"), "n", F.log10(2 * F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
+    for part in terms:
+        table = table.union(part.select("run", "n", F.lit(0.0), "gain"))
+    table = save_intermediate(table.groupBy("run").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("gain").alias("gain")), "suffix-tree")
+    # At most 1 / COMMON runs of each length reach this share.
+    often = F.col("n") >= COMMON * tokens
+    common = table.where(often).select("run", "base", "gain").toPandas().sort_values("run")
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((word, logs, symbols, end if ends else -np.inf))
-    encoded = save_intermediate(
+    shared = spark.sparkContext.broadcast((tuple(common[c].to_numpy() for c in common), run_filter(table.select("run"))))
+    id_type = texts.schema["id"].dataType.simpleString()
+    summed = save_intermediate(
         texts.mapInArrow(
-            lambda b: _encode(b, *shared.value),
-            f"id {texts.schema['id'].dataType.simpleString()}, training boolean, n_tokens long, n_common long, common_log double, symbols binary, rare array<long>",
+            lambda b: _sums(b, *shared.value, length),
+            f"id {id_type}, training boolean, n_tokens long, n_common long, base double, gain double, rest array<long>",
         ),
-        "encoded-texts",
-    )
-    tree = spark.sparkContext.broadcast(grow_tree(encoded.where("training").select("symbols"), np.log10(root), tokens))
-    scored = encoded.select("*", F.size("rare").cast("long").alias("n_rare")).drop("rare").mapInArrow(
-        lambda b: _gains(b, tree.value),
-        f"id {texts.schema['id'].dataType.simpleString()}, training boolean, n_tokens long, n_common long, common_log double, n_rare long, gain double",
+        "text-sums",
     )
-    rare = encoded.select("id", F.explode("rare").alias("word")).join(counts, "word")
-    rare = rare.groupBy("id").agg(F.sum(F.log10(F.col("n") + 0.5)).alias("rare_log"), F.count(F.lit(1)).alias("n_found"))
-    found = F.coalesce("n_found", F.lit(0))
-    base = (
-        F.col("common_log")
-        + F.lit(float(end))
-        + F.coalesce("rare_log", F.lit(0.0))
-        + (F.col("n_rare") - found) * F.lit(float(np.log10(0.5)))
-        - F.col("n_tokens") * F.lit(float(norm))
+    rest = summed.select("id", F.explode("rest").alias("run")).join(table.where(~often), "run").groupBy("id").agg(
+        F.count_if(F.col("base") > 0).alias("n_rest"), F.sum("base").alias("rest_base"), F.sum("gain").alias("rest_gain")
     )
-    return scored.join(rare, "id", "left").select(
+    unseen = F.col("n_tokens") * F.lit(float(np.log10(0.5)) - norm)
+    base = unseen + F.col("base") + F.coalesce("rest_base", F.lit(0.0))
+    return summed.drop("rest").join(rest, "id", "left").select(
         F.col("id").alias(id_col),
         (~F.col("training")).alias("held_out"),
         "n_tokens",
-        (F.col("n_common") + found).alias("n_known"),
+        (F.col("n_common") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
         F.lit(int(tokens)).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + F.col("gain") + F.coalesce("rest_gain", F.lit(0.0))).alias("score"),
     )
 
 

@@ -94,6 +94,15 @@ def test_base_scores_match_counting(spark):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def test_rare_words_are_contexts_in_a_large_corpus(spark):
+    # Made-up words: a pair seen 16 times among more than a million others.
+    texts = ["some other words " * 20_000] * 20 + ["amber zither"] * 16 + ["amber zither", "zither amber"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 36).collect()}
+    assert scores[36].base_score == pytest.approx(scores[37].base_score)
+    assert scores[36].score > scores[37].score + 3
+
+
 def test_secret_scan_learns_from_findings(spark):
     # Made-up credentials and numbers.
     pick = random.Random(10)
