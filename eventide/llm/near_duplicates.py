@@ -30,7 +30,7 @@ from eventide.session import save_intermediate
 TREES, DEPTH, MAX_DEPTH = 20, 3, 6
 MARGIN = 0.13  # four standard deviations of the similarity estimated from TREES * MAX_DEPTH values
 REGION_LIMIT = 4000  # classes of one region that one task compares before the region is split deeper
-BLOCK_SHINGLES = 1_500_000  # shingles of one family that one task holds; larger families are cut into blocks
+BLOCK_SHINGLES, BLOCK_SETS = 1_500_000, 2000  # shingles and sets of a block; larger families are cut into blocks
 
 _SEEDS = mix(np.arange(1, TREES * MAX_DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -158,7 +158,7 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         rows = rows.combine_chunks()
         region, ids, sizes = (rows.column(c).to_numpy() for c in ("region", "class", "n_shingles"))
         values = _signatures(rows.column("signature"))
-        left, lag, pairs = np.arange(len(ids)), 1, []
+        left, lag, label, links = np.arange(len(ids)), 1, np.arange(len(ids)), []
         while True:
             left = left[left + lag < len(ids)]
             left = left[region[left] == region[left + lag]]
@@ -166,14 +166,14 @@ def _alike(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
                 break
             right = left + lag
             small, large = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-            close = small * 100 >= large * percent
+            close = (small * 100 >= large * percent) & (label[left] != label[right])
             a, b = left[close], right[close]
             alike = np.concatenate(
                 [(values[a[i : i + 4096]] == values[b[i : i + 4096]]).sum(1) >= need for i in range(0, len(a), 4096)] or [np.zeros(0, bool)]
             )
-            pairs.append(np.stack([a[alike], b[alike]], 1))
+            links += join(label, a[alike], b[alike])
             lag += 1
-        chosen = forest(np.concatenate(pairs), len(ids)) if pairs else np.zeros((0, 2), np.int64)
+        chosen = np.array(links, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(ids[chosen[:, 0]]), pa.array(ids[chosen[:, 1]])], ["a", "b"])
 
     yield from map(compare, whole_groups(batches, "region"))
@@ -197,6 +197,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(held)
 
 
+def join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Unite the groups of ``a[k]`` and ``b[k]`` in ``label``; returns the pairs that were still apart."""
+    apart, chosen = label[a] != label[b], []
+    for x, y in zip(a[apart].tolist(), b[apart].tolist()):
+        low, high = sorted((label[x], label[y]))
+        if low != high:
+            label[label == high] = low
+            chosen.append((x, y))
+    return chosen
+
+
 def forest(pairs: np.ndarray, n: int) -> np.ndarray:
     """A subset of ``pairs`` over nodes 0 to n - 1 that connects the same nodes without cycles."""
     root, chosen = list(range(n)), []
@@ -216,8 +227,8 @@ def forest(pairs: np.ndarray, n: int) -> np.ndarray:
 
 def _confirmed_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between classes whose full sets reach the threshold, enough to connect each component."""
-    size = families.groupBy("family").agg(F.sum("n_shingles").alias("total"))
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
+    size = families.groupBy("family").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("sets"))
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("sets") / BLOCK_SETS)).cast("int")
     member = families.join(size, "family").select(F.col("class").alias("id"), "family", blocks.alias("blocks"))
     found = bounded_join(texts, member, "id").mapInArrow(
         lambda b: _sets(b, words), "class long, family long, blocks int, shingles binary"
@@ -248,14 +259,13 @@ def _links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
         out = []
         for a, b in zip([0, *edges], [*edges, len(ids)]):
             if b - a > 1:
-                pairs = similar_pairs([np.frombuffer(s, np.uint64) for s in sets[a:b]], percent)
-                out.append(ids[a:b][forest(pairs, b - a)])
+                out.append(ids[a:b][similar_links([np.frombuffer(s, np.uint64) for s in sets[a:b]], percent)])
         links = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], ["a", "b"])
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, width: int = 2048) -> np.ndarray:
-    """Positions of all pairs of sets with ``100 * intersection >= percent * union``.
+def similar_links(sets: list[np.ndarray], percent: int, width: int = 2048) -> np.ndarray:
+    """Pairs of positions that connect all sets with ``100 * intersection >= percent * union``, without cycles.
 
     Shingles of a single set only add to its size; the shared ones form a 0/1 matrix, taken
     ``width`` columns at a time, whose product with itself counts every intersection.
@@ -274,6 +284,9 @@ def similar_pairs(sets: list[np.ndarray], percent: int, width: int = 2048) -> np
         matrix = np.zeros((len(sets), width), np.float32)
         matrix[row[lo:hi], column[lo:hi] - first] = 1
         common += matrix @ matrix.T
-    common = common.astype(np.int64)
-    union = sizes[:, None] + sizes[None, :] - common
-    return np.argwhere(np.triu(100 * common >= percent * union, 1))
+    label, links = np.arange(len(sets)), []
+    for k in range(len(sets) - 1):
+        shared = common[k, k + 1 :].astype(np.int64)
+        others = k + 1 + np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[k + 1 :] - shared))
+        links += join(label, np.full(len(others), k), others)
+    return np.array(links, np.int64).reshape(-1, 2)

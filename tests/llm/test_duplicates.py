@@ -2,9 +2,11 @@
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventide.llm import near_duplicates as near
 from eventide.llm import vector_graph
@@ -73,6 +75,28 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, limits):
         assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), want[r.doc_id], want[r.doc_id] == r.doc_id)
 
 
+def test_large_families_are_joined_in_bounded_memory():
+    # 3000 similar sets have 4.5 million similar pairs, over 600 MB as Python tuples.
+    sets = [np.append(np.arange(20, dtype=np.uint64), np.uint64(100 + k)) for k in range(3000)]
+    tracemalloc.start()
+    links = near.similar_links(sets, 85)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 2999 and len(set(links.ravel().tolist())) == 3000
+    assert peak < 150e6
+
+
+def test_families_of_many_small_sets_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_SETS", 20)
+    text = " ".join(f"w{k}" for k in range(60))
+    docs = documents(spark, [f"{text} end{k}" for k in range(200)])
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    families = texts.select(F.col("id").alias("class"), F.lit(1).cast("long").alias("family"), F.lit(57).cast("long").alias("n_shingles"))
+    links = near._confirmed_links(texts, families, 5, 85)
+    assert {r.component for r in connected_components(links).collect()} == {0}
+    assert connected_components(links).count() == 200
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(k, k + 1) for k in range(10, 60)] + [(100, k) for k in range(101, 130)] + [(7, 7), (300, 200), (200, 300)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
