@@ -208,23 +208,6 @@ def join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int
     return chosen
 
 
-def forest(pairs: np.ndarray, n: int) -> np.ndarray:
-    """A subset of ``pairs`` over nodes 0 to n - 1 that connects the same nodes without cycles."""
-    root, chosen = list(range(n)), []
-
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = x = root[root[x]]
-        return x
-
-    for k, (a, b) in enumerate(pairs.tolist()):
-        a, b = find(a), find(b)
-        if a != b:
-            root[max(a, b)] = min(a, b)
-            chosen.append(k)
-    return pairs[chosen]
-
-
 def _confirmed_links(texts: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between classes whose full sets reach the threshold, enough to connect each component."""
     size = families.groupBy("family").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("sets"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from eventide.llm.words import mix, words_of
 from eventide.session import save_intermediate
 
-COMMON = 2e-7  # share of all tokens above which every task holds a run's terms
+COMMON = 5e-7  # share of all tokens above which every task holds a run's terms
 LEAST = 10  # times a context must be seen
 DIVERGENCE = 3.0  # least gain of a context over its suffix, in nats for each next word it holds
 DISCOUNT = 0.75

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
-from eventide.llm.near_duplicates import forest
+from eventide.llm.near_duplicates import join
 from eventide.session import save_intermediate
 
 SHARD = 3000  # vectors of a shard above which it is cut again
@@ -194,10 +194,15 @@ def search(vectors: np.ndarray, neighbours: np.ndarray, start: int, cosine: floa
             if width < len(vectors):
                 longer.append(queries[inside[:, -1]])
         waiting = np.concatenate(longer) if longer else waiting[:0]
-        # Once a family fills the lists twice over, its members are linked; verification counts the rest.
         if width >= 8 * WIDTH:
             break
         width *= 2
+    # Lists still full are replaced by a scan of all vectors.
+    for first in range(0, len(waiting), 256):
+        queries = waiting[first : first + 256]
+        row, column = np.nonzero(vectors[queries] @ vectors.T >= cosine - 1e-4)
+        other = queries[row] != column
+        yield queries[row[other]], column[other]
 
 
 def _search_shard(rows: pd.DataFrame, cosine: float, width: int) -> pd.DataFrame:
@@ -211,15 +216,16 @@ def _search_shard(rows: pd.DataFrame, cosine: float, width: int) -> pd.DataFrame
     for k, n in enumerate(lists):
         neighbours[k, : len(n)] = n
     medoid = int(np.argmax(vectors @ vectors.mean(0)))
-    pairs = [np.stack(p, 1) for p in search(vectors, neighbours, medoid, cosine, width)]
-    tree = forest(np.concatenate(pairs), len(ids)) if pairs else np.zeros((0, 2), np.int64)
+    label = np.arange(len(ids))
+    for a, b in search(vectors, neighbours, medoid, cosine, width):
+        join(label, a, b)
     homes = np.full((len(ids), max(map(len, rows.homes))), 0)
     for k, h in enumerate(rows.homes):
         homes[k] = np.concatenate([h, np.full(homes.shape[1] - len(h), h[0])])
-    shard, nodes, links, ends = int(rows.shard.iloc[0]), [], [], []
-    for family in families(tree, len(ids)):
-        for first in range(0, len(family), 1024):
-            part = family[first : first + 1024]
+    shard, nodes, links, ends, linked = int(rows.shard.iloc[0]), [], [], [], np.arange(len(ids))
+    for family in families(label):
+        for first in range(0, len(family), 256):
+            part = family[first : first + 256]
             close = exact[part] @ exact[family].T >= cosine
             close[np.arange(len(part)), first + np.arange(len(part))] = False
             a, b = np.nonzero(close)
@@ -228,24 +234,14 @@ def _search_shard(rows: pd.DataFrame, cosine: float, width: int) -> pd.DataFrame
             own = shared == shard
             nodes.append(ids[part])
             links.append(np.bincount(a[own], copies[family[b[own]]], len(part)).astype(np.int64))
-            ends.append(np.stack([part[a], family[b]], 1))
-    joined = ids[forest(np.concatenate(ends), len(ids))] if ends else np.zeros((0, 2), np.int64)
+            ends += join(linked, part[a], family[b])
+    joined = ids[np.array(ends, np.int64).reshape(-1, 2)]
     counted = pd.DataFrame({"node": np.concatenate(nodes) if nodes else [], "links": np.concatenate(links) if links else [], "other": None})
     return pd.concat([counted, pd.DataFrame({"node": joined[:, 0], "links": None, "other": joined[:, 1]})]).astype("Int64")
 
 
-def families(tree: np.ndarray, n: int) -> list[np.ndarray]:
-    """The sets of two and more nodes that a forest of links connects."""
-    label = np.arange(n)
-    while len(tree):
-        least = np.minimum(label[tree[:, 0]], label[tree[:, 1]])
-        new = label.copy()
-        np.minimum.at(new, tree[:, 0], least)
-        np.minimum.at(new, tree[:, 1], least)
-        new = new[new]
-        if (new == label).all():
-            break
-        label = new
+def families(label: np.ndarray) -> list[np.ndarray]:
+    """The positions of each label that two and more have."""
     order = np.argsort(label, kind="stable")
     groups = np.split(order, np.flatnonzero(np.diff(label[order])) + 1)
     return [g for g in groups if len(g) > 1]

@@ -133,6 +133,15 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, shard):
     assert all(got[i].n_links == 0 and got[i].kept for i in got if i >= 2000)
 
 
+def test_links_behind_full_search_lists_are_found():
+    # Two dense groups, linked only by one vector of each that has hundreds of nearer neighbours.
+    angle = np.concatenate([np.linspace(0, 0.01, 400), np.linspace(0.205, 0.215, 400)])
+    points = np.stack([np.cos(angle), np.sin(angle)], 1).astype(np.float32)
+    near_ones = np.array([[(k + 1) % 400 + k // 400 * 400, (k + 400) % 800] for k in range(800)])
+    found = {(int(a), int(b)) for x, y in vector_graph.search(points, near_ones, 0, 0.98, 24) for a, b in zip(x, y)}
+    assert (399, 400) in found and (400, 399) in found
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_duplicates(docs).count() == near.near_duplicates(docs).count() == 0
