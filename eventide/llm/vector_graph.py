@@ -7,8 +7,8 @@ adjacency lists of a vector's shards are united, and every vector then searches
 from the shard's medoid, with a list of best finds that widens while it is full of vectors within
 range. What the search links is verified, and counted, by exact cosines.
 
-Recall is audited against a scan of all vectors for a sample of queries; below the target, the
-index is built again with more overlap and wider lists.
+Recall is audited against a scan of all vectors for a sample of queries. Below the target, as where
+pivots cannot separate a dense group, all vectors of each label are compared in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -51,12 +51,11 @@ def near_duplicate_vectors(
     classes = save_intermediate(
         member.groupBy("label", "bucket", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "vector-classes"
     )
-    for attempt in range(3):
-        found = save_intermediate(_linked(classes, cosine, overlap=2 + attempt, width=WIDTH << attempt), "vector-links")
-        recall = audit(classes, found, cosine)
-        log.info("recall of the vector graph: %.4f", recall)
-        if recall >= RECALL:
-            break
+    found = save_intermediate(_linked(classes, cosine, overlap=2, width=WIDTH), "vector-links")
+    recall = audit(classes, found, cosine)
+    log.info("recall of the vector graph: %.4f", recall)
+    if recall < RECALL:
+        found = save_intermediate(_all_links(classes, cosine), "vector-links")
     own = found.where("other is null").groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")))
     nodes = classes.join(own, "node", "left").join(components, "node", "left").select(
@@ -122,6 +121,33 @@ def _linked(classes: DataFrame, cosine: float, overlap: int, width: int) -> Data
     return graph.groupBy("shard").applyInPandas(lambda rows: _search_shard(rows, cosine, width), "node long, links long, other long")
 
 
+def _all_links(classes: DataFrame, cosine: float) -> DataFrame:
+    """The rows of ``_linked``, from comparing every two vectors of a label."""
+    sizes = classes.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    cut = classes.join(sizes, "label").select("label", "node", "vector", "copies", own.alias("own"), other)
+    tasks = cut.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    return tasks.groupBy("label", "low", "high").applyInPandas(lambda rows: _compare_blocks(rows, cosine), "node long, links long, other long")
+
+
+def _compare_blocks(rows: pd.DataFrame, cosine: float) -> pd.DataFrame:
+    """Count and join the links between two blocks, or within one."""
+    vectors, ids, copies, block = unit(rows.vector), rows.node.to_numpy(), rows.copies.to_numpy(), rows.own.to_numpy()
+    within, label = rows.low.iloc[0] == rows.high.iloc[0], np.arange(len(ids))
+    links, ends = np.zeros(len(ids), np.int64), []
+    for first in range(0, len(ids), 256):
+        part = np.arange(first, min(first + 256, len(ids)))
+        close = vectors[part] @ vectors.T >= cosine
+        close &= part[:, None] != np.arange(len(ids)) if within else block[part][:, None] != block
+        links[part] = close @ copies
+        a, b = np.nonzero(close)
+        ends += join(label, part[a], b)
+    joined = ids[np.array(ends, np.int64).reshape(-1, 2)]
+    counted = pd.DataFrame({"node": ids, "links": links, "other": None})
+    return pd.concat([counted, pd.DataFrame({"node": joined[:, 0], "links": None, "other": joined[:, 1]})]).astype("Int64")
+
+
 def _build(rows: pd.DataFrame) -> pd.DataFrame:
     """The pruned adjacency lists of one shard."""
     vectors, ids = unit(rows.vector).astype(np.float32), rows.node.to_numpy()

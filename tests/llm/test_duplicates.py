@@ -142,6 +142,15 @@ def test_links_behind_full_search_lists_are_found():
     assert (399, 400) in found and (400, 399) in found
 
 
+def test_dense_groups_that_pivots_cannot_separate_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_graph, "SHARD", 40)
+    random = np.random.default_rng(5)
+    values = random.normal(size=64) + random.normal(size=(500, 64)) * 0.05
+    table = vectors(spark, [(k, v.tolist(), 1, 1, "s") for k, v in enumerate(values)])
+    rows = vector_graph.near_duplicate_vectors(table).collect()
+    assert {(r.n_links, r.component_id) for r in rows} == {(499, 0)}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert exact_duplicates(docs).count() == near.near_duplicates(docs).count() == 0
