@@ -30,8 +30,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of nearly equal texts."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of texts with a similarity of 0.8 and more."""
+    return without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ small enough for one task, so the depth adapts to each region.
 
 Within a region, signatures estimate the similarity; classes that may lie above the threshold
 are joined into candidate families, and each family's full sets are compared exactly, in
-blocks of bounded size. A pair at the threshold shares no region with a probability below
-1e-8 at the least depth and 1e-4 at the greatest, and falls below the estimate's margin with
+blocks of bounded size. A pair at a similarity of 0.8 shares no region with a probability below
+1e-9 at the least depth and 1e-4 at the greatest, and falls below the estimate's margin with
 one of about 1e-5. Copies of one set are never expanded into pairs.
 """
 
@@ -27,7 +27,7 @@ from eventide.llm.joins import bounded_join
 from eventide.llm.words import mix, shingles, words_of
 from eventide.session import save_intermediate
 
-TREES, DEPTH, MAX_DEPTH = 20, 3, 6
+TREES, DEPTH, MAX_DEPTH = 32, 3, 6
 MARGIN = 0.13  # four standard deviations of the similarity estimated from TREES * MAX_DEPTH values
 REGION_LIMIT = 4000  # classes of one region that one task compares before the region is split deeper
 BLOCK_SHINGLES, BLOCK_SETS = 1_500_000, 2000  # shingles and sets of a block; larger families are cut into blocks

@@ -83,6 +83,14 @@ def test_chats_survive_the_round_trip(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_pipeline_drops_near_copies_from_a_similarity_of_four_fifths(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    words = [f"w{k}" for k in range(100)]
+    changed = [f"new{k}" if k in (30, 60) else w for k, w in enumerate(words)]  # 86 of 106 shingles are shared
+    docs = documents(spark, [" ".join(words), " ".join(changed)])
+    assert [r.doc_id for r in pipeline.drop_near_copies(spark, docs, "").collect()] == [0]
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{odd}/documents.parquet")
