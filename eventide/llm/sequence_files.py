@@ -11,11 +11,10 @@ belong to the data, so a task that is lost and run again does no harm.
 
 from __future__ import annotations
 
-import functools
 import os
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,37 +23,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.byte_level import byte_level_encoder, byte_level_vocabulary, flat_ids
 from eventide.llm.stretches import gather, stretches_of
 from eventide.session import checkpoint_root, fresh_subdir, save_intermediate
 
 LENGTH = 2048  # ids in a sequence
 ROWS = 256  # sequences in a record batch
 END_ID = 0
-ENCODED_AT_ONCE = 20_000
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(description: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def encoded(texts: pa.Array, tokenizer, kind: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def encoded(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]], kind: type) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For slices of the texts: all ids one after the other with an end id after each text, and the texts' sizes."""
     for part in stretches_of(texts):
-        distinct, ids, sizes = part.distinct.to_pylist(), [np.array([END_ID], kind)], [1]
-        for first in range(0, len(distinct), ENCODED_AT_ONCE):
-            lists = [e.ids for e in tokenizer.encode_batch_fast(distinct[first : first + ENCODED_AT_ONCE], add_special_tokens=False)]
-            sizes += map(len, lists)
-            ids.append(np.fromiter((i for one in lists for i in one), kind))
+        ids, sizes = flat_ids(encode, part.distinct.to_pylist())
+        ids, sizes = np.insert(ids.astype(kind), 0, END_ID), np.insert(sizes, 0, 1)
         # Stretch 0 is the end of a text; the others follow it.
         which = np.insert(part.which + 1, part.bounds[1:], 0)
-        ids, sizes = np.concatenate(ids), np.array(sizes)
         lengths = sizes[which]
         ends = np.cumsum(lengths)[part.bounds[1:] + np.arange(len(part.bounds) - 1)]
         yield ids[gather((np.cumsum(sizes) - sizes)[which], lengths)], np.diff(ends, prepend=0)
@@ -159,10 +143,10 @@ def write_sequences(
         description = file.read()
     # The tokenizer file has a fixed size, so every task may hold it.
     shared = docs.sparkSession.sparkContext.broadcast(description)
-    kind = pa.uint16() if _tokenizer(description).get_vocab_size() <= 1 << 16 else pa.uint32()
+    kind = pa.uint16() if max(max(ids.values(), default=0) for ids in byte_level_vocabulary(description)) < 1 << 16 else pa.uint32()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, place = _tokenizer(shared.value), TaskContext.get().partitionId()
+        encode, place = byte_level_encoder(shared.value, with_special=True), TaskContext.get().partitionId()
         store, path = FileSystem.from_uri(folder)
         name, writer = f"{place:06d}-{uuid.uuid4().hex}.arrow", None
         for batch in batches:
@@ -173,7 +157,7 @@ def write_sequences(
                 sink = store.open_output_stream(f"{path}/{name}")
                 writer = SequenceWriter(sink, kind, batch.column("id").type, length, rows)
             first = 0
-            for ids, sizes in encoded(batch.column("text"), tokenizer, kind.to_pandas_dtype()):
+            for ids, sizes in encoded(batch.column("text"), encode, kind.to_pandas_dtype()):
                 writer.add(batch.column("id").slice(first, len(sizes)), ids, sizes)
                 first += len(sizes)
         if writer is not None:

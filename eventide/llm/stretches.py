@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from eventide.llm.words import SPACE
 
-SLICE_BYTES = 1 << 24
+SLICE_BYTES = 1 << 23
 
 
 @dataclass

@@ -20,9 +20,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,13 +30,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.byte_level import byte_level_encoder, byte_level_vocabulary, flat_ids
 from eventide.llm.stretches import gather, stretches_of
-from eventide.llm.tokens import byte_letters
 from eventide.session import save_intermediate
 
 COMMON_PAIRS = 500_000  # at most so many id pairs are sent to every task
 LARGE_GROUP = 4096  # links above which a group's equal ids are counted instead of listed
-ENCODED_AT_ONCE = 20_000
 
 SPACE_ONLY = np.zeros(256, bool)
 SPACE_ONLY[32] = True
@@ -47,7 +45,7 @@ SPACE_ONLY[32] = True
 class Encoder:
     """One tokenizer: ``encode`` takes stretches that start with a space; ids index the token bytes."""
 
-    encode: callable
+    encode: Callable[[list[str]], list[list[int]]]
     letters: np.ndarray
     offsets: np.ndarray
     lengths: np.ndarray
@@ -59,23 +57,17 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=2)
-def byte_level_encoder(description: str) -> Encoder:
+def byte_level_tokens(description: str) -> Encoder:
     """Encoder for a byte-level tokenizer file; special tokens' strings count as plain text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.encode_special_tokens = True
-    byte_of = {letter: b for b, letter in byte_letters().items()}
-    vocab = json.loads(description)["model"]["vocab"]
-    tokens = [b""] * tokenizer.get_vocab_size()
-    for token, number in vocab.items():
-        tokens[number] = bytes(map(byte_of.get, token)) if all(c in byte_of for c in token) else token.encode()
-    return Encoder.of(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], tokens)
+    ranks, special = byte_level_vocabulary(description)
+    tokens = [b""] * (1 + max(*ranks.values(), *special.values()))
+    for token, number in ranks.items():
+        tokens[number] = token
+    return Encoder.of(byte_level_encoder(description, with_special=False), tokens)
 
 
 @functools.lru_cache(maxsize=2)
-def piece_encoder(model: bytes) -> Encoder:
+def piece_tokens(model: bytes) -> Encoder:
     """Encoder for a SentencePiece model, which puts a space before each text itself."""
     from sentencepiece import SentencePieceProcessor
 
@@ -132,16 +124,6 @@ class Links:
     bounds: np.ndarray
 
 
-def _encoded(encoder: Encoder, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids one after the other, and how many each text has."""
-    ids, sizes = [], []
-    for first in range(0, len(texts), ENCODED_AT_ONCE):
-        part = encoder.encode(texts[first : first + ENCODED_AT_ONCE])
-        sizes += map(len, part)
-        ids.append(np.fromiter((i for p in part for i in p), np.int64))
-    return np.concatenate(ids or [np.zeros(0, np.int64)]), np.array(sizes, np.int64)
-
-
 def _spelled(encoder: Encoder, ids: np.ndarray, sizes: np.ndarray, column: pa.LargeStringArray) -> np.ndarray:
     """Which texts the tokens spell byte for byte."""
     offsets = np.frombuffer(column.buffers()[1], np.int64)[: len(column) + 1]
@@ -164,13 +146,13 @@ def _pairs(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.
     listed[large] = 0
     group = np.repeat(np.arange(len(n_a)), listed)
     place = np.arange(len(group)) - np.repeat(np.cumsum(listed) - listed, listed)
-    pairs = ids_a[(ends_a - n_a)[group] + place // n_b[group]] * width + ids_b[(ends_b - n_b)[group] + place % n_b[group]]
+    pairs = ids_a[(ends_a - n_a)[group] + place // n_b[group]].astype(np.int64) * width + ids_b[(ends_b - n_b)[group] + place % n_b[group]]
     times = np.ones(len(pairs), np.int64)
     for g in large:
         a, times_a = np.unique(ids_a[ends_a[g] - n_a[g] : ends_a[g]], return_counts=True)
         b, times_b = np.unique(ids_b[ends_b[g] - n_b[g] : ends_b[g]], return_counts=True)
         at = np.searchsorted(group, g)
-        pairs = np.insert(pairs, at, (a[:, None] * width + b).ravel())
+        pairs = np.insert(pairs, at, (a[:, None].astype(np.int64) * width + b).ravel())
         times = np.insert(times, at, np.outer(times_a, times_b).ravel())
         group = np.insert(group, at, np.full(len(a) * len(b), g))
     return pairs, times, np.searchsorted(group, np.arange(len(n_a)), "right")
@@ -196,7 +178,7 @@ def _numbers(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: n
 def links_of(column: pa.LargeStringArray, first: Encoder, second: Encoder) -> Links:
     """Align the two tokenizers' tokens over every distinct stretch of ``column``."""
     texts = column.to_pylist()
-    (ids_a, size_a), (ids_b, size_b) = _encoded(first, texts), _encoded(second, texts)
+    (ids_a, size_a), (ids_b, size_b) = flat_ids(first.encode, texts), flat_ids(second.encode, texts)
     whole = _spelled(first, ids_a, size_a, column) & _spelled(second, ids_b, size_b, column)
     ids_a, ids_b = ids_a[np.repeat(whole, size_a)], ids_b[np.repeat(whole, size_b)]
     size_a, size_b = size_a * whole, size_b * whole
@@ -230,7 +212,7 @@ def _linked(batches: Iterator[pa.RecordBatch], first: Encoder, second: Encoder,
             which, text = part.which[kept[text]], text[kept[text]]
             bounds = np.searchsorted(text, np.arange(n + 1))
             sums = [np.bincount(text, links.counts[which, k], n).astype(np.int64) for k in range(4)]
-            pairs, times, ends = _per_text(links, which, text, n)
+            pairs, times, ends = _per_text(links, which, text, n, len(first.lengths) * len(second.lengths))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row").slice(part.first, n),
@@ -244,17 +226,19 @@ def _linked(batches: Iterator[pa.RecordBatch], first: Encoder, second: Encoder,
             )
 
 
-def _per_text(links: Links, which: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _per_text(links: Links, which: np.ndarray, text: np.ndarray, n: int, product: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of every text, how often each is linked in it, and the texts' bounds."""
     held, repeats = np.unique(text * len(links.whole) + which, return_counts=True)
     text, which = np.divmod(held, max(len(links.whole), 1))
     sizes = np.diff(links.bounds)[which]
     at = gather(links.bounds[which], sizes)
     pairs, times, text = links.pairs[at], links.times[at] * np.repeat(repeats, sizes), np.repeat(text, sizes)
-    order = np.lexsort((pairs, text))
-    pairs, times, text = pairs[order], times[order], text[order]
-    fresh = np.flatnonzero(np.diff(pairs, prepend=-1) | np.diff(text, prepend=-1))
-    return pairs[fresh], np.add.reduceat(times, fresh) if len(fresh) else times, np.searchsorted(text[fresh], np.arange(n + 1))
+    keys = text * product + pairs
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    fresh = np.flatnonzero(np.diff(keys, prepend=-1))
+    text, pairs = np.divmod(keys[fresh], product)
+    return pairs, np.add.reduceat(times, fresh) if len(fresh) else times, np.searchsorted(text, np.arange(n + 1))
 
 
 def _digests(groups: pa.LargeStringArray, which: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -279,7 +263,7 @@ def link_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_col:
         model = file.read()
     # Vocabulary files have a fixed size, so every task may hold them.
     shared = docs.sparkSession.sparkContext.broadcast((description, model))
-    product = len(byte_level_encoder(description).lengths) * len(piece_encoder(model).lengths)
+    product = len(byte_level_tokens(description).lengths) * len(piece_tokens(model).lengths)
     number = "int" if product < 2**31 else "long"
     kept = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     names = ["row", "id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"]
@@ -288,7 +272,7 @@ def link_tokens(docs: DataFrame, byte_level_path: str, piece_path: str, id_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         description, model = shared.value
-        return _linked(batches, byte_level_encoder(description), piece_encoder(model), arrow)
+        return _linked(batches, byte_level_tokens(description), piece_tokens(model), arrow)
 
     return save_intermediate(kept.mapInArrow(run, ", ".join(map(" ".join, zip(names, kinds)))), "token-links")
 
@@ -339,7 +323,7 @@ def token_links_job(spark: SparkSession, folder: str, tokenizers: str | None = N
     model = os.path.join(tokenizers, "piece_bpe_32k.model")
     linked = link_tokens(spark.read.parquet(f"{folder}/documents.parquet"), os.path.join(tokenizers, "byte_bpe_50k.json"), model)
     with open(model, "rb") as file:
-        second_size = len(piece_encoder(file.read()).lengths)
+        second_size = len(piece_tokens(file.read()).lengths)
     return token_link_counts(linked, second_size).select(
         F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )

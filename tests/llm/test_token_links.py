@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from eventide.llm.token_links import align, byte_level_encoder, link_tokens, piece_encoder, token_link_counts
+from eventide.llm.token_links import align, byte_level_tokens, link_tokens, piece_tokens, token_link_counts
 
 # Made-up texts that mix letters, spaces of several kinds, control characters and special tokens' strings.
 PARTS = ["a", "be", "é", "à", " ", " ", "  ", "\n", "\t", " ", "　", "'s", "12", ".", "”", "\x1c", "<|endoftext|>", "中", "​", "▁", "====", "The", "ing"]
@@ -107,8 +107,8 @@ def test_empty_table(spark):
 
 def test_encoders_spell_their_tokens():
     paths = tokenizer_paths()
-    first = byte_level_encoder(open(paths[0], encoding="utf-8").read())
-    second = piece_encoder(open(paths[1], "rb").read())
+    first = byte_level_tokens(open(paths[0], encoding="utf-8").read())
+    second = piece_tokens(open(paths[1], "rb").read())
     for encoder in (first, second):
         ids = encoder.encode([" plain words"])[0]
         assert b"".join(encoder.letters[encoder.offsets[i] : encoder.offsets[i] + encoder.lengths[i]].tobytes() for i in ids) == b" plain words"
