@@ -2,6 +2,7 @@
 
 * ``adjacent_pairs``: N adjacent events that all satisfy a predicate and lie less than
   ``within`` apart (a longer run gives one for each of its last events);
+* ``after_run``: events of another kind right after such a run, however much later;
 * ``streaks``: maximal runs of such linked events, with their length;
 * ``followed_within``: each start event with the first end event after it within a bound;
 * ``followed_by``: each start event with the first end event after it, when it comes
@@ -24,15 +25,16 @@ from eventide.operators.sequence import BUCKET, HotKeySplit, ordered_scan, with_
 BUCKET_REACHES = 60
 
 
-def with_borders(df: DataFrame, time_col: str, reach: int, later: bool) -> DataFrame:
+def with_borders(df: DataFrame, time_col: str, reach: int, later: bool, reaches: int | None = None) -> DataFrame:
     """Cut the time line into short buckets that overlap by ``reach``, in one pass.
 
     Adds ``_bucket`` and ``_copy``. Every row is in its own bucket; a row less than ``reach`` before
     the end of it (``later``), or after its start (not ``later``), is copied to the next or previous
     one. So what lies within ``reach`` before or after a row is always in the row's own bucket,
-    and a very frequent key is spread over as many tasks as it has buckets.
+    and a very frequent key is spread over as many tasks as it has buckets. A bucket is
+    ``reaches`` times ``reach`` wide (by default ``BUCKET_REACHES``).
     """
-    width = BUCKET_REACHES * reach
+    width = (reaches or BUCKET_REACHES) * reach
     own = F.floor(F.col(time_col) / width)
     offset = F.pmod(F.col(time_col), F.lit(width))
     near = offset >= width - reach if later else offset < reach
@@ -77,14 +79,52 @@ def adjacent_pairs(
     )
 
 
+def after_run(
+    events: DataFrame,
+    key: str,
+    time_col: str,
+    seq_col: str,
+    predicate: Column,
+    is_next: Column,
+    within: int,
+    times: int,
+    split: HotKeySplit | None = None,
+) -> DataFrame:
+    """The events that satisfy ``is_next`` and come right after ``times`` adjacent events that satisfy
+    ``predicate``, the last of these less than ``within`` after the first.
+
+    Adds ``first_<time>`` and ``last_<time>`` of the run. The event itself may follow at any later time.
+    """
+    flagged = events.withColumn("_ok", F.coalesce(predicate, F.lit(False)))
+    w = Window.partitionBy(key, BUCKET).orderBy(time_col, seq_col)
+    first = F.lag(time_col, times - 1).over(w)
+    run = F.min("_ok").over(w.rowsBetween(1 - times, 0)) & (F.col(time_col) - first < F.lit(within))
+    # Copies of an event have the same time and place, but may end different runs: the row number keeps their order.
+    ended = with_borders(flagged, time_col, within, later=True).select(
+        *events.columns, "_copy", F.when(run, first).alias("_first"), F.row_number().over(w).alias("_at")
+    )
+    bucketed = with_buckets(ended.where(~F.col("_copy")).drop("_copy"), [key], time_col, split)
+    scanned = ordered_scan(bucketed, [key], [time_col, seq_col, "_at"], previous=("_first", time_col))
+    return scanned.where(is_next & F.col("prev__first").isNotNull()).select(
+        *events.columns, F.col("prev__first").alias(f"first_{time_col}"), F.col(f"prev_{time_col}").alias(f"last_{time_col}")
+    )
+
+
 def followed_within(
-    events: DataFrame, key: str, time_col: str, seq_col: str, is_start: Column, is_end: Column, within: int
+    events: DataFrame,
+    key: str,
+    time_col: str,
+    seq_col: str,
+    is_start: Column,
+    is_end: Column,
+    within: int,
+    reaches: int | None = None,
 ) -> DataFrame:
     """Every start event with ``end_time``, the first end event after it less than ``within`` later,
     and ``matched``; without such an end ``end_time`` is null. One pass over the events.
     """
     flagged = events.withColumn("_start", F.coalesce(is_start, F.lit(False))).withColumn("_end", F.coalesce(is_end, F.lit(False)))
-    placed = with_borders(flagged.where(F.col("_start") | F.col("_end")), time_col, within, later=False)
+    placed = with_borders(flagged.where(F.col("_start") | F.col("_end")), time_col, within, later=False, reaches=reaches)
     after = Window.partitionBy(key, BUCKET).orderBy(F.col(time_col).desc(), F.col(seq_col).desc())
     end = F.min(F.when(F.col("_end"), F.col(time_col))).over(after.rowsBetween(Window.unboundedPreceding, -1))
     found = placed.withColumn("_next", end).where(F.col("_start") & ~F.col("_copy"))

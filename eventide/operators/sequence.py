@@ -73,7 +73,8 @@ def ordered_scan(
     keys, order = list(keys), list(order)
     part = keys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows of equal order are scanned in any order, so each sees the markers of all of them.
+    running = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     w_desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
     running_desc = w_desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

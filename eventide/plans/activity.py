@@ -9,6 +9,8 @@ from pyspark.sql.window import Window
 from eventide.functions.time import instant_from_seconds, utc_day_from_seconds
 from eventide.operators.sketches import approx_distinct
 from eventide.plans.rankings import views
+from eventide.session import checkpoint_root, fresh_subdir
+from eventide.sources.archive import add_to_archive
 from eventide.sources.tables import read_table
 
 ANONYMOUS = "-"  # userId of requests without a signed-in user
@@ -75,6 +77,21 @@ def url_request_methods(page_views: DataFrame) -> DataFrame:
     return counted.withColumn("share", F.col("requests") / total)
 
 
+def user_retention(behavior: DataFrame) -> DataFrame:
+    """For the users first seen on each UTC day, how many are active again on each later day.
+
+    ``firstDay, dayNo, newUsers, activeUsers, share``. Counts are exact. A user's days are gathered in one
+    row, which holds as many dates as the log has days.
+    """
+    timed = behavior.where(F.col("userId").isNotNull() & F.col("timestamp").isNotNull())
+    days = timed.groupBy("userId").agg(F.collect_set(utc_day_from_seconds("timestamp")).alias("days"))
+    active = days.select(F.array_min("days").alias("firstDay"), F.explode("days").alias("day"))
+    counts = active.groupBy("firstDay", F.datediff("day", "firstDay").alias("dayNo")).agg(F.count(F.lit(1)).alias("activeUsers"))
+    new_users = F.max(F.when(F.col("dayNo") == 0, F.col("activeUsers"))).over(Window.partitionBy("firstDay"))
+    return counts.select("firstDay", "dayNo", new_users.alias("newUsers"), "activeUsers", (F.col("activeUsers") / new_users).alias("share"))
+
+
+
 def approx_daily_active_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_active_users(read_table(spark, base_dir, "behavior_log"))
 
@@ -95,6 +112,19 @@ def url_request_methods_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return url_request_methods(read_table(spark, base_dir, "page_views"))
 
 
+def user_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return user_retention(read_table(spark, base_dir, "behavior_log"))
+
+
+def behavior_archive_job(spark: SparkSession, base_dir: str, archive: str | None = None) -> DataFrame:
+    """Add the behaviour log to the table by day in the folder ``archive`` and return the table.
+
+    Without ``archive`` a new table is made below the session's checkpoint folder.
+    """
+    archive = archive or fresh_subdir(checkpoint_root(spark), "behavior-archive")
+    return add_to_archive(read_table(spark, base_dir, "behavior_log"), archive, "seq", "timestamp")
+
+
 # Exact counterparts (DuckDB) that the estimates are checked against.
 
 DAILY_ACTIVE_USERS_EXACT_SQL = """
@@ -135,3 +165,16 @@ SELECT url, method, count(*)::BIGINT AS requests,
        count(*) / sum(count(*)) OVER (PARTITION BY url) AS share
 FROM page_views GROUP BY url, method
 """
+
+USER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day FROM behavior_log
+           WHERE userId IS NOT NULL AND "timestamp" IS NOT NULL),
+f AS (SELECT *, min(day) OVER (PARTITION BY userId) AS firstDay FROM a),
+c AS (SELECT firstDay, (day - firstDay)::INTEGER AS dayNo, count(*) AS activeUsers FROM f GROUP BY ALL)
+SELECT firstDay, dayNo, first_value(activeUsers) OVER (PARTITION BY firstDay ORDER BY dayNo) AS newUsers, activeUsers,
+       activeUsers / newUsers AS share FROM c
+"""
+
+BEHAVIOR_ARCHIVE_SQL = """
+SELECT DISTINCT *, CAST(make_timestamp("timestamp" * 1000000) AS DATE) AS day FROM behavior_log
+"""

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json import is_number, merged_record, message_fields, text_of
-from eventide.operators.lookup import invert_areas, lookup_join
+from eventide.operators.lookup import as_of_join, as_of_versions, invert_areas, lookup_join
+from eventide.session import checkpoint_root, fresh_subdir, save_intermediate
 from eventide.sources.dimension import newest_version
+from eventide.sources.sinks import write_folder
 from eventide.sources.tables import read_table
 
 RECORD = "seq BIGINT, pos INT, dt STRING, area STRING, record STRING"
@@ -27,8 +29,8 @@ def _checked(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_m", message_fields(F.col("value")))
 
 
-def valid_messages(messages: DataFrame) -> DataFrame:
-    """Valid messages: ``seq, received_at, dt, countryCode, nElements`` plus their elements."""
+def valid_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid messages: ``seq, received_at, dt, countryCode, nElements`` plus their elements and the columns in ``keep``."""
     m = _checked(messages).where(F.col("_m.reason").isNull())
     return m.select(
         "seq",
@@ -38,6 +40,7 @@ def valid_messages(messages: DataFrame) -> DataFrame:
         F.size("_m.elements").cast("int").alias("nElements"),
         F.col("_m.elements").alias("elements"),
         F.col("_m.objects").alias("objects"),
+        *keep,
     )
 
 
@@ -134,6 +137,21 @@ def enrich_to_json_lines(records: DataFrame) -> DataFrame:
     return records.select(F.col("record").alias("value"))
 
 
+def corrections(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Records whose area in the newest lookup is not the one in force when their message arrived.
+
+    ``seq, pos, oldArea, area, record``: the whole record with the newest area. An area that came or went
+    counts as changed; snapshots in between do not matter. Only messages of changed countries are flattened.
+    """
+    dated = as_of_join(messages, as_of_versions(snapshots), "received_at")
+    old = area_lookup_versions(snapshots).select("version", "countryCode", F.col("area").alias("oldArea"))
+    both = lookup_join(valid_messages(dated, ("version",)), old, ["version", "countryCode"])
+    both = lookup_join(both, area_lookup(snapshots).select("countryCode", "area"), "countryCode")
+    flat = both.where(~F.col("oldArea").eqNullSafe(F.col("area"))).select("seq", "dt", "oldArea", "area", F.posexplode("objects").alias("pos", "_obj"))
+    record = merged_record(F.col("_obj"), {"dt": F.col("dt"), "area": F.col("area")})
+    return flat.select("seq", F.col("pos").cast("int").alias("pos"), "oldArea", "area", record.alias("record"))
+
+
 # Entry points over a folder of raw tables.
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -175,6 +193,16 @@ def area_type_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return area_type_scores(messages, area_lookup(snapshots))
 
 
+def enrichment_corrections_job(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Write the corrected records as JSON lines to the ``output`` folder and return them.
+
+    Without ``output`` they go to a new folder below the session's checkpoint folder.
+    """
+    corrected = save_intermediate(corrections(*_tables(spark, base_dir)), "corrections")
+    write_folder(enrich_to_json_lines(corrected), output or fresh_subdir(checkpoint_root(spark), "corrected-records"), "text")
+    return corrected
+
+
 # Reference SQL (DuckDB JSON functions).
 
 AREA_LOOKUP_VERSIONS_SQL = """

@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 from eventide.functions.alerts import failure_message
 from eventide.functions.parsing import field, split_exact, strict_integer
 from eventide.functions.time import duration_millis
-from eventide.operators.patterns import adjacent_pairs, streaks
+from eventide.operators.components import connected_components
+from eventide.operators.lookup import lookup_join
+from eventide.operators.patterns import adjacent_pairs, after_run, streaks
 from eventide.operators.sequence import HotKeySplit
+from eventide.session import save_intermediate
 from eventide.sources.tables import read_table
 
 FAIL_STATE = "fail"
+SUCCESS_STATE = "success"
 LOGIN_EVENT = "userId STRING, loginTime BIGINT, state STRING, ip STRING, seq BIGINT"
 ALERT = "userId STRING, firstFailTime BIGINT, lastFailTime BIGINT, warningMsg STRING"
 # Rows of one very active user are split into one-hour buckets.
@@ -106,6 +110,43 @@ def failure_streaks(events: DataFrame, within: str = "2 seconds", split: HotKeyS
     )
 
 
+def takeover_alerts(
+    events: DataFrame, times: int = 3, within: str = "2 seconds", split: HotKeySplit | None = DEFAULT_SPLIT
+) -> DataFrame:
+    """A success right after ``times`` quick failures in a row by the same user: a sign of a guessed password.
+
+    The success may come at any later time and from any address.
+    """
+    failed, succeeded = F.col("state") == FAIL_STATE, F.col("state") == SUCCESS_STATE
+    found = after_run(events, "userId", "loginTime", "seq", failed, succeeded, duration_millis(within), times, split)
+    return found.select(
+        "userId",
+        F.col("first_loginTime").alias("firstFailTime"),
+        F.col("last_loginTime").alias("lastFailTime"),
+        F.col("loginTime").alias("successTime"),
+        F.col("ip").alias("successIp"),
+    )
+
+
+def linked_accounts(events: DataFrame) -> DataFrame:
+    """Groups of accounts that shared addresses connect, directly or through other accounts.
+
+    Each user is linked to the addresses used, never to other users, so an address that a third of all
+    users share costs one link for each of them. One row per user: ``userId, groupId`` (the group's
+    smallest user), ``groupUsers`` and ``groupIps`` (its users and addresses). Events without a user or
+    an address are left out.
+    """
+    used = save_intermediate(events.where((F.col("userId") != "") & (F.col("ip") != "")).select("userId", "ip").distinct(), "account-addresses")
+    # The marks keep users and addresses apart and let every group's least node be a user.
+    nodes = connected_components(used.select(F.concat(F.lit("0"), "userId").alias("a"), F.concat(F.lit("1"), "ip").alias("b")))
+    nodes = save_intermediate(nodes, "account-groups")
+    user = F.col("node").startswith("0")
+    sizes = nodes.groupBy("component").agg(F.count_if(user).alias("groupUsers"), F.count_if(~user).alias("groupIps"))
+    return lookup_join(nodes.where(user), save_intermediate(sizes, "group-sizes"), "component").select(
+        F.expr("substring(node, 2)").alias("userId"), F.expr("substring(component, 2)").alias("groupId"), "groupUsers", "groupIps"
+    )
+
+
 # Entry points over a folder of raw tables.
 
 def login_events_parse_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,6 +173,14 @@ def login_failure_streaks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return failure_streaks(parse_login_lines(read_table(spark, base_dir, "login_lines")))
 
 
+def login_takeover_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return takeover_alerts(parse_login_lines(read_table(spark, base_dir, "login_lines")))
+
+
+def linked_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linked_accounts(parse_login_lines(read_table(spark, base_dir, "login_lines")))
+
+
 # Reference SQL (DuckDB).
 
 LOGIN_EVENTS_SQL = """
@@ -180,3 +229,12 @@ g AS (SELECT *, sum(CASE WHEN state = 'fail' AND NOT coalesce(link, false) THEN
 SELECT userId, min(loginTime) AS firstFailTime, max(loginTime) AS lastFailTime, count(*)::BIGINT AS nFails
 FROM g WHERE state = 'fail' GROUP BY userId, grp HAVING count(*) >= 2
 """
+
+LOGIN_TAKEOVER_ALERTS_SQL = f"""
+WITH e AS ({LOGIN_EVENTS_SQL}),
+l AS (SELECT *, lag(state, 1) OVER w AS s3, lag(state, 2) OVER w AS s2, lag(state, 3) OVER w AS s1,
+             lag(loginTime, 1) OVER w AS t3, lag(loginTime, 3) OVER w AS t1
+      FROM e WINDOW w AS (PARTITION BY userId ORDER BY loginTime, seq))
+SELECT userId, t1 AS firstFailTime, t3 AS lastFailTime, loginTime AS successTime, ip AS successIp
+FROM l WHERE state = 'success' AND s1 = 'fail' AND s2 = 'fail' AND s3 = 'fail' AND t3 - t1 < 2000
+"""

@@ -1,14 +1,16 @@
 """Enriched records against a plain-Python reading of the messages, compared as JSON."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators.lookup import as_of_join, as_of_versions
 from eventide.plans import enrichment as EN
-from eventide.sources.tables import read_stream_table, read_table, table_path
+from eventide.sources.tables import SCHEMAS, read_stream_table, read_table, table_path
 from eventide.streaming.enrichment import VERSIONED_RECORD, enrich_messages_stream
 from eventide.streaming.runner import read_sink
-from tests.enrich_oracle import canonical, records
+from tests.enrich_oracle import canonical, canonical_json, records
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -123,3 +125,35 @@ def test_a_write_that_dies_half_way_is_not_seen_twice(spark, tmp_path, monkeypat
     relay.write_once(rows, folder)
     relay.write_once(rows, folder)
     assert spark.read.schema("id long").parquet(f"{tmp_path}/relay/*").count() == 100
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_corrections_are_the_records_whose_area_changed(spark, request, tmp_path, folder):
+    base = request.getfixturevalue(folder)
+    paths = table_path(base, "raw_messages"), table_path(base, "area_snapshots")
+    old = sorted(records(*paths, versioned=True), key=lambda r: r[:2])
+    new = sorted(records(*paths, versioned=False), key=lambda r: r[:2])
+    want = sorted(((n[0], n[1], o[3], n[3], n[4]) for o, n in zip(old, new) if o[3] != n[3]), key=str)
+    got = EN.enrichment_corrections_job(spark, base, str(tmp_path / "out")).collect()
+    assert want and sorted(((r.seq, r.pos, r.oldArea, r.area, canonical_json(r.record)) for r in got), key=str) == want
+    lines = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
+    assert sorted(map(canonical_json, lines)) == sorted(w[4] for w in want)
+
+
+def test_a_country_that_loses_its_area_loses_it_in_the_corrected_record(spark):
+    from datetime import datetime
+
+    # Made-up snapshots: BB moves from NORTH to none, CC from none to SOUTH, AA stays.
+    taken = [datetime(2025, 6, 1), datetime(2025, 6, 3)]
+    areas = [(1, taken[0], "NORTH", "AA,BB"), (2, taken[1], "NORTH", "AA"), (2, taken[1], "SOUTH", "CC")]
+    messages = [
+        (f'{{"dt": "d", "countryCode": "{code}", "data": [{{"type": "x", "area": "own"}}]}}', datetime(2025, 6, day), n)
+        for n, (code, day) in enumerate([("AA", 2), ("BB", 2), ("CC", 2), ("BB", 4), ("AA", 1), ("ZZ", 2)])
+    ]
+    messages[4] = (messages[4][0], datetime(2025, 5, 1), 4)  # before the first snapshot
+    got = EN.corrections(spark.createDataFrame(messages, SCHEMAS["raw_messages"]), spark.createDataFrame(areas, SCHEMAS["area_snapshots"])).collect()
+    assert {r.seq: (r.oldArea, r.area, json.loads(r.record)) for r in got} == {
+        1: ("NORTH", None, {"dt": "d", "type": "x"}),
+        2: (None, "SOUTH", {"dt": "d", "type": "x", "area": "SOUTH"}),
+        4: (None, "NORTH", {"dt": "d", "type": "x", "area": "NORTH"}),
+    }

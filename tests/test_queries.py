@@ -9,6 +9,7 @@ import pytest
 from eventide.plans import activity as AC
 from eventide.plans import enrichment as EN
 from eventide.plans import exam as EX
+from eventide.plans import journeys as JO
 from eventide.plans import logins as LG
 from eventide.plans import orders as OR
 from eventide.plans import rankings as RK
@@ -47,6 +48,12 @@ EXACT = [
     ("unpaid_order_rate", OR.unpaid_order_rate_job, OR.UNPAID_ORDER_RATE_SQL),
     ("order_funnel", OR.order_funnel_job, OR.ORDER_FUNNEL_SQL),
     ("item_behavior_funnel", AC.item_behavior_funnel_job, AC.ITEM_BEHAVIOR_FUNNEL_SQL),
+    ("login_takeover_alerts", LG.login_takeover_alerts_job, LG.LOGIN_TAKEOVER_ALERTS_SQL),
+    ("user_sessions", JO.user_sessions_job, JO.USER_SESSIONS_SQL),
+    ("next_viewed_items", JO.next_viewed_items_job, JO.NEXT_VIEWED_ITEMS_SQL),
+    ("search_conversions", JO.search_conversions_job, JO.SEARCH_CONVERSIONS_SQL),
+    ("user_retention", AC.user_retention_job, AC.USER_RETENTION_SQL),
+    ("behavior_archive", AC.behavior_archive_job, AC.BEHAVIOR_ARCHIVE_SQL),
     ("url_request_methods", AC.url_request_methods_job, AC.URL_REQUEST_METHODS_SQL),
 ]
 
