@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +71,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_saved: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # tables written by this process, with their folders
+
+
+@contextmanager
+def dropping_shuffle_files(spark: SparkSession):
+    """Remove the shuffle files of what runs inside as soon as it ends, not when the driver next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def save_intermediate(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and return it as read back.
 
@@ -76,8 +93,20 @@ def save_intermediate(df: DataFrame, name: str) -> DataFrame:
     steps read only the columns they use.
     """
     path = fresh_subdir(checkpoint_root(df.sparkSession), name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with dropping_shuffle_files(df.sparkSession):
+        df.write.parquet(path)
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    _saved[saved] = path
+    return saved
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``save_intermediate`` wrote in this process and that nothing reads any more."""
+    for table in tables:
+        path = _saved.pop(table, None)
+        if path:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def fresh_subdir(root: str, prefix: str) -> str:
