@@ -32,10 +32,10 @@ class Stretches:
     bounds: np.ndarray
 
 
-def stretches_of(texts: pa.Array, gaps: np.ndarray = SPACE) -> Iterator[Stretches]:
+def stretches_of(texts: pa.Array, gaps: np.ndarray = SPACE, slice_bytes: int = SLICE_BYTES) -> Iterator[Stretches]:
     """Cut every text (null: empty) before each run of the bytes marked in ``gaps``.
 
-    Texts come in slices of whole texts of about ``SLICE_BYTES``. There is no cut after a white-space
+    Texts come in slices of whole texts of about ``slice_bytes``. There is no cut after a white-space
     character outside ASCII, because encoders take such a character together with the run after it.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -43,7 +43,7 @@ def stretches_of(texts: pa.Array, gaps: np.ndarray = SPACE) -> Iterator[Stretche
     data = np.frombuffer(texts.buffers()[2], np.uint8) if offsets[-1] else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         ends = offsets[first : last + 1] - offsets[first]
         yield _cut(first, data[offsets[first] : offsets[last]], ends, gaps)

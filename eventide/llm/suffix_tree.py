@@ -10,30 +10,38 @@ once fall back to that suffix. These limits are counts, so the tree grows with t
 
 What a word gains by its contexts is a sum of two kinds of terms: one for each context kept, and one
 for each context with its next word. Both belong to runs of words, so the tree is a table from the
-hash of a run to its term, and a text's score is the sum over its runs. Tasks hold the terms of runs
-above a share of the corpus, and a filter of bounded size that passes every run of the tree; the terms
-of all other runs are joined by shuffle.
+hash of a run to its term, and a text's score is the sum over its runs. The tree holds a run only if it
+holds the run without its first word, so longer runs are tried only where the shorter one was found.
+Tasks hold the terms of the most frequent runs, and a filter of bounded size that passes every run of
+the tree; the terms of all other runs are joined by shuffle. Runs are shuffled in packed parts, equal
+shares of all hashes, whose number grows with the corpus.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.joins import bounded_join, common_from
 from eventide.llm.words import mix, words_of
-from eventide.session import save_intermediate
+from eventide.session import discard, save_intermediate
 
-COMMON = 5e-7  # share of all tokens above which every task holds a run's terms
+COMMON_RUNS = 500_000  # most frequent runs whose terms every task holds
+PART_WORDS = 2_000_000  # words of the corpus for each part of the runs that is handled at once
+MOST_TASKS = 10_000  # beyond that, a task handles several parts, one after the other
 LEAST = 10  # times a context must be seen
 DIVERGENCE = 3.0  # least gain of a context over its suffix, in nats for each next word it holds
 DISCOUNT = 0.75
 START_HASH, END_HASH = np.int64(-2), np.int64(-1)  # stand for the start and the end of a text among the words
 FILTER_BITS = 21  # the filter has at most 2 ** 21 words of 64 bits; beyond that it passes more runs in vain
 BATCH_WORDS = 2_000_000
+SLICE_SUMS = pa.schema([("slice", pa.int64()), ("place", pa.binary()), ("n", pa.binary()), ("base", pa.binary()), ("gain", pa.binary())])
 
 
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +117,29 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([END_HASH]), pa.array([ends])], ["word", "n"])
 
 
-def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np.ndarray], length: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the words after each context of ``length`` words.
+def parts_of(run: np.ndarray, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal shares of all hashes each run belongs to."""
+    return ((run.view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def part_of(run: str, parts: int) -> Column:
+    return F.shiftright(F.shiftrightunsigned(run, 32) * F.lit(parts).cast("long"), 32).cast("int")
+
+
+def packed(part: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """``columns``, ordered by ``part``, as one row for each part: the part and the bytes of its values."""
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    ends = np.append(first, len(part))
+    cells = [pa.BinaryArray.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((ends * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
+    return [pa.array(part[first].astype(np.int32)), *cells]
+
+
+def unpacked(cells: pa.ChunkedArray | pa.Array | list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells if isinstance(cells, list) else cells.to_pylist()), kind)
+
+
+def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np.ndarray], length: int, parts: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the words after each context of ``length`` words, one row for each part of the runs.
 
     ``lower`` is the run of the same length that ends with the next word. Both must pass their filters.
     """
@@ -118,8 +147,9 @@ def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np
 
     def summed() -> pa.RecordBatch:
         context, lower = (np.concatenate(c) for c in zip(*held))
-        _, first, counts = np.unique(joined(context, lower), return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(context[first]), pa.array(lower[first]), pa.array(counts)], ["context", "lower", "n"])
+        run, first, counts = np.unique(joined(context, lower).view(np.uint64), return_index=True, return_counts=True)
+        cells = packed(parts_of(run, parts), context[first], lower[first], counts.astype(np.int32))
+        return pa.RecordBatch.from_arrays(cells, ["part", "context", "lower", "n"])
 
     for batch in batches:
         for words, place, _ in sequences(batch.column("text")):
@@ -137,27 +167,45 @@ def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np
         yield summed()
 
 
-def _with_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``context, lower, run, n`` of the runs that all tasks together counted more than once; rows come part by part."""
+    held, current = [], None
+
+    def summed() -> pa.RecordBatch:
+        context, lower, n = (unpacked(list(c), kind) for c, kind in zip(zip(*held), (np.int64, np.int64, np.int32)))
+        run = joined(context, lower)
+        order = np.argsort(run)
+        first = np.flatnonzero(np.diff(run[order], prepend=run[order[0]] - 1)) if len(run) else order
+        n = np.add.reduceat(n[order].astype(np.int64), first) if len(run) else n.astype(np.int64)
+        first = order[first][n > 1]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (context[first], lower[first], run[first], n[n > 1])], ["context", "lower", "run", "n"])
+
     for batch in batches:
-        run = joined(batch.column("context").to_numpy(), batch.column("lower").to_numpy())
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(run)], [*batch.schema.names, "run"])
+        for part, *cells in zip(*(c.to_pylist() for c in batch.columns)):
+            if part != current and held:
+                yield summed()
+                held = []
+            current = part
+            held.append(cells)
+    if held:
+        yield summed()
 
 
-def grow_tree(training: DataFrame, counts: DataFrame, norm: float) -> tuple[list[DataFrame], int]:
+def grow_tree(training: DataFrame, counts: DataFrame, norm: float, parts: int) -> tuple[list[DataFrame], int]:
     """The tree's terms as tables ``run, n, gain``, and the length of its longest runs."""
     spark, terms, length = training.sparkSession, [], 0
     lower = counts.where("n > 1").select(F.col("word").alias("lower"), ((F.col("n") + 0.5) / F.lit(float(10**norm))).alias("p"))
     start = F.when(F.col("word") == int(END_HASH), int(START_HASH)).otherwise(F.col("word"))
     candidates = counts.where(F.col("n") >= LEAST).select(start.alias("context"), F.col("n").alias("total"))
+    tasks = min(parts, MOST_TASKS)
     while not candidates.isEmpty():
         length += 1
         wanted = spark.sparkContext.broadcast((run_filter(candidates.select("context")), run_filter(lower.select("lower"))))
-        counted = training.mapInArrow(lambda b, w=wanted, k=length: _next_counts(b, w.value, k), "context long, lower long, n long")
-        counted = counted.groupBy("context", "lower").agg(F.sum("n").alias("n")).where("n > 1")
+        counted = training.mapInArrow(lambda b, w=wanted, k=length: _next_counts(b, w.value, k, parts), "part int, context binary, lower binary, n binary")
+        counted = counted.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part")
         # A word seen twice after a context was seen as often after the context's suffix, so it has a probability there.
         followed = save_intermediate(
-            counted.join(lower, "lower").select("context", "lower", "n", "p").mapInArrow(_with_run, "context long, lower long, n long, p double, run long"),
-            "next-words",
+            bounded_join(counted.mapInArrow(_repeated, "context long, lower long, run long, n long"), lower, "lower"), "next-words"
         )
         wanted.destroy()
         sums = followed.groupBy("context").agg(
@@ -175,83 +223,135 @@ def grow_tree(training: DataFrame, counts: DataFrame, norm: float) -> tuple[list
         )
         own = (F.col("n") - DISCOUNT) / F.col("total")
         entries = save_intermediate(
-            followed.join(kept, "context").select("run", "n", own.alias("own"), ((F.log(own / F.col("p")) - F.col("backoff")) / np.log(10)).alias("gain")),
+            bounded_join(followed, kept, "context").select("run", "n", own.alias("own"), ((F.log(own / F.col("p")) - F.col("backoff")) / np.log(10)).alias("gain")),
             "tree-entries",
         )
         terms += [kept.select(F.col("context").alias("run"), F.col("total").alias("n"), (F.col("backoff") / np.log(10)).alias("gain")), entries.select("run", "n", "gain")]
         lower = entries.select(F.col("run").alias("lower"), F.col("own").alias("p"))
         # A run seen often enough is a context one word longer, if its own suffix was kept.
-        longer = followed.where(F.col("n") >= LEAST).join(kept.select(F.col("context").alias("lower")), "lower", "left_semi")
-        candidates = save_intermediate(longer.select(F.col("run").alias("context"), F.col("n").alias("total")), "longer-contexts")
+        longer = bounded_join(followed.where(F.col("n") >= LEAST), kept.select(F.col("context").alias("lower")), "lower", "left_semi")
+        done, candidates = candidates, save_intermediate(longer.select(F.col("run").alias("context"), F.col("n").alias("total")), "longer-contexts")
+        discard(followed, done)
     return terms, length + 1
 
 
-def _sums(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, ...], held: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
-    """Per text: its tokens, the summed terms of its common runs, and the hashes of the others that pass the filter."""
+def _sums(
+    batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, ...], held: np.ndarray, length: int, parts: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Per text: its tokens and the summed terms of its common runs.
+
+    The hashes of all other runs that pass the filter go with the first text of each slice, one entry for each part
+    of the runs, with the places in the slice of the texts they come from.
+    """
     keys, base, gain = common
+    slices = itertools.count(TaskContext.get().partitionId() << 32)
+
+    def rows(batch: pa.RecordBatch, texts: list[tuple[np.ndarray, ...]], others: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        n_tokens, sums = (np.concatenate(c, -1) for c in zip(*texts))
+        text, run = (np.concatenate(c) for c in zip(*others)) if others else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        part = parts_of(run, parts)
+        order = np.argsort(part, kind="stable")
+        lookups = pa.StructArray.from_arrays(packed(part[order], run[order], text[order].astype(np.int32)), ["part", "runs", "places"])
+        ends = np.full(len(n_tokens) + 1, len(lookups), np.int32)
+        ends[0] = 0
+        columns = [
+            batch.column("id"), batch.column("training"), pa.array(np.full(len(n_tokens), next(slices))), pa.array(np.arange(len(n_tokens), dtype=np.int32)),
+            pa.array(n_tokens), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(ends), lookups),
+        ]
+        return pa.RecordBatch.from_arrays(columns, schema.names)
+
     for batch in batches:
-        columns = [[] for _ in range(5)]
+        texts, others, first, done, size = [], [], 0, 0, 0
         for words, place, bounds in sequences(batch.column("text")):
-            text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            sums, rest = np.zeros((3, len(bounds) - 1)), []
-            for last, at in runs(words, place, length):
+            n = len(bounds) - 1
+            text, sums = np.repeat(np.arange(n), np.diff(bounds)), np.zeros((3, n))
+            at, last = np.arange(len(words)), words
+            for k in range(length):
+                if k:
+                    last = np.concatenate([last[:1], joined(last[:-1], last[1:])])
+                # The tree holds a run only if it holds the run without its first word.
+                at = at[place[at] >= k]
                 at = at[passes(held, last[at])]
                 entry, here = find(keys, last[at])
                 entry, own = entry[here], text[at[here]]
-                for k, values in enumerate((base > 0, base, gain)):
-                    sums[k] += np.bincount(own, values[entry], len(bounds) - 1)
-                rest.append((text[at[~here]], last[at[~here]]))
-            own, others = (np.concatenate(c) for c in zip(*rest))
-            others = others[np.argsort(own, kind="stable")]
-            ends = np.cumsum(np.bincount(own, minlength=len(bounds) - 1))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(others))
-            for column, values in zip(columns, (np.diff(bounds) - 1, sums[0].astype(np.int64), sums[1], sums[2], lists)):
-                column.append(values if isinstance(values, pa.Array) else pa.array(values))
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("training"), *(pa.concat_arrays(c) if c else pa.array([], k) for c, k in zip(columns, kinds))],
-            ["id", "training", "n_tokens", "n_common", "base", "gain", "rest"],
-        )
+                for sum_, values in zip(sums, (base > 0, base, gain)):
+                    sum_ += np.bincount(own, values[entry], n)
+                rest = at[~here]
+                others.append((text[rest] + done - first, last[rest]))
+                size += len(rest)
+            texts.append((np.diff(bounds) - 1, sums))
+            done += n
+            if size > BATCH_WORDS or done == batch.num_rows:
+                yield rows(batch.slice(first, done - first), texts, others)
+                texts, others, first, size = [], [], done, 0
+
+
+def _looked_up(lookups: pa.Table, terms: pa.Table) -> pa.Table:
+    """For each slice: the summed terms of one part's runs, with the places of their texts."""
+    run = terms.column("run").to_numpy()
+    order = np.argsort(run)
+    run = run[order]
+    first = np.flatnonzero(np.diff(run, prepend=run[0] - 1)) if len(run) else order
+    values = [np.add.reduceat(terms.column(c).to_numpy()[order], first) if len(run) else np.zeros(0) for c in ("base", "gain")]
+    run = run[first]
+    out = []
+    for slice_, runs_, places in zip(*(lookups.column(c).to_pylist() for c in ("slice", "runs", "places"))):
+        entry, here = find(run, np.frombuffer(runs_, np.int64))
+        place, own = np.unique(np.frombuffer(places, np.int32)[here], return_inverse=True)
+        sums = [np.bincount(own, v[entry[here]], len(place)) for v in (values[0] > 0, *values)]
+        out.append((slice_, place.tobytes(), *(s.tobytes() for s in sums)))
+    return pa.table(dict(zip(SLICE_SUMS.names, zip(*out))), SLICE_SUMS) if out else SLICE_SUMS.empty_table()
+
+
+def _per_text(sums: pa.Table) -> pa.Table:
+    """The sums of all parts for each text of one slice."""
+    places = unpacked(sums.column("place"), np.int32)
+    place, own = np.unique(places, return_inverse=True)
+    values = [np.bincount(own, unpacked(sums.column(c), np.float64), len(place)) for c in ("n", "base", "gain")]
+    return pa.table(
+        [np.full(len(place), sums.column("slice")[0].as_py()), place, values[0].astype(np.int64), *values[1:]],
+        ["slice", "place", "n_rest", "rest_base", "rest_gain"],
+    )
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", common_runs: int = COMMON_RUNS
+) -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every document.
 
     ``training`` says which rows of ``docs`` the models learn from. Tokens are the words, A-Z
     lower-cased, and one end per text; a null or blank text is an end alone. Both scores are log10
-    probabilities of the whole text. Ids must be unique; other columns are ignored.
+    probabilities of the whole text. Rows with equal ids stay separate; other columns are ignored. Every
+    task holds the terms of at most ``common_runs`` runs, the most frequent; the others are joined by shuffle.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("training"), F.col(text_col).cast("string").alias("text"))
     learnt = texts.where("training").select("text")
     counts = save_intermediate(learnt.mapInArrow(word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
-    terms, length = grow_tree(learnt, counts, norm)
+    parts = tokens // PART_WORDS + 1
+    grown, length = grow_tree(learnt, counts, norm, parts)
 
     # Base terms are relative to a word never seen.
-    table = counts.select(F.col("word").alias("run"), "n", F.log10(2 * F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
-    for part in terms:
-        table = table.union(part.select("run", "n", F.lit(0.0), "gain"))
-    table = save_intermediate(table.groupBy("run").agg(F.max("n").alias("n"), F.sum("base").alias("base"), F.sum("gain").alias("gain")), "suffix-tree")
-    # At most 1 / COMMON runs of each length reach this share.
-    often = F.col("n") >= COMMON * tokens
-    common = table.where(often).select("run", "base", "gain").toPandas().sort_values("run")
+    terms = counts.select(F.col("word").alias("run"), "n", F.log10(2 * F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
+    for part in grown:
+        terms = terms.union(part.select("run", "n", F.lit(0.0), "gain"))
+    least = common_from(terms, common_runs)
+    often = terms.where(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain")).toArrow().sort_by("run")
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((tuple(common[c].to_numpy() for c in common), run_filter(table.select("run"))))
+    shared = spark.sparkContext.broadcast((tuple(c.to_numpy() for c in often.columns), run_filter(terms.select("run"))))
     id_type = texts.schema["id"].dataType.simpleString()
-    summed = save_intermediate(
-        texts.mapInArrow(
-            lambda b: _sums(b, *shared.value, length),
-            f"id {id_type}, training boolean, n_tokens long, n_common long, base double, gain double, rest array<long>",
-        ),
-        "text-sums",
-    )
-    rest = summed.select("id", F.explode("rest").alias("run")).join(table.where(~often), "run").groupBy("id").agg(
-        F.count_if(F.col("base") > 0).alias("n_rest"), F.sum("base").alias("rest_base"), F.sum("gain").alias("rest_gain")
-    )
+    names = ["id", "training", "slice", "place", "n_tokens", "n_common", "base", "gain", "rest"]
+    kinds = [id_type, "boolean", "long", "int", "long", "long", "double", "double", "array<struct<part: int, runs: binary, places: binary>>"]
+    schema = pa.schema([(name, pa.null()) for name in names])
+    summed = save_intermediate(texts.mapInArrow(lambda b: _sums(b, *shared.value, length, parts, schema), ", ".join(map(" ".join, zip(names, kinds)))), "text-sums")
+    lookups = summed.where(F.size("rest") > 0).select("slice", F.inline("rest"))
+    rare = terms.where(F.col("n") < least).select(part_of("run", parts).alias("part"), "run", "base", "gain")
+    rest = lookups.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(_looked_up, "slice long, place binary, n binary, base binary, gain binary")
+    rest = rest.groupBy("slice").applyInArrow(_per_text, "slice long, place int, n_rest long, rest_base double, rest_gain double")
     unseen = F.col("n_tokens") * F.lit(float(np.log10(0.5)) - norm)
     base = unseen + F.col("base") + F.coalesce("rest_base", F.lit(0.0))
-    return summed.drop("rest").join(rest, "id", "left").select(
+    return summed.drop("rest").join(rest, ["slice", "place"], "left").select(
         F.col("id").alias(id_col),
         (~F.col("training")).alias("held_out"),
         "n_tokens",

@@ -31,10 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.byte_level import byte_level_encoder, byte_level_vocabulary, flat_ids
+from eventide.llm.joins import common_from
 from eventide.llm.stretches import gather, stretches_of
 from eventide.session import save_intermediate
 
 COMMON_PAIRS = 500_000  # at most so many id pairs are sent to every task
+SLICE_BYTES = 1 << 21  # aligned at once; a task's memory grows with it
 LARGE_GROUP = 4096  # links above which a group's equal ids are counted instead of listed
 
 SPACE_ONLY = np.zeros(256, bool)
@@ -203,7 +205,7 @@ def _linked(batches: Iterator[pa.RecordBatch], first: Encoder, second: Encoder,
     for batch in batches:
         texts = batch.column("text")
         spaced = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), pc.fill_null(texts.cast(pa.large_string()), ""), pa.scalar("", pa.large_string()))
-        for part in stretches_of(spaced, SPACE_ONLY):
+        for part in stretches_of(spaced, SPACE_ONLY, SLICE_BYTES):
             n = len(part.bounds) - 1
             links = links_of(part.distinct, first, second)
             text = np.repeat(np.arange(n), np.diff(part.bounds))
@@ -286,16 +288,6 @@ def pair_counts(linked: DataFrame, second_size: int) -> DataFrame:
     return keyed.join(F.broadcast(highest), "a").select("pair", "n", (F.col("n") == F.col("highest")).alias("best"))
 
 
-def common_from(counts: DataFrame, most: int = COMMON_PAIRS) -> int:
-    """The least power of two that at most ``most`` pairs reach with their counts."""
-    sizes = {r["power"]: r["pairs"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count(F.lit(1)).alias("pairs")).collect()}
-    power = max(sizes, default=0) + 1
-    while power and sizes.get(power - 1, 0) <= most:
-        power -= 1
-        most -= sizes.get(power, 0)
-    return 2**power
-
-
 def token_link_counts(linked: DataFrame, second_size: int, common: int = COMMON_PAIRS) -> DataFrame:
     """``linked`` without its lists, and with ``n_best`` and ``count_sum``.
 
