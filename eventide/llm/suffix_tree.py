@@ -307,7 +307,8 @@ def _per_text(sums: pa.Table) -> pa.Table:
     """The sums of all parts for each text of one slice."""
     places = unpacked(sums.column("place"), np.int32)
     place, own = np.unique(places, return_inverse=True)
-    values = [np.bincount(own, unpacked(sums.column(c), np.float64), len(place)) for c in ("n", "base", "gain")]
+    # Without any values, the sums would be integers.
+    values = [np.bincount(own, unpacked(sums.column(c), np.float64), len(place)).astype(np.float64) for c in ("n", "base", "gain")]
     return pa.table(
         [np.full(len(place), sums.column("slice")[0].as_py()), place, values[0].astype(np.int64), *values[1:]],
         ["slice", "place", "n_rest", "rest_base", "rest_gain"],

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.llm import suffix_tree
 from eventide.llm.quality import score_quality
 from eventide.llm.secrets import scan_secrets
-from eventide.llm.suffix_tree import score_texts
+from eventide.llm.suffix_tree import DISCOUNT, DIVERGENCE, LEAST, score_texts
 from eventide.llm.toxicity import marginals, score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, sentences
 
@@ -94,6 +95,69 @@ def test_base_scores_match_counting(spark):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def tree_scores(tokens: dict[int, list], training: set[int]) -> dict[int, float]:
+    """Brute force: log10 probability of each text under the suffix tree, one context at a time.
+
+    ``grown`` maps a context to its next words' probabilities and the factor for all other words.
+    """
+    learnt = [["<"] + tokens[i] for i in training]
+    count = Counter(tuple(t[a:b]) for t in learnt for a in range(len(t)) for b in range(a + 1, len(t) + 1))
+    words = Counter(w for t in learnt for w in t[1:])
+    norm = sum(words.values()) + 0.5 * (len(words) + 1)
+    grown, level = {}, [(w,) for w in [*words, "<"] if w is not None]
+
+    def below(context, word):
+        """Probability of a word held by the next shorter context; None if that does not hold it."""
+        if len(context) == 1:
+            return (words[word] + 0.5) / norm if words[word] > 1 else None
+        return grown[context[1:]][0].get(word)
+
+    after = {}
+    for run in count:
+        if len(run) > 1:
+            after.setdefault(run[:-1], []).append(run[-1])
+    while level:
+        kept = []
+        for c in level:
+            if count[c] < LEAST or (len(c) > 1 and c[1:] not in grown):
+                continue
+            held = {w: n for w in after.get(c, []) if (n := count[c + (w,)]) > 1 and below(c, w) is not None}
+            if not held:
+                continue
+            total, seen = count[c], sum(held.values())
+            backoff = math.log((total - seen + DISCOUNT * len(held)) / total / max(1 - sum(below(c, w) for w in held), 1e-12))
+            gain = sum(n * math.log((n - DISCOUNT) / total / below(c, w)) for w, n in held.items()) + (total - seen) * backoff
+            if gain >= DIVERGENCE * len(held):
+                grown[c] = {w: (n - DISCOUNT) / total for w, n in held.items()}, math.exp(backoff)
+                kept.append(c)
+        level = [run for run in count if len(run) > 1 and len(run) == len(kept[0]) + 1 and run[1:] in grown and None not in run] if kept else []
+
+    def probability(before, word):
+        context = next((before[k:] for k in range(len(before)) if all(before[j:] in grown for j in range(k, len(before)))), ())
+        factor = 1.0
+        while context:
+            held, backoff = grown[context]
+            if word in held:
+                return factor * held[word]
+            factor, context = factor * backoff, context[1:]
+        return factor * (words[word] + 0.5) / norm
+
+    return {i: sum(math.log10(probability(tuple(["<"] + t[:k]), w)) for k, w in enumerate(t)) for i, t in tokens.items()}
+
+
+def test_tree_scores_match_brute_force_with_and_without_shuffled_runs(spark, monkeypatch):
+    # Made-up texts from few words, so that contexts of several words are kept.
+    pick = random.Random(21)
+    phrases = ["a b c d", "b c a a", "d d b", "x c d a b", "c a"]
+    texts = [" ".join(pick.choice(phrases) for _ in range(pick.randrange(1, 7))) for _ in range(120)] + ["new a b", "", "a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = tree_scores({i: [*t.split(), None] for i, t in enumerate(texts)}, {i for i in range(len(texts)) if i % 5})
+    monkeypatch.setattr(suffix_tree, "PART_WORDS", 100)
+    for common_runs in (0, 40, 500_000):
+        got = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 0, common_runs=common_runs).collect()}
+        assert got == pytest.approx(want)
+
+
 def test_rare_words_are_contexts_in_a_large_corpus(spark):
     # Made-up words: a pair seen 16 times among more than a million others.
     texts = ["some other words " * 20_000] * 20 + ["amber zither"] * 16 + ["amber zither", "zither amber"]
