@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 
 from eventide.llm.joins import bounded_join, common_from
 from eventide.llm.words import mix, words_of
-from eventide.session import discard, save_intermediate
+from eventide.session import discard, dropping_shuffle_files, save_intermediate
 
 COMMON_RUNS = 500_000  # most frequent runs whose terms every task holds
 PART_WORDS = 2_000_000  # words of the corpus for each part of the runs that is handled at once
+TURNS = 4  # in so many turns the runs of texts meet the tree's
 MOST_TASKS = 10_000  # beyond that, a task handles several parts, one after the other
 LEAST = 10  # times a context must be seen
 DIVERGENCE = 3.0  # least gain of a context over its suffix, in nats for each next word it holds
@@ -79,12 +80,15 @@ def runs(words: np.ndarray, place: np.ndarray, length: int) -> Iterator[tuple[np
 
 
 def run_filter(keys: DataFrame) -> np.ndarray:
-    """A bit table of bounded size that has a bit for every hash in the only column of ``keys``."""
-    key, size = F.col(keys.columns[0]), min(max(keys.count().bit_length() - 1, 4), FILTER_BITS)
+    """A bit table of bounded size that has two bits, in one word, for every hash in the only column of ``keys``."""
+    name = keys.columns[0]
+    size = min(max(keys.count().bit_length() - 1, 4), FILTER_BITS)
     bits = keys.select(
-        F.shiftrightunsigned(key, 64 - size).alias("at"), F.expr(f"shiftleft(1L, cast({keys.columns[0]} & 63 as int))").alias("bit")
+        F.shiftrightunsigned(name, 64 - size).alias("at"),
+        F.expr(f"shiftleft(1L, cast({name} & 63 as int)) | shiftleft(1L, cast(shiftright({name}, 6) & 63 as int))").alias("bit"),
     )
-    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    with dropping_shuffle_files(keys.sparkSession):
+        found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     table = np.zeros(1 << size, np.int64)
     table[found.column("at").to_numpy()] = found.column("bits").to_numpy()
     return table.view(np.uint64)
@@ -92,7 +96,8 @@ def run_filter(keys: DataFrame) -> np.ndarray:
 
 def passes(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     keys = keys.view(np.uint64)
-    return (table[keys >> np.uint64(65 - len(table).bit_length())] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+    found = table[keys >> np.uint64(65 - len(table).bit_length())]
+    return (found >> (keys & np.uint64(63)) & (found >> (keys >> np.uint64(6) & np.uint64(63))) & np.uint64(1)).astype(bool)
 
 
 def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,11 +208,12 @@ def grow_tree(training: DataFrame, counts: DataFrame, norm: float, parts: int) -
         wanted = spark.sparkContext.broadcast((run_filter(candidates.select("context")), run_filter(lower.select("lower"))))
         counted = training.mapInArrow(lambda b, w=wanted, k=length: _next_counts(b, w.value, k, parts), "part int, context binary, lower binary, n binary")
         counted = counted.repartitionById(tasks, F.col("part") % tasks).sortWithinPartitions("part")
-        # A word seen twice after a context was seen as often after the context's suffix, so it has a probability there.
-        followed = save_intermediate(
-            bounded_join(counted.mapInArrow(_repeated, "context long, lower long, run long, n long"), lower, "lower"), "next-words"
-        )
+        counted = save_intermediate(counted.mapInArrow(_repeated, "context long, lower long, run long, n long"), "repeated-runs")
         wanted.destroy()
+        # A word seen twice after a context was seen as often after the context's suffix, so it has a probability there.
+        small, large = sorted((counted, lower), key=DataFrame.count)
+        followed = save_intermediate(bounded_join(large, small, "lower").select("context", "lower", "run", "n", "p"), "next-words")
+        discard(counted)
         sums = followed.groupBy("context").agg(
             F.sum("n").alias("seen"),
             F.count(F.lit(1)).alias("held"),
@@ -251,7 +257,10 @@ def _sums(
         text, run = (np.concatenate(c) for c in zip(*others)) if others else (np.zeros(0, np.int64), np.zeros(0, np.int64))
         part = parts_of(run, parts)
         order = np.argsort(part, kind="stable")
-        lookups = pa.StructArray.from_arrays(packed(part[order], run[order], text[order].astype(np.int32)), ["part", "runs", "places"])
+        part, text = part[order], text[order]
+        # Places are kept as steps from one to the next, which compress well.
+        steps = np.where(np.diff(part, prepend=-1) > 0, text, np.diff(text, prepend=0)).astype(np.int32)
+        lookups = pa.StructArray.from_arrays(packed(part, run[order], steps), ["part", "runs", "places"])
         ends = np.full(len(n_tokens) + 1, len(lookups), np.int32)
         ends[0] = 0
         columns = [
@@ -297,7 +306,7 @@ def _looked_up(lookups: pa.Table, terms: pa.Table) -> pa.Table:
     out = []
     for slice_, runs_, places in zip(*(lookups.column(c).to_pylist() for c in ("slice", "runs", "places"))):
         entry, here = find(run, np.frombuffer(runs_, np.int64))
-        place, own = np.unique(np.frombuffer(places, np.int32)[here], return_inverse=True)
+        place, own = np.unique(np.cumsum(np.frombuffer(places, np.int32), dtype=np.int32)[here], return_inverse=True)
         sums = [np.bincount(own, v[entry[here]], len(place)) for v in (values[0] > 0, *values)]
         out.append((slice_, place.tobytes(), *(s.tobytes() for s in sums)))
     return pa.table(dict(zip(SLICE_SUMS.names, zip(*out))), SLICE_SUMS) if out else SLICE_SUMS.empty_table()
@@ -338,17 +347,24 @@ def score_texts(
     for part in grown:
         terms = terms.union(part.select("run", "n", F.lit(0.0), "gain"))
     least = common_from(terms, common_runs)
-    often = terms.where(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain")).toArrow().sort_by("run")
     spark = docs.sparkSession
+    with dropping_shuffle_files(spark):
+        often = terms.where(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain")).toArrow().sort_by("run")
     shared = spark.sparkContext.broadcast((tuple(c.to_numpy() for c in often.columns), run_filter(terms.select("run"))))
     id_type = texts.schema["id"].dataType.simpleString()
     names = ["id", "training", "slice", "place", "n_tokens", "n_common", "base", "gain", "rest"]
     kinds = [id_type, "boolean", "long", "int", "long", "long", "double", "double", "array<struct<part: int, runs: binary, places: binary>>"]
     schema = pa.schema([(name, pa.null()) for name in names])
     summed = save_intermediate(texts.mapInArrow(lambda b: _sums(b, *shared.value, length, parts, schema), ", ".join(map(" ".join, zip(names, kinds)))), "text-sums")
+    shared.destroy()
     lookups = summed.where(F.size("rest") > 0).select("slice", F.inline("rest"))
     rare = terms.where(F.col("n") < least).select(part_of("run", parts).alias("part"), "run", "base", "gain")
-    rest = lookups.groupBy("part").cogroup(rare.groupBy("part")).applyInArrow(_looked_up, "slice long, place binary, n binary, base binary, gain binary")
+    rest = None
+    # One share of the parts after the other, so that only that share's runs lie on disk twice.
+    for turn in range(TURNS):
+        runs_, terms_ = (t.where(F.col("part") % TURNS == turn).groupBy("part") for t in (lookups, rare))
+        found = save_intermediate(runs_.cogroup(terms_).applyInArrow(_looked_up, "slice long, place binary, n binary, base binary, gain binary"), "slice-sums")
+        rest = found if rest is None else rest.union(found)
     rest = rest.groupBy("slice").applyInArrow(_per_text, "slice long, place int, n_rest long, rest_base double, rest_gain double")
     unseen = F.col("n_tokens") * F.lit(float(np.log10(0.5)) - norm)
     base = unseen + F.col("base") + F.coalesce("rest_base", F.lit(0.0))
