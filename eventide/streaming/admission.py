@@ -40,6 +40,7 @@ class Admission:
     to_timestamp: Callable[[F.Column], F.Column]
     side_outputs: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     seq_col: str = "seq"
+    folders: R.OwnFolders = field(default_factory=R.OwnFolders)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -55,12 +56,12 @@ class Admission:
             marked = prior_max(events, self.time_col, self.seq_col, "_in_batch")
             prior = F.greatest(F.col("_in_batch"), F.lit(before).cast("bigint"))
             admitted = self.admit(marked.withColumn(WATERMARK, prior - F.lit(self.delay)).drop("_in_batch"))
-            R.write_once(R.conform_relay(admitted.withColumn(R.KIND, F.lit(R.DATA)), self.payload),
-                         R.batch_dir(self.relay, batch_id, R.DATA))
+            self.folders.write(R.conform_relay(admitted.withColumn(R.KIND, F.lit(R.DATA)), self.payload),
+                               R.batch_dir(self.relay, batch_id, R.DATA))
             in_batch = events.select(F.max(self.time_col)).first()[0]
             running = max([v for v in (before, in_batch) if v is not None], default=None)
             beat_value = F.lit(None) if running is None else self.to_timestamp(F.lit(running - self.delay))
-            R.write_once(R.beat_row(spark, self.payload, running, beat_value), beat_dir)
+            self.folders.write(R.beat_row(spark, self.payload, running, beat_value), beat_dir)
             events.unpersist()
         finally:
             batch.unpersist()

@@ -1,47 +1,26 @@
 """Event-sequence detection over streams: login failure alerts and order timeouts.
 
-Admission drops the events behind their own watermark (and sets malformed log lines
-aside); the stateful step is ``applyInPandasWithState`` keyed by user or order, with
-event-time timers. Events arrive out of order, so each key buffers its events until
-the watermark makes them final: every event still to come has a time at or after the
-watermark, so an event strictly before it can be processed in (time, seq) order. A key
-keeps only what a future event can still pair with, so its state stays bounded: the
-last failure for at most ``within``, an open create until it is paid or times out.
+Both jobs drop the events behind their own watermark, set malformed log lines aside, and match
+the rest with the operators of the batch jobs (see ``open_events``). Logins stay open for as long
+as a run of failures may take, creates until they are paid or time out.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions.alerts import failure_message
 from eventide.functions.time import duration_millis, instant_from_millis
-from eventide.plans.logins import ALERT, FAIL_STATE, bad_login_lines, parse_login_lines
-from eventide.plans.orders import CREATE, PAY
+from eventide.plans.logins import ALERT, bad_login_lines, login_alerts, parse_login_lines
+from eventide.plans.orders import matched_creates
 from eventide.sources.sinks import conform
-from eventide.streaming import relay as R
 from eventide.streaming.admission import WATERMARK, Admission
-from eventide.streaming.runner import WatermarkedJob
-
-# The per-key functions below travel to the executors by value, so the executors need
-# pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from eventide.streaming.open_events import Append, Keep, OpenEventsJob
 
 LOGIN_PAYLOAD = "userId STRING, loginTime BIGINT, state STRING, ip STRING, seq BIGINT"
 ORDER_PAYLOAD = "orderId STRING, active STRING, timestamp BIGINT, seq BIGINT"
-LOGIN_STATE = "pending STRING, last_time BIGINT, last_fail BOOLEAN"
-ORDER_STATE = "pending STRING, open_creates STRING"
-ORDER_OUTCOME = "outcome STRING, orderId STRING, createTime BIGINT, payTime BIGINT"
 TIMEOUT_ROWS = "orderId STRING, active STRING, timestamp BIGINT"
 PAID_ROWS = "orderId STRING, createTime BIGINT, payTime BIGINT"
-TIMED_OUT, PAID = "timeout", "paid"
 
 
 def _on_time(rows: DataFrame, time_col: str) -> DataFrame:
@@ -50,96 +29,6 @@ def _on_time(rows: DataFrame, time_col: str) -> DataFrame:
     return rows.where(wm.isNull() | (F.col(time_col) >= wm))
 
 
-def _split_final(pending: list[list], watermark: int) -> tuple[list[list], list[list]]:
-    """Buffered events (time first, seq second) before the watermark, in order, and the rest."""
-    pending.sort(key=lambda e: (e[0], e[1]))
-    final = [e for e in pending if e[0] < watermark]
-    return final, pending[len(final):]
-
-
-def login_alert_state(within: int, message: str):
-    """The per-user function: alerts for two adjacent failures less than ``within`` apart."""
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending, last_time, last_fail = [], None, False
-        if state.exists:
-            saved, last_time, last_fail = state.get
-            pending = json.loads(saved)
-        for pdf in batches:
-            fails = (pdf["state"] == FAIL_STATE).tolist()
-            pending.extend([int(t), int(s), f] for t, s, f in zip(pdf["loginTime"], pdf["seq"], fails))
-        watermark = state.getCurrentWatermarkMs()
-        final, pending = _split_final(pending, watermark)
-        first, last = [], []
-        for t, _, fail in final:
-            if fail and last_fail and last_time is not None and t - last_time < within:
-                first.append(last_time)
-                last.append(t)
-            last_time, last_fail = t, fail
-        if last_time is not None and watermark - last_time >= within:
-            last_time, last_fail = None, False  # nothing still to come can pair with it
-        timers = [e[0] for e in pending] + ([last_time + within - 1] if last_time is not None else [])
-        if timers:
-            state.update((json.dumps(pending), last_time, last_fail))
-            state.setTimeoutTimestamp(min(timers))
-        else:
-            state.remove()
-        if first:
-            yield pd.DataFrame(
-                {"userId": key[0], "firstFailTime": first, "lastFailTime": last, "warningMsg": message}
-            )
-
-    return run
-
-
-def order_match_state(within: int):
-    """The per-order function: each create with the first payment after it, paid when
-    less than ``within`` later, otherwise timed out."""
-
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pending, open_creates = [], []
-        if state.exists:
-            saved, saved_open = state.get
-            pending, open_creates = json.loads(saved), json.loads(saved_open)
-        for pdf in batches:
-            pending.extend([int(t), int(s), a] for t, s, a in zip(pdf["timestamp"], pdf["seq"], pdf["active"]))
-        watermark = state.getCurrentWatermarkMs()
-        final, pending = _split_final(pending, watermark)
-        out: list[tuple] = []
-        for t, _, action in final:
-            if action == CREATE:
-                open_creates.append(t)
-            elif action == PAY:
-                out.extend((PAID, key[0], c, t) if t - c < within else (TIMED_OUT, key[0], c, None) for c in open_creates)
-                open_creates = []
-        # Whatever comes next is at or after the watermark, too late for these creates.
-        out.extend((TIMED_OUT, key[0], c, None) for c in open_creates if watermark - c >= within)
-        open_creates = [c for c in open_creates if watermark - c < within]
-        timers = [e[0] for e in pending] + [c + within - 1 for c in open_creates]
-        if timers:
-            state.update((json.dumps(pending), json.dumps(open_creates)))
-            state.setTimeoutTimestamp(min(timers))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=["outcome", "orderId", "createTime", "payTime"])
-
-    return run
-
-
-class FolderSink:
-    """Appends each micro-batch of a stateful query's output to folders, one per kind."""
-
-    def __init__(self, outputs: dict[str, tuple[callable, str]]):
-        self.outputs = outputs
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        for folder, (select, schema) in self.outputs.items():
-            R.write_once(conform(select(df), schema), f"{folder}/{batch_id:012d}")
-        df.unpersist()
-
-
 def login_alerts_stream(
     spark: SparkSession,
     lines: DataFrame,
@@ -149,16 +38,13 @@ def login_alerts_stream(
     times: int = 2,
     within: str = "2 seconds",
     delay: str = "3 seconds",
-) -> WatermarkedJob:
-    """Alerts for two adjacent quick failures of a user over a stream of login log lines.
+) -> OpenEventsJob:
+    """Alerts for ``times`` adjacent quick failures of a user over a stream of login log lines.
 
     Malformed lines are appended to ``bad_lines_dir``; events behind their watermark (the
     greatest earlier login time minus ``delay``) are dropped; each alert is appended once
-    to ``out_dir`` as soon as both failures are final.
+    to ``out_dir`` as soon as all its failures are final.
     """
-    if times != 2:
-        raise ValueError("alerts are raised for two consecutive failures")
-    within_ms = duration_millis(within)
     admission = Admission(
         relay=f"{work_dir}/relay",
         payload=LOGIN_PAYLOAD,
@@ -170,18 +56,14 @@ def login_alerts_stream(
         side_outputs={bad_lines_dir: bad_login_lines},
     )
 
-    def stateful(relay_stream: DataFrame) -> DataFrame:
-        rows = R.watermarked(relay_stream, instant_from_millis(F.col("loginTime") + F.lit(1)))
-        return rows.groupBy("userId").applyInPandasWithState(
-            login_alert_state(within_ms, failure_message(times)),
-            outputStructType=ALERT,
-            stateStructType=LOGIN_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
+    def settle(events: DataFrame, since: Column, until: Column, append: Append, keep: Keep) -> None:
+        time = F.col("loginTime")
+        alerts = login_alerts(events.where(time < until), times, within)
+        # Earlier alerts were raised by the batch that made their last failure final.
+        append(out_dir, conform(alerts.where(since.isNull() | (F.col("lastFailTime") >= since)), ALERT))
+        keep(events.where(until.isNull() | (time > until - F.lit(duration_millis(within)))))
 
-    sink = FolderSink({out_dir: (lambda df: df, ALERT)})
-    return WatermarkedJob(spark, lines, work_dir, admission, stateful, sink, "login_alerts")
+    return OpenEventsJob(spark, lines, work_dir, admission, settle, "login_alerts")
 
 
 def order_timeouts_stream(
@@ -192,14 +74,13 @@ def order_timeouts_stream(
     paid_dir: str,
     within: str = "600 seconds",
     delay: str = "3 seconds",
-) -> WatermarkedJob:
+) -> OpenEventsJob:
     """Order matching over a stream of order events: paid orders to ``paid_dir`` and, as a
     side output, creates not paid within ``within`` to ``timeouts_dir``, each once.
 
     Every row with a time moves the watermark; rows behind it are dropped, and rows with
     no action are skipped.
     """
-    within_ms = duration_millis(within)
     admission = Admission(
         relay=f"{work_dir}/relay",
         payload=ORDER_PAYLOAD,
@@ -210,24 +91,16 @@ def order_timeouts_stream(
         to_timestamp=instant_from_millis,
     )
 
-    def stateful(relay_stream: DataFrame) -> DataFrame:
-        rows = R.watermarked(relay_stream, instant_from_millis(F.col("timestamp") + F.lit(1)))
-        return rows.groupBy("orderId").applyInPandasWithState(
-            order_match_state(within_ms),
-            outputStructType=ORDER_OUTCOME,
-            stateStructType=ORDER_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-
-    outcome = F.col("outcome")
-    sink = FolderSink({
-        timeouts_dir: (
-            lambda df: df.where(outcome == TIMED_OUT).select(
-                "orderId", F.lit(CREATE).alias("active"), F.col("createTime").alias("timestamp")
-            ),
-            TIMEOUT_ROWS,
-        ),
-        paid_dir: (lambda df: df.where(outcome == PAID), PAID_ROWS),
-    })
-    return WatermarkedJob(spark, events, work_dir, admission, stateful, sink, "order_timeouts")
+    def settle(rows: DataFrame, since: Column, until: Column, append: Append, keep: Keep) -> None:
+        time, matched = F.col("timestamp"), F.col("matched")
+        creates = matched_creates(rows.where(time < until), within).persist()
+        paid = creates.where(matched).withColumnsRenamed({"timestamp": "createTime", "end_time": "payTime"})
+        append(paid_dir, conform(paid, PAID_ROWS))
+        # Whatever comes next is at or after the watermark, too late for these creates.
+        too_late = time <= until - F.lit(duration_millis(within))
+        append(timeouts_dir, conform(creates.where(~matched & too_late), TIMEOUT_ROWS))
+        waiting = conform(creates.where(~matched & ~too_late), ORDER_PAYLOAD)
+        keep(waiting.unionByName(conform(rows.where(until.isNull() | (time >= until)), ORDER_PAYLOAD)))
+        creates.unpersist()
+
+    return OpenEventsJob(spark, events, work_dir, admission, settle, "order_timeouts")

@@ -25,11 +25,13 @@ Layout of a relay folder, one pair of folders per admission batch::
 A batch's beat is written after its data is complete, so a listing that sees the beat
 sees all of the batch's rows. Each folder is moved in whole once it is written, and not
 written again when it is there, so a batch that is run again after a failure adds nothing
-twice.
+twice. Folders that both queries have finished with are removed; the latest beat stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def latest_folder(spark: SparkSession, parent: str) -> str | None:
+    """The name of the last folder in ``parent`` by name, null when there is none."""
+    if not path_exists(spark, parent):
+        return None
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent)
+    entries = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return max((entry.getPath().getName() for entry in entries if entry.isDirectory()), default=None)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """A folder written by a finished Spark job (it holds the job's ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{folder}/_SUCCESS")
@@ -75,19 +86,43 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_once(df: DataFrame, folder: str) -> None:
-    """Write ``df`` to ``folder`` unless a copy is already there.
+def write_once(df: DataFrame, folder: str) -> bool:
+    """Write ``df`` to ``folder`` unless a copy is already there; whether it was written now.
 
     The files are written beside the parent folder and moved in whole, so a reader of the
     parent sees all of them or none, and a writer that dies half-way leaves nothing to be read
     twice. This needs a file system whose renames are atomic.
     """
     spark = df.sparkSession
-    if not is_complete(spark, folder):
-        parent, _, name = folder.rpartition("/")
-        staged = fresh_subdir(f"{parent}.staged", name)
-        df.write.parquet(staged)
-        move_into_place(spark, staged, folder)
+    if is_complete(spark, folder):
+        return False
+    parent, _, name = folder.rpartition("/")
+    staged = fresh_subdir(f"{parent}.staged", name)
+    df.write.parquet(staged)
+    move_into_place(spark, staged, folder)
+    return True
+
+
+class OwnFolders:
+    """The working folders that one running job has written, oldest first, and may remove again.
+
+    Folders left by an earlier run of the job are never listed, so at most the last few of each
+    run stay behind.
+    """
+
+    def __init__(self) -> None:
+        self.written: list[str] = []
+
+    def write(self, df: DataFrame, folder: str) -> None:
+        if write_once(df, folder):
+            self.written.append(folder)
+
+    def remove(self, spark: SparkSession, folders: Iterable[str]) -> None:
+        """Remove those of ``folders`` that this job has written."""
+        for folder in [f for f in folders if f in self.written]:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.written.remove(folder)
 
 
 def relay_schema(payload: str) -> str:

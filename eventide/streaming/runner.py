@@ -8,7 +8,7 @@ which processes what is there, and ``end_of_input``, which closes what is still
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -33,6 +33,7 @@ class WatermarkedJob:
     stateful: Callable[[DataFrame], DataFrame]
     sink: Callable[[DataFrame, int], None]
     name: str = "stream"
+    _seen: list[list[str]] = field(default_factory=list)
 
     @property
     def relay(self) -> str:
@@ -51,9 +52,21 @@ class WatermarkedJob:
             rows.writeStream.queryName(f"{self.name}_state")
             .outputMode("append")
             .option("checkpointLocation", f"{self.work_dir}/state-checkpoint")
-            .foreachBatch(self.sink)
+            .foreachBatch(self._deliver)
         )
 
+    def _deliver(self, rows: DataFrame, batch_id: int) -> None:
+        """Pass a batch to the sink, and remove the relay folders that earlier batches have finished with.
+
+        A folder that was there at some batch's delivery is read by the next batch at the latest, and
+        that one is committed when the batch after it is delivered. The folders of the last two
+        admission batches stay, as the next admission needs the latest beat.
+        """
+        self.sink(rows, batch_id)
+        self._seen.append(self.admission.folders.written[:-4])
+        if len(self._seen) > 2:
+            self.admission.folders.remove(self.spark, self._seen.pop(0))
+
     def start(self, processing_time: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
         """Run both queries continuously."""
         first = self._admission_writer().trigger(processingTime=processing_time).start()
@@ -64,6 +77,8 @@ class WatermarkedJob:
         """Process all input available now through both queries, then stop."""
         self._admission_writer().trigger(availableNow=True).start().awaitTermination()
         self._stateful_writer().trigger(availableNow=True).start().awaitTermination()
+        # Both queries have read everything; the last folder written is the latest beat.
+        self.admission.folders.remove(self.spark, self.admission.folders.written[:-1])
 
     def end_of_input(self) -> None:
         """The input is exhausted: close every window and timer still open, then stop."""

@@ -35,6 +35,12 @@ def _run(spark, tmp_path, table, chunks, build):
     job.end_of_input()
 
 
+def _assert_bounded(folder):
+    """Of the working tables of two runs, the last one of each and the closing one are left."""
+    names = sorted(p.name for p in folder.iterdir())
+    assert len(names) <= 3 and not any(n.endswith("-data") for n in names), names
+
+
 def _watermarks(rows, time_of, delay):
     """Each row's watermark: the greatest time among rows with smaller seq, minus delay."""
     out, best, pending_seq, pending_best = [], None, None, None
@@ -82,6 +88,7 @@ def test_stream_window_counts_match_brute_force(spark, tmp_path):
                                          size=f"{SIZE} seconds", slide=f"{SLIDE} seconds", delay=f"{DELAY} seconds")
 
     _run(spark, tmp_path, "behavior_log", BEHAVIOR, build)
+    _assert_bounded(tmp_path / "job" / "relay")
     got = Counter()
     for r in read_sink(spark, str(tmp_path / "out"), ITEM_COUNTS).collect():
         s = int(r["w_start"].timestamp())
@@ -137,9 +144,10 @@ def _parse_login(line):
     return f[0], t, f[2]
 
 
-def test_stream_login_alerts_match_brute_force(spark, tmp_path):
+@pytest.mark.parametrize("times", [2, 3])
+def test_stream_login_alerts_match_brute_force(spark, tmp_path, times):
     def build(source):
-        return login_alerts_stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out"), str(tmp_path / "bad"))
+        return login_alerts_stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out"), str(tmp_path / "bad"), times)
 
     _run(spark, tmp_path, "login_lines", LOGINS, build)
     events = [(*_parse_login(line), seq) for chunk in LOGINS for line, seq in chunk if _parse_login(line)]
@@ -147,9 +155,11 @@ def test_stream_login_alerts_match_brute_force(spark, tmp_path):
     want = Counter()
     for user in {e[0] for e in kept}:
         mine = sorted((e for e in kept if e[0] == user), key=lambda e: (e[1], e[3]))
-        for a, b in zip(mine, mine[1:]):
-            if a[2] == "fail" and b[2] == "fail" and b[1] - a[1] < 2000:
-                want[(user, a[1], b[1])] += 1
+        for run in zip(*[mine[n:] for n in range(times)]):
+            if all(e[2] == "fail" for e in run) and run[-1][1] - run[0][1] < 2000:
+                want[(user, run[0][1], run[-1][1])] += 1
+    _assert_bounded(tmp_path / "job" / "relay")
+    _assert_bounded(tmp_path / "job" / "open")
     got = Counter((r["userId"], r["firstFailTime"], r["lastFailTime"])
                   for r in read_sink(spark, str(tmp_path / "out"), ALERT).collect())
     assert got == want and sum(want.values()) > 0
