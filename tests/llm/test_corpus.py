@@ -13,6 +13,38 @@ from eventide.llm.tokens import tokenize
 from tests.llm.texts import ODD_TEXTS, documents, sentences
 
 
+def dealt_targets(sizes, weights, share, most):
+    """Targets by source: deal what is left by weight, stop full sources, and deal their excess again."""
+    names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[n % len(weights)] for n, s in enumerate(names)}
+    targets, left, still_open = {}, share * sum(sizes.values()), set(names)
+    while still_open:
+        level = left / sum(weight[s] for s in still_open)
+        full = {s for s in still_open if level * weight[s] >= most * sizes[s]}
+        targets |= {s: most * sizes[s] for s in full} if full else {s: level * weight[s] for s in still_open}
+        left -= sum(most * sizes[s] for s in full)
+        still_open = still_open - full if full else set()
+    return targets
+
+
+def test_mix_prefers_short_documents_and_fills_the_gap_at_the_cut(spark):
+    pick = random.Random(31)
+    rows = [(n, "w " * pick.choice([20, 30, 2000]), "xyz"[n % 3]) for n in range(900)]
+    # Made-up small sources, in which a single long text may stand at the cut.
+    rows += [(1000 + n, "w " * (1500 if n < 4 else pick.randrange(40, 160)), f"small{n % 4}") for n in range(240)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sizes = {}
+    for r in got:
+        sizes[r.source] = sizes.get(r.source, 0) + r["size"]
+    for source, target in dealt_targets(sizes, (5, 2, 1), 1.5, 2).items():
+        own = [r for r in got if r.source == source]
+        assert all(abs(r.target - target) < 1e-6 * target for r in own)
+        assert abs(sum(r.taken for r in own) - target) <= 0.02 * target and max(r.copies for r in own) <= 2
+    sampled = [r for r in got if r.source in "xyz" and r.target < 2 * r.source_size]
+    mean = [np.mean([r.copies for r in sampled if (r["size"] > 1000) == long]) for long in (False, True)]
+    assert mean[0] > mean[1] + 0.1
+
+
 def test_mix_meets_its_targets(spark):
     texts = sentences(2000, 12) + ODD_TEXTS
     docs = documents(spark, texts)
