@@ -1,8 +1,9 @@
 """Prepare a training corpus from a folder of tables.
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, folder)`` and returns the documents
-it lets through, with the columns they came with; the last returns their token ids. ``folder`` holds
-the ``documents`` table and the ``labels`` that the toxicity stage learns from.
+it lets through, with the columns they came with; the last returns their token ids and the text that
+these decode to. ``folder`` holds the ``documents`` table and the ``labels`` that the toxicity stage
+learns from.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from eventide.llm.exact_duplicates import exact_duplicates
 from eventide.llm.joins import without
 from eventide.llm.near_duplicates import near_duplicates
 from eventide.llm.source_mix import mixed_documents
-from eventide.llm.tokens import token_ids
+from eventide.llm.tokens import tokenize
 from eventide.llm.toxicity import held_out_of_learning, score_toxicity
 from eventide.session import save_intermediate
 
@@ -39,9 +40,12 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return mixed_documents(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``doc_id, ids``: the token ids of every document of the mix."""
-    return token_ids(docs)
+def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``doc_id, ids, decoded`` of every document of the mix: its token ids and the text decoded from them.
+
+    A null text counts as empty; repeated documents are encoded each time.
+    """
+    return tokenize(docs)
 
 
 STAGES = [
@@ -49,7 +53,7 @@ STAGES = [
     ("exact duplicates", drop_copies),
     ("near duplicates", drop_near_copies),
     ("source mix", mix),
-    ("tokens", encode),
+    ("tokens", encode_and_decode),
 ]
 
 
