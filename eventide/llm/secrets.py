@@ -1,14 +1,18 @@
 """Secrets in texts: a scan for candidates, and a random forest that removes false findings.
 
-Any run of at least MIN_LENGTH letters, digits and joining marks with a digit in it is a
-candidate. The forest judges it by its length, the changes between letters and digits inside it, the
-share that dictionary words cover, how much it looks like a path or host name, and how often the
-words before it stood before a true secret. It is trained on findings that people have labelled.
+Every value that follows an assignment (``password = "..."``, ``key: ...``) is a candidate, whatever
+its length and characters. So is any run of at least MIN_LENGTH letters, digits and joining marks with
+a digit in it, wherever it stands. The forest judges a candidate by its length, the changes between
+letters and digits inside it, the share that dictionary words cover, how much it looks like a path or
+host name, and how often the word before it stood before a true secret. It is trained on findings that
+people have labelled.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.suffix_tree import find, word_counts
-from eventide.llm.words import SPACE, words_of
+from eventide.llm.words import SPACE, Words, words_of
 from eventide.session import save_intermediate
 
 MIN_LENGTH = 12
@@ -29,34 +33,58 @@ TRAINING_ROWS = 20_000  # labelled findings that the forest is trained on, at mo
 FEATURES = ("length", "digits", "capitals", "transitions", "variety", "coverage", "path_parts", "before_secret")
 
 GAPS = SPACE.copy()
-GAPS[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "+/_=.-"]] = True
+GAPS[[c for c in range(33, 127) if not chr(c).isalnum() and chr(c) not in "+/_.-"]] = True
+# The value after "=", "=>", ":=" or a colon that a space or quote follows: a quoted string, or else up to the next space.
+ASSIGNED = re.compile(rb"""(?<![=!<>:])(?:=>?|:=|:(?=[ \t"']))[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"'=][^\s"']*))""")
 _KIND = np.zeros(256, np.int8)
 _KIND[48:58], _KIND[65:91], _KIND[97:123] = 1, 2, 3
 
 
+def _spans(part: Words, kind: np.ndarray) -> list[tuple[int, int, int]]:
+    """``document, start, end`` of every candidate in a slice of texts, in order."""
+    size = len(part.raw)
+    digits = np.concatenate([[0], np.cumsum(kind == 1)])
+    document = np.searchsorted(part.offsets, np.arange(len(part.starts)), "right") - 1
+    # Equals signs at the end of a run belong to it, as padding.
+    other = np.append(np.where(part.raw == ord("="), size, np.arange(size)), size)
+    limit = part.bounds[document + 1]
+    padded = np.minimum(np.minimum.accumulate(other[::-1])[::-1][part.ends], limit)
+    ends = np.where((padded == limit) | GAPS[part.raw[np.minimum(padded, size - 1)]], padded, part.ends)
+    runs = np.flatnonzero((ends - part.starts >= MIN_LENGTH) & (digits[part.ends] > digits[part.starts]))
+    spans = set(zip(document[runs].tolist(), part.starts[runs].tolist(), ends[runs].tolist()))
+    raw = part.raw.tobytes()
+    for number, (first, last) in enumerate(pairwise(part.bounds.tolist())):
+        for match in ASSIGNED.finditer(raw[first:last]):
+            start, value = first + match.start(match.lastindex), match[match.lastindex]
+            if match.lastindex == 3:
+                value = value.rstrip(b".,;)]}")
+            if value.strip():
+                spans.add((number, start, start + len(value)))
+    return sorted(spans)
+
+
 def _candidates(batches: Iterator[pa.RecordBatch], dictionary: np.ndarray) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "finding", "before", *FEATURES[:-1]]
     for batch in batches:
         ids, rows = batch.column("id").to_pylist(), []
         for part in words_of(batch.column("text"), GAPS):
             kind = _KIND[part.raw]
-            digits = np.concatenate([[0], np.cumsum(kind == 1)])
-            found = np.flatnonzero((part.ends - part.starts >= MIN_LENGTH) & (digits[part.ends] > digits[part.starts]))
-            letters = np.concatenate([[0], np.cumsum((part.raw & 0xC0) != 0x80)]) if len(found) else None
-            for word, document in zip(found, np.searchsorted(part.offsets, found, "right") - 1):
-                a, b = part.starts[word], part.ends[word]
+            spans = _spans(part, kind)
+            letters = np.concatenate([[0], np.cumsum((part.raw & 0xC0) != 0x80)]) if spans else None
+            for document, a, b in spans:
                 text, own = part.raw[a:b].tobytes(), kind[a:b]
                 covered = np.zeros(b - a, bool)
                 for size in WORD_SIZES:
                     starts = np.arange(a, b - size + 1)
-                    for at in starts[find(dictionary, part.span_hash(starts, starts + size).view(np.int64))[1]] - a:
-                        covered[at : at + size] = True
-                first = part.bounds[document]
-                before = [w for w in range(max(word - 2, part.offsets[document]), word) if part.data[part.starts[w]] != 61]
+                    if len(starts):
+                        for at in starts[find(dictionary, part.span_hash(starts, starts + size).view(np.int64))[1]] - a:
+                            covered[at : at + size] = True
+                before = int(np.searchsorted(part.ends, a, "right")) - 1
+                known = before >= part.offsets[document]
                 rows.append((
-                    ids[part.first + document], int(letters[a] - letters[first]), text.decode("utf-8", "replace"),
-                    part.data[part.starts[before[-1]] : part.ends[before[-1]]].tobytes().decode("utf-8", "replace") if before else "",
-                    float(b - a), float((own == 1).mean()), float((own == 2).mean()), float((own[1:] != own[:-1]).mean()),
+                    ids[part.first + document], int(letters[a] - letters[part.bounds[document]]), text.decode("utf-8", "replace"),
+                    part.data[part.starts[before] : part.ends[before]].tobytes().decode("utf-8", "replace") if known else "",
+                    float(b - a), float((own == 1).mean()), float((own == 2).mean()), float((own[1:] != own[:-1]).sum() / (b - a)),
                     len(set(text)) / (b - a), float(covered.mean()), float(text.count(b"/") + text.count(b".")),
                 ))
         columns = list(zip(*rows)) or [[]] * len(names)

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CACHED_WORDS = 150_000
+LONGEST_CACHED = 32  # characters; longer runs seldom come again, and text without spaces would fill the tables with them
 _LAST = "Ā"  # marks the end of a word inside the automaton's strings, outside the byte range
 
 
@@ -39,15 +40,20 @@ def byte_letters() -> dict[int, str]:
 
 
 class Table(dict):
-    """Results of ``compute`` by argument, filled in on demand and emptied when ``limit`` are held."""
+    """Results of ``compute`` by argument, filled in on demand and emptied when ``limit`` are held.
+
+    Results for arguments longer than LONGEST_CACHED are not held, which bounds the table's bytes.
+    """
 
     def __init__(self, compute, limit: int = CACHED_WORDS):
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = value = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_CACHED:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -206,11 +212,6 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "
     return _each(docs, tokenizer_path, id_col, text_col, _encoded, "ids array<int>, decoded string")
 
 
-def token_ids(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, ids`` of every row, as ``tokenize`` gives them, without decoding."""
-    return _each(docs, tokenizer_path, id_col, text_col, lambda _, ids: [_id_arrays(ids)], "ids array<int>")
-
-
 def token_digests(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_tokens, ids_sha256, decoded_sha256`` of every row, from the same encoder as ``tokenize``."""
     return _each(docs, tokenizer_path, id_col, text_col, _digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -9,7 +9,7 @@ import pytest
 
 from eventide.llm.chat import chat_digest, format_chats, read_turns
 from eventide.llm.source_mix import mix_sources, mixed_documents
-from eventide.llm.tokens import tokenize
+from eventide.llm.tokens import LONGEST_CACHED, WordTokenizer, read_description, tokenize
 from tests.llm.texts import ODD_TEXTS, documents, sentences
 
 
@@ -66,6 +66,14 @@ def test_mix_meets_its_targets(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
 
 
+def test_word_tables_hold_no_long_runs():
+    tokenizer = WordTokenizer(read_description())
+    texts = ["字" * n for n in range(1, 200)]
+    ids = [tokenizer.encode(t) for t in texts]
+    assert [tokenizer.encode(t) for t in texts] == ids
+    assert 0 < len(tokenizer.runs) == len(tokenizer.words) == LONGEST_CACHED
+
+
 def test_tokens_match_the_library(spark):
     from tokenizers import Tokenizer
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import suffix_tree
 from eventide.llm.quality import score_quality
-from eventide.llm.secrets import scan_secrets
+from eventide.llm.secrets import scan_secrets, secret_candidates
 from eventide.llm.suffix_tree import DISCOUNT, DIVERGENCE, LEAST, score_texts
 from eventide.llm.toxicity import marginals, score_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, sentences
@@ -182,6 +182,44 @@ def test_secret_scan_learns_from_findings(spark):
     assert len(rows) == 180 and all(r.predicted == truth[r.doc_id] for r in rows)
 
 
+def test_every_assigned_value_is_judged(spark):
+    # Made-up credentials.
+    texts = {
+        'password = "hunter2!"': ["hunter2!"],
+        "é key: correcthorse, then": ["correcthorse"],
+        '{"pass": "two words", "pin":"12"}': ["two words", "12"],
+        "PASSWORD=p@ss;w0rd next": ["p@ss;w0rd"],
+        "id abcdefgh1234== end": ["abcdefgh1234=="],
+        "token='QWxhZGRpbjpvcGVu=='": ["QWxhZGRpbjpvcGVu=="],
+        "at 12:30 x == y, a <= b": [],
+        'unclosed = "left open': ["left"],
+        "=": [],
+        "key =": [],
+        "value": [],  # the assignment before it belongs to another text
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in secret_candidates(docs).orderBy("start").collect():
+        found.setdefault(r.id, []).append(r)
+    for i, (text, want) in enumerate(texts.items()):
+        assert [r.finding for r in found.get(i, [])] == want, text
+        assert all(text[r.start :].startswith(r.finding) for r in found.get(i, []))
+    assert [found[i][0].before for i in (0, 1, 3, 5)] == ["password", "key", "password", "token"]
+
+
+def test_secret_scan_finds_short_passwords(spark):
+    # Made-up passwords of 8 characters and keys without digits, among ordinary settings.
+    pick = random.Random(12)
+    draw = lambda letters, n: "".join(pick.choice(letters) for _ in range(n))
+    kinds = [lambda: ("password", draw("abcXYZ0189!", 8), 1), lambda: ("key", draw("abcdefghQRSTUVWXYZ", 14), 1), lambda: ("colour", pick.choice(["blue", "green", "red"]) + draw("ab", 3), 0)]
+    rows = [kinds[k % 3]() for k in range(240)]
+    docs = spark.createDataFrame([(i, f'{name} = "{value}"') for i, (name, value, _) in enumerate(rows)], "doc_id long, text string")
+    findings = spark.createDataFrame([(value, label) for _, value, label in rows[:150]], "finding string, label int")
+    scored = {r.doc_id: r.predicted for r in scan_secrets(docs, findings).collect()}
+    assert len(scored) == 240
+    assert sum(scored[i] == rows[i][2] for i in range(150, 240)) >= 86
+
+
 def test_models_without_examples(spark):
     docs, none = documents(spark, ["some text", None]), lambda name: labels(spark, [], name)
     assert score_quality(docs, none("quality"), F.lit(True)).count() == 2
