@@ -42,6 +42,7 @@ DISCOUNT = 0.75
 START_HASH, END_HASH = np.int64(-2), np.int64(-1)  # stand for the start and the end of a text among the words
 FILTER_BITS = 21  # the filter has at most 2 ** 21 words of 64 bits; beyond that it passes more runs in vain
 BATCH_WORDS = 2_000_000
+SLICE_RUNS = 500_000  # runs to look up that a task gathers before it passes them on
 SLICE_SUMS = pa.schema([("slice", pa.int64()), ("place", pa.binary()), ("n", pa.binary()), ("base", pa.binary()), ("gain", pa.binary())])
 
 
@@ -290,7 +291,7 @@ def _sums(
                 size += len(rest)
             texts.append((np.diff(bounds) - 1, sums))
             done += n
-            if size > BATCH_WORDS or done == batch.num_rows:
+            if size > SLICE_RUNS or done == batch.num_rows:
                 yield rows(batch.slice(first, done - first), texts, others)
                 texts, others, first, size = [], [], done, 0
 
