@@ -4,11 +4,12 @@ Windows are epoch aligned and half open: a window starting at ``s`` holds event
 ``s <= t < s + size``; starts are the multiples of ``slide``. Times are integers (epoch
 seconds or milliseconds); window starts are returned in the same unit.
 
-Counting uses pane pre-aggregation ("No Pane, No Gain", Li et al. 2005) when ``size`` is a
-multiple of ``slide``: rows are first counted per (key, slide-sized pane), with map-side
-combining, and only the pane counts are fanned out to the ``size / slide`` windows that
-contain them. A key with many rows per pane (a hot item, a popular URL) is fanned out once
-per pane instead of once per row, so the fan-out is bounded by keys x panes, not by rows.
+A row lies in a row of consecutive windows, its *span*, and equal spans of a key are counted
+together first. A key's count changes only where one of its spans begins or ends, so a running
+sum over these places gives its *runs*: consecutive windows with the same count. Only spans are
+shuffled; the single windows, often over a hundred for each row, are listed from the runs
+afterwards, in the task that needs them. Runs are kept within blocks of windows, so a key with
+rows at all times is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -25,47 +26,71 @@ def _cols(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def window_spans(
+    df: DataFrame, time_col: str, keys: str | Sequence[str], size: int, slide: int, closed: Column | None = None
+) -> DataFrame:
+    """``keys..., first, last, n``: the rows that lie in the windows starting from ``first`` to ``last``.
+
+    Rows with a null time are ignored. Windows that end at or before ``closed`` are left out (none
+    where it is null).
+    """
+    if size <= 0 or slide <= 0:
+        raise ValueError("size and slide must be positive")
+    t = F.col(time_col).cast("bigint")
+    behind = t - F.lit(size)
+    if closed is not None:
+        behind = F.greatest(behind, closed - F.lit(size))
+    first, last = behind - F.pmod(behind, F.lit(slide)) + F.lit(slide), t - F.pmod(t, F.lit(slide))
+    spans = df.where(t.isNotNull()).groupBy(*_cols(keys), first.alias("first"), last.alias("last"))
+    return spans.agg(F.count(F.lit(1)).alias("n")).where(F.col("first") <= F.col("last"))
+
+
+def count_runs(spans: DataFrame, keys: str | Sequence[str], size: int, slide: int, count_col: str = "cnt") -> DataFrame:
+    """``keys..., block, first, until, count_col``: the windows starting from ``first`` to before ``until`` that
+    hold ``count_col`` rows of a key each; windows without any are left out. ``block`` is the start of the
+    ``block_length`` that the run lies in."""
+    keys, length = _cols(keys), block_length(size, slide)
+    blocks = F.sequence(*[F.col(c) - F.pmod(F.col(c), F.lit(length)) for c in ("first", "last")], F.lit(length).cast("bigint"))
+    within = spans.select(*keys, "first", "last", "n", F.explode(blocks).alias("block"))
+    end = F.col("block") + F.lit(length)
+    begins = F.struct(F.greatest("first", "block").alias("first"), F.col("n").alias("change"))
+    ends = F.struct((F.col("last") + F.lit(slide)).alias("first"), (-F.col("n")).alias("change"))
+    changes = within.select(*keys, "block", F.inline(F.when(F.col("last") + F.lit(slide) < end, F.array(begins, ends)).otherwise(F.array(begins))))
+    order = Window.partitionBy(*keys, "block").orderBy("first")
+    runs = changes.select(
+        *keys,
+        "block",
+        "first",
+        F.coalesce(F.lead("first").over(order), end).alias("until"),
+        F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(count_col),
+    )
+    # Of several changes at one place, only the last has windows before the next.
+    return runs.where((F.col("first") < F.col("until")) & (F.col(count_col) > 0))
+
+
+def block_length(size: int, slide: int) -> int:
+    """The time that one block of windows covers: at least ``size``, so that a span meets two blocks at most."""
+    return -(-size // slide) * slide
+
+
+def _windows(runs: DataFrame, slide: int) -> DataFrame:
+    """Every single window of ``runs`` as ``w_start``."""
+    starts = F.sequence(F.col("first"), F.col("until") - F.lit(slide), F.lit(slide).cast("bigint"))
+    return runs.withColumn(WINDOW_START, F.explode(starts)).drop("block", "first", "until")
+
+
 def window_counts(
-    df: DataFrame,
-    time_col: str,
-    keys: str | Sequence[str],
-    size: int,
-    slide: int,
-    count_col: str = "cnt",
-    pre_aggregate: bool = True,
+    df: DataFrame, time_col: str, keys: str | Sequence[str], size: int, slide: int, count_col: str = "cnt"
 ) -> DataFrame:
     """Rows per (window start, keys) for every window holding at least one row.
 
     Rows with a null time are ignored; null keys form their own group. Output columns are
     ``keys..., w_start, count_col`` with ``w_start`` in the unit of ``time_col``.
     """
-    if size <= 0 or slide <= 0:
-        raise ValueError("size and slide must be positive")
-    keys = _cols(keys)
-    t = F.col(time_col)
-    timed = df.where(t.isNotNull())
+    keys, spans = _cols(keys), window_spans(df, time_col, keys, size, slide)
     if slide == size:
-        starts = timed.select(*keys, (t - F.pmod(t, F.lit(slide))).alias(WINDOW_START))
-        return starts.groupBy(*keys, WINDOW_START).agg(F.count(F.lit(1)).alias(count_col))
-    if pre_aggregate and size % slide == 0:
-        k = size // slide
-        pane = (t - F.pmod(t, F.lit(slide))).alias("_pane")
-        panes = timed.groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("_n"))
-        fanned = panes.select(
-            *keys,
-            F.explode(
-                F.sequence(F.col("_pane") - (k - 1) * slide, F.col("_pane"), F.lit(slide).cast("bigint"))
-            ).alias(WINDOW_START),
-            "_n",
-        )
-        return fanned.groupBy(*keys, WINDOW_START).agg(F.sum("_n").alias(count_col))
-    # General case: the windows holding t start at multiples of slide in (t - size, t].
-    last = t - F.pmod(t, F.lit(slide))
-    first = last - F.lit(((size - 1) // slide) * slide)
-    step = F.lit(slide).cast("bigint")
-    fanned = timed.select(*keys, F.explode(F.sequence(first, last, step)).alias("_s"))
-    fanned = fanned.where(F.col("_s") > t - size).withColumnRenamed("_s", WINDOW_START)
-    return fanned.groupBy(*keys, WINDOW_START).agg(F.count(F.lit(1)).alias(count_col))
+        return spans.select(*keys, F.col("first").alias(WINDOW_START), F.col("n").alias(count_col))
+    return _windows(count_runs(spans, keys, size, slide, count_col), slide).select(*keys, WINDOW_START, count_col)
 
 
 def top_n_per_group(
