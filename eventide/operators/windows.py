@@ -19,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.lookup import lookup_join
+from eventide.session import save_intermediate
+
 WINDOW_START = "w_start"
 
 
@@ -93,6 +96,25 @@ def window_counts(
     return _windows(count_runs(spans, keys, size, slide, count_col), slide).select(*keys, WINDOW_START, count_col)
 
 
+def top_n_per_window(
+    spans: DataFrame, key: str, size: int, slide: int, n: int, count_col: str = "cnt", groups: Sequence[str] = ()
+) -> DataFrame:
+    """The ``n`` keys with the most rows in each window, within each of ``groups``, ranked as by ``top_n_per_group``.
+
+    The keys whose lowest counts over a block of windows are the ``n`` highest set a floor: no window of the
+    block ranks a key below it. Only the runs at or above their floor are listed window by window.
+    """
+    groups = list(groups)
+    runs = count_runs(spans, [*groups, key], size, slide, count_col)
+    whole = F.sum(F.col("until") - F.col("first")) == F.lit(block_length(size, slide))
+    lowest = runs.groupBy(*groups, key, "block").agg(F.min(count_col).alias("floor"), whole.alias("whole")).where("whole")
+    floors = top_n_per_group(lowest, [*groups, "block"], "floor", key, n).where(F.col("rk") == n)
+    floors = save_intermediate(floors.select(*groups, "block", "floor"), "window-floors")
+    # A null group finds no floor, so all of its runs are ranked.
+    high = lookup_join(runs, floors, [*groups, "block"]).where(F.col("floor").isNull() | (F.col(count_col) >= F.col("floor")))
+    return top_n_per_group(_windows(high.drop("floor"), slide), [WINDOW_START, *groups], count_col, key, n)
+
+
 def top_n_per_group(
     df: DataFrame,
     group_cols: str | Sequence[str],

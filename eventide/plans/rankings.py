@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_seconds, instant_from_seconds, utc_text_from_seconds
-from eventide.operators.windows import WINDOW_START, top_n_per_group, window_counts
+from eventide.operators.windows import WINDOW_START, top_n_per_group, top_n_per_window, window_counts, window_spans
 from eventide.sources.sinks import conform
 from eventide.sources.tables import read_table
 
@@ -34,8 +34,10 @@ def views(behavior: DataFrame, behavior_value: str = "pv") -> DataFrame:
     return behavior.where((F.col("behavior") == behavior_value) & F.col("timestamp").isNotNull())
 
 
-def _ranked(counts: DataFrame, group: list[str], key: str, count_col: str, n: int) -> DataFrame:
-    ranked = top_n_per_group(counts, [WINDOW_START] + group, count_col, key, n)
+def _ranked(rows: DataFrame, time_col: str, groups: list[str], key: str, size: str, slide: str, count_col: str, n: int) -> DataFrame:
+    size_s, slide_s = duration_seconds(size), duration_seconds(slide)
+    spans = window_spans(rows, time_col, [*groups, key], size_s, slide_s)
+    ranked = top_n_per_window(spans, key, size_s, slide_s, n, count_col, groups)
     return ranked.withColumn(WINDOW_START, utc_text_from_seconds(WINDOW_START))
 
 
@@ -47,16 +49,13 @@ def hot_items(
     behavior_value: str = "pv",
 ) -> DataFrame:
     """The ``n`` most viewed items of each sliding window, in the hot-item sink schema."""
-    counts = window_counts(
-        views(behavior, behavior_value), "timestamp", "itemid", duration_seconds(size), duration_seconds(slide), "itemCount"
-    )
-    return conform(_ranked(counts, [], "itemid", "itemCount", n), HOT_ITEM_SINK)
+    ranked = _ranked(views(behavior, behavior_value), "timestamp", [], "itemid", size, slide, "itemCount", n)
+    return conform(ranked, HOT_ITEM_SINK)
 
 
 def top_urls(views_log: DataFrame, n: int = 3, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
     """The ``n`` most requested URLs of each sliding window, in the view sink schema."""
-    counts = window_counts(views_log, "eventTime", "url", duration_seconds(size), duration_seconds(slide), "viewCount")
-    return conform(_ranked(counts, [], "url", "viewCount", n), VIEW_SINK)
+    return conform(_ranked(views_log, "eventTime", [], "url", size, slide, "viewCount", n), VIEW_SINK)
 
 
 def item_window_counts(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
@@ -86,25 +85,21 @@ def url_window_counts(views_log: DataFrame, size: str = "10 minutes", slide: str
 def hot_items_daily(behavior: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most viewed items of each UTC day (a tumbling one-day window)."""
     counts = window_counts(views(behavior), "timestamp", "itemid", 86400, 86400, "itemCount")
-    return conform(_ranked(counts, [], "itemid", "itemCount", n), HOT_ITEM_SINK)
+    ranked = top_n_per_group(counts, WINDOW_START, "itemCount", "itemid", n)
+    return conform(ranked.withColumn(WINDOW_START, utc_text_from_seconds(WINDOW_START)), HOT_ITEM_SINK)
 
 
 def hot_items_by_category(
     behavior: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes"
 ) -> DataFrame:
     """The ``n`` most viewed items of each window within each category (the row's own category)."""
-    counts = window_counts(
-        views(behavior), "timestamp", ["categoryId", "itemid"], duration_seconds(size), duration_seconds(slide), "itemCount"
-    )
-    return conform(_ranked(counts, ["categoryId"], "itemid", "itemCount", n), HOT_ITEM_BY_CATEGORY_SINK)
+    ranked = _ranked(views(behavior), "timestamp", ["categoryId"], "itemid", size, slide, "itemCount", n)
+    return conform(ranked, HOT_ITEM_BY_CATEGORY_SINK)
 
 
 def hot_categories(behavior: DataFrame, n: int = 3, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """The ``n`` most viewed categories of each sliding window."""
-    counts = window_counts(
-        views(behavior), "timestamp", "categoryId", duration_seconds(size), duration_seconds(slide), "categoryCount"
-    )
-    return conform(_ranked(counts, [], "categoryId", "categoryCount", n), HOT_CATEGORY_SINK)
+    return conform(_ranked(views(behavior), "timestamp", [], "categoryId", size, slide, "categoryCount", n), HOT_CATEGORY_SINK)
 
 
 def hot_item_changes(
@@ -118,8 +113,8 @@ def hot_item_changes(
     ranking. Only the ranked rows (``n`` per window) are joined, so the join is small.
     """
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    counts = window_counts(views(behavior), "timestamp", "itemid", size_s, slide_s, "itemCount")
-    ranked = top_n_per_group(counts, [WINDOW_START], "itemCount", "itemid", n)
+    spans = window_spans(views(behavior), "timestamp", "itemid", size_s, slide_s)
+    ranked = top_n_per_window(spans, "itemid", size_s, slide_s, n, "itemCount")
     cur = ranked.select("itemid", WINDOW_START, "rk", "itemCount").alias("c")
     prev = ranked.select(
         "itemid", (F.col(WINDOW_START) + F.lit(slide_s)).alias(WINDOW_START), "rk", "itemCount"
@@ -131,7 +126,7 @@ def hot_item_changes(
     left = F.col(f"c.{WINDOW_START}").isNull()
     start = F.coalesce(F.col(f"c.{WINDOW_START}"), F.col(f"p.{WINDOW_START}"))
     # Leaves are reported up to the last window holding a view, not in the one after it.
-    last = counts.agg(F.max(WINDOW_START)).first()[0]
+    last = spans.agg(F.max("last")).first()[0]
     if last is None:
         return behavior.sparkSession.createDataFrame([], HOT_ITEM_CHANGES)
     changed = both.where(entered | (left & (start <= F.lit(last)))).select(
