@@ -90,26 +90,48 @@ def window_counts(
     Rows with a null time are ignored; null keys form their own group. Output columns are
     ``keys..., w_start, count_col`` with ``w_start`` in the unit of ``time_col``.
     """
-    keys, spans = _cols(keys), window_spans(df, time_col, keys, size, slide)
+    return span_window_counts(window_spans(df, time_col, keys, size, slide), keys, size, slide, count_col)
+
+
+def span_window_counts(spans: DataFrame, keys: str | Sequence[str], size: int, slide: int, count_col: str = "cnt") -> DataFrame:
+    """``window_counts`` of rows given as spans; a key may hold a span several times."""
+    keys = _cols(keys)
     if slide == size:
-        return spans.select(*keys, F.col("first").alias(WINDOW_START), F.col("n").alias(count_col))
+        return spans.groupBy(*keys, F.col("first").alias(WINDOW_START)).agg(F.sum("n").alias(count_col))
     return _windows(count_runs(spans, keys, size, slide, count_col), slide).select(*keys, WINDOW_START, count_col)
 
 
+def window_floors(
+    spans: DataFrame, key: str, size: int, slide: int, n: int, groups: Sequence[str] = ()
+) -> DataFrame:
+    """``groups..., block, floor``: a count that ``n`` keys or more reach in every window of a block."""
+    groups = list(groups)
+    runs = count_runs(spans, [*groups, key], size, slide, "floor")
+    whole = F.sum(F.col("until") - F.col("first")) == F.lit(block_length(size, slide))
+    lowest = runs.groupBy(*groups, key, "block").agg(F.min("floor").alias("floor"), whole.alias("whole")).where("whole")
+    ranked = top_n_per_group(lowest, [*groups, "block"], "floor", key, n)
+    return ranked.where(F.col("rk") == n).select(*groups, "block", "floor")
+
+
 def top_n_per_window(
-    spans: DataFrame, key: str, size: int, slide: int, n: int, count_col: str = "cnt", groups: Sequence[str] = ()
+    spans: DataFrame,
+    key: str,
+    size: int,
+    slide: int,
+    n: int,
+    count_col: str = "cnt",
+    groups: Sequence[str] = (),
+    floors: DataFrame | None = None,
 ) -> DataFrame:
     """The ``n`` keys with the most rows in each window, within each of ``groups``, ranked as by ``top_n_per_group``.
 
-    The keys whose lowest counts over a block of windows are the ``n`` highest set a floor: no window of the
-    block ranks a key below it. Only the runs at or above their floor are listed window by window.
+    No window ranks a key below its floor, so only the runs that reach it are listed window by window.
+    ``floors`` holds the saved ``window_floors``, where the caller removes them afterwards.
     """
     groups = list(groups)
+    if floors is None:
+        floors = save_intermediate(window_floors(spans, key, size, slide, n, groups), "window-floors")
     runs = count_runs(spans, [*groups, key], size, slide, count_col)
-    whole = F.sum(F.col("until") - F.col("first")) == F.lit(block_length(size, slide))
-    lowest = runs.groupBy(*groups, key, "block").agg(F.min(count_col).alias("floor"), whole.alias("whole")).where("whole")
-    floors = top_n_per_group(lowest, [*groups, "block"], "floor", key, n).where(F.col("rk") == n)
-    floors = save_intermediate(floors.select(*groups, "block", "floor"), "window-floors")
     # A null group finds no floor, so all of its runs are ranked.
     high = lookup_join(runs, floors, [*groups, "block"]).where(F.col("floor").isNull() | (F.col(count_col) >= F.col("floor")))
     return top_n_per_group(_windows(high.drop("floor"), slide), [WINDOW_START, *groups], count_col, key, n)

@@ -61,7 +61,11 @@ def top_urls(views_log: DataFrame, n: int = 3, size: str = "10 minutes", slide:
 def item_window_counts(behavior: DataFrame, size: str = "1 hour", slide: str = "5 minutes") -> DataFrame:
     """View count of every item in every sliding window that holds one of its views."""
     size_s = duration_seconds(size)
-    counts = window_counts(views(behavior), "timestamp", "itemid", size_s, duration_seconds(slide), "itemCount")
+    return item_counts(window_counts(views(behavior), "timestamp", "itemid", size_s, duration_seconds(slide), "itemCount"), size_s)
+
+
+def item_counts(counts: DataFrame, size_s: int) -> DataFrame:
+    """Window counts of items with both window bounds as instants, in the schema of their table."""
     return conform(
         counts.withColumn("w_end", instant_from_seconds(F.col(WINDOW_START) + size_s)).withColumn(
             WINDOW_START, instant_from_seconds(WINDOW_START)

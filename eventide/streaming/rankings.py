@@ -4,122 +4,74 @@ A counted row is left out of each of its windows whose end is at or behind the r
 own watermark, and still counts in its other windows. Each window's final result is
 emitted once, when the watermark passes its end, or when a bounded input ends.
 
-Admission pre-aggregates each micro-batch by (key, slide-sized pane, first open window),
-so a hot key is fanned out to its windows once per pane, not once per row; the stateful
-query sums the partial counts per (window end, key) in Spark's state store and appends
-each window when it closes. All of a window's keys close in the same micro-batch, so the
-top-N ranking of a window is exact within that batch's output.
+Admission counts each micro-batch by key and span of windows (see ``operators.windows``), with
+the late windows cut off. Spans are what stays open between batches: each batch cuts them where
+its watermark closes the windows, counts the closed part as a table would be counted, and keeps
+the rest. A key so has one open row for each slide, however many windows overlap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.time import duration_seconds, instant_from_seconds, utc_text_from_seconds
-from eventide.operators.windows import WINDOW_START, top_n_per_group
-from eventide.plans.rankings import HOT_ITEM_SINK, ITEM_COUNTS, VIEW_SINK, views
+from eventide.operators.windows import WINDOW_START, span_window_counts, top_n_per_window, window_floors, window_spans
+from eventide.plans.rankings import HOT_ITEM_SINK, VIEW_SINK, item_counts, views
+from eventide.session import discard, save_intermediate
 from eventide.sources.sinks import conform
-from eventide.streaming import relay as R
 from eventide.streaming.admission import WATERMARK, Admission
-from eventide.streaming.runner import WatermarkedJob
-
-W_END = "w_end"
-PARTIAL = "n"
-
-
-def open_window_partials(rows: DataFrame, time_col: str, keys: Sequence[str], size: int, slide: int) -> DataFrame:
-    """Per (keys, window end): rows of this batch that count in the window.
-
-    A row at time ``t`` belongs to the windows starting at multiples of ``slide`` in
-    ``(t - size, t]``; it counts in those whose end ``start + size`` is after its
-    ``watermark`` (all of them when the watermark is null).
-    """
-    if size % slide:
-        raise ValueError("the window size must be a multiple of the slide")
-    keys = list(keys)
-    t, wm = F.col(time_col), F.col(WATERMARK)
-    pane = t - F.pmod(t, F.lit(slide))
-    first = pane - F.lit((size // slide - 1) * slide)
-    # Smallest start s, a multiple of slide, with s + size > watermark.
-    behind = wm - F.lit(size)
-    open_from = behind - F.pmod(behind, F.lit(slide)) + F.lit(slide)
-    lo = F.greatest(first, open_from)
-    grouped = rows.where(t.isNotNull()).groupBy(*keys, pane.alias("_pane"), lo.alias("_lo")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    fanned = grouped.where(F.col("_lo") <= F.col("_pane")).select(
-        *keys, F.explode(F.sequence("_lo", "_pane", F.lit(slide).cast("bigint"))).alias("_s"), "_n"
-    )
-    return fanned.groupBy(*keys, (F.col("_s") + F.lit(size)).alias(W_END)).agg(F.sum("_n").alias(PARTIAL))
-
-
-def window_totals(relay_stream: DataFrame, keys: Sequence[str], count_col: str) -> DataFrame:
-    """Stateful step: sum the partial counts per (window end, keys) and append each
-    window when Spark's watermark (held to the exact one) passes its end."""
-    rows = R.watermarked(relay_stream, instant_from_seconds(W_END))
-    return rows.groupBy(R.EVENT_TIME, *keys).agg(F.sum(PARTIAL).alias(count_col))
-
-
-def _window_start(size: int) -> Column:
-    return F.unix_seconds(F.col(R.EVENT_TIME)) - F.lit(size)
-
-
-class RankingSink:
-    """Writes the top ``n`` keys of each closed window, one folder per micro-batch."""
-
-    def __init__(self, out_dir: str, key: str, count_col: str, size: int, n: int, schema: str):
-        self.out_dir, self.key, self.count_col, self.size, self.n, self.schema = out_dir, key, count_col, size, n, schema
-
-    def __call__(self, closed: DataFrame, batch_id: int) -> None:
-        counted = closed.where(F.col(self.count_col) > 0).withColumn(WINDOW_START, _window_start(self.size))
-        ranked = top_n_per_group(counted, [WINDOW_START], self.count_col, self.key, self.n)
-        ranked = ranked.withColumn(WINDOW_START, utc_text_from_seconds(WINDOW_START))
-        R.write_once(conform(ranked, self.schema), f"{self.out_dir}/{batch_id:012d}")
-
-
-class CountSink:
-    """Writes every closed (window, key) count, one folder per micro-batch."""
-
-    def __init__(self, out_dir: str, count_col: str, size: int, schema: str):
-        self.out_dir, self.count_col, self.size, self.schema = out_dir, count_col, size, schema
-
-    def __call__(self, closed: DataFrame, batch_id: int) -> None:
-        counted = closed.where(F.col(self.count_col) > 0).select(
-            "*",
-            instant_from_seconds(_window_start(self.size)).alias(WINDOW_START),
-            F.col(R.EVENT_TIME).alias("w_end"),
-        )
-        R.write_once(conform(counted, self.schema), f"{self.out_dir}/{batch_id:012d}")
+from eventide.streaming.open_events import Append, Keep, OpenEventsJob
 
 
 def _window_job(
     spark: SparkSession,
     source: DataFrame,
     work_dir: str,
-    counted: callable,
+    counted: Callable[[DataFrame], DataFrame],
     time_col: str,
     key: str,
     size: int,
     slide: int,
     delay: int,
-    count_col: str,
-    sink,
+    deliver: Callable[[DataFrame, Callable[[DataFrame], None]], None],
+    out_dir: str,
     name: str,
-) -> WatermarkedJob:
-    payload = f"{key} STRING, {W_END} BIGINT, {PARTIAL} BIGINT"
+) -> OpenEventsJob:
+    """``deliver(spans, append)`` passes the results of closed windows, given as spans, to ``append``."""
     admission = Admission(
         relay=f"{work_dir}/relay",
-        payload=payload,
+        payload=f"{key} STRING, first BIGINT, last BIGINT, n BIGINT",
         time_col=time_col,
         delay=delay,
         events=lambda batch: batch.where(F.col(time_col).isNotNull()),
-        admit=lambda rows: open_window_partials(counted(rows), time_col, [key], size, slide),
+        admit=lambda rows: window_spans(counted(rows), time_col, key, size, slide, F.col(WATERMARK)),
         to_timestamp=instant_from_seconds,
     )
-    return WatermarkedJob(spark, source, work_dir, admission, lambda s: window_totals(s, [key], count_col), sink, name)
+
+    def settle(spans: DataFrame, since: Column, until: Column, append: Append, keep: Keep) -> None:
+        ended = until - F.lit(size)
+        open_from = ended - F.pmod(ended, F.lit(slide)) + F.lit(slide)
+        closed = spans.where(F.col("first") < open_from).withColumn("last", F.least("last", open_from - F.lit(slide)))
+        deliver(closed, lambda rows: append(out_dir, rows))
+        still = spans.where(until.isNull() | (F.col("last") >= open_from)).withColumn("first", F.greatest("first", open_from))
+        keep(still.groupBy(key, "first", "last").agg(F.sum("n").alias("n")))
+
+    return OpenEventsJob(spark, source, work_dir, admission, settle, name)
+
+
+def _top_n(key: str, size: int, slide: int, n: int, count_col: str, schema: str):
+    """Delivers the ``n`` first keys of each closed window."""
+
+    def deliver(closed: DataFrame, append: Callable[[DataFrame], None]) -> None:
+        floors = save_intermediate(window_floors(closed, key, size, slide, n), "window-floors")
+        ranked = top_n_per_window(closed, key, size, slide, n, count_col, floors=floors)
+        append(conform(ranked.withColumn(WINDOW_START, utc_text_from_seconds(WINDOW_START)), schema))
+        discard(floors)
+
+    return deliver
 
 
 def hot_items_stream(
@@ -132,15 +84,15 @@ def hot_items_stream(
     slide: str = "5 minutes",
     delay: str = "5 seconds",
     behavior_value: str = "pv",
-) -> WatermarkedJob:
+) -> OpenEventsJob:
     """The ``n`` most viewed items of each sliding window of a behaviour stream, each
     window's final ranking appended once to ``out_dir`` in the hot-item sink schema.
     Every row with a time moves the watermark, whatever its behaviour."""
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    sink = RankingSink(out_dir, "itemid", "itemCount", size_s, n, HOT_ITEM_SINK)
+    deliver = _top_n("itemid", size_s, slide_s, n, "itemCount", HOT_ITEM_SINK)
     return _window_job(
         spark, behavior, work_dir, lambda rows: views(rows, behavior_value), "timestamp", "itemid",
-        size_s, slide_s, duration_seconds(delay), "itemCount", sink, "hot_items",
+        size_s, slide_s, duration_seconds(delay), deliver, out_dir, "hot_items",
     )
 
 
@@ -153,14 +105,14 @@ def top_urls_stream(
     size: str = "10 minutes",
     slide: str = "5 seconds",
     delay: str = "5 seconds",
-) -> WatermarkedJob:
+) -> OpenEventsJob:
     """The ``n`` most requested URLs of each sliding window of a view-log stream, appended
     once per window to ``out_dir`` in the view sink schema."""
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    sink = RankingSink(out_dir, "url", "viewCount", size_s, n, VIEW_SINK)
+    deliver = _top_n("url", size_s, slide_s, n, "viewCount", VIEW_SINK)
     return _window_job(
         spark, page_views, work_dir, lambda rows: rows, "eventTime", "url",
-        size_s, slide_s, duration_seconds(delay), "viewCount", sink, "top_urls",
+        size_s, slide_s, duration_seconds(delay), deliver, out_dir, "top_urls",
     )
 
 
@@ -173,11 +125,14 @@ def item_window_counts_stream(
     slide: str = "5 minutes",
     delay: str = "5 seconds",
     behavior_value: str = "pv",
-) -> WatermarkedJob:
+) -> OpenEventsJob:
     """The final view count of every item in every sliding window, appended once."""
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    sink = CountSink(out_dir, "itemCount", size_s, ITEM_COUNTS)
+
+    def deliver(closed: DataFrame, append: Callable[[DataFrame], None]) -> None:
+        append(item_counts(span_window_counts(closed, "itemid", size_s, slide_s, "itemCount"), size_s))
+
     return _window_job(
         spark, behavior, work_dir, lambda rows: views(rows, behavior_value), "timestamp", "itemid",
-        size_s, slide_s, duration_seconds(delay), "itemCount", sink, "item_window_counts",
+        size_s, slide_s, duration_seconds(delay), deliver, out_dir, "item_window_counts",
     )

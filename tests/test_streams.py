@@ -12,7 +12,7 @@ import pytest
 
 from eventide.sources.tables import SCHEMAS, read_stream_table
 from eventide.streaming.patterns import PAID_ROWS, TIMEOUT_ROWS, login_alerts_stream, order_timeouts_stream
-from eventide.streaming.rankings import hot_items_stream, item_window_counts_stream
+from eventide.streaming.rankings import hot_items_stream, item_window_counts_stream, top_urls_stream
 from eventide.streaming.runner import read_sink
 from eventide.plans.logins import ALERT
 from eventide.plans.rankings import HOT_ITEM_SINK, ITEM_COUNTS
@@ -206,3 +206,11 @@ def test_stream_order_matching_matches_brute_force(spark, tmp_path):
 def test_watermark_helper_skips_copies(delay, expected):
     rows = [("x", 100, 1), ("x", 100, 1), ("x", 99, 2), ("x", 103, 2), ("x", 1, 3)]
     assert [wm for _, wm in _watermarks(rows, lambda r: r[1], delay)] == expected
+
+
+def test_open_windows_take_one_row_for_each_slide(spark, tmp_path):
+    """Requests of 100 seconds lie in 139 windows that are open; 20 rows, one for each slide, wait for them."""
+    _arrive(spark, str(tmp_path / "input"), [(None, None, t, "GET", "/a", t) for t in range(1000, 1100)], "page_views", 0)
+    source = read_stream_table(spark, f"{tmp_path}/input/*", "page_views")
+    top_urls_stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out")).run_available()
+    assert spark.read.parquet(f"{tmp_path}/job/open/*").count() == 20
