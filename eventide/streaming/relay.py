@@ -1,31 +1,20 @@
-"""The relay between a stream's admission step and its stateful step.
+"""Working folders between the steps of a stream's micro-batches.
 
 Spark's event-time watermark is set once per micro-batch, from the rows of earlier
 batches. The jobs here define lateness per row: a row's watermark is set by every row
-that arrived before it, in the same batch or an earlier one. So each watermarked stream
-runs as two queries:
-
-1. an admission query (``foreachBatch``) gives every row its exact watermark, drops what
-   is late, and writes the admitted rows to a relay folder, then one *beat* row: the
-   exact watermark after the batch;
-2. a stateful query reads the relay folder as a file stream and keeps Spark's own
-   state store, timers and append-mode eviction.
-
-The stateful query reads the relay once and splits it in two branches, each with its
-own ``withWatermark``: admitted rows on their event column, beats on the exact
-watermark. Spark takes the minimum of the two, so windows close exactly when the
-per-row watermark passes them, and no admitted row is ever behind Spark's watermark.
+that arrived before it, in the same batch or an earlier one. So admission gives every row its
+exact watermark, drops what is late, and writes the admitted rows to a relay folder, then one
+*beat* row: the exact watermark after the batch. The next batch goes on from that beat.
 
 Layout of a relay folder, one pair of folders per admission batch::
 
     <relay>/<batch>-data/   admitted rows (kind = 'data')
     <relay>/<batch>-beat/   one row (kind = 'beat'): running max event time and watermark
-    <relay>/end/            one row (kind = 'end') once a bounded input is exhausted
 
 A batch's beat is written after its data is complete, so a listing that sees the beat
 sees all of the batch's rows. Each folder is moved in whole once it is written, and not
 written again when it is there, so a batch that is run again after a failure adds nothing
-twice. Folders that both queries have finished with are removed; the latest beat stays.
+twice. Folders that the job has finished with are removed; the latest beat stays.
 """
 
 from __future__ import annotations
@@ -41,20 +30,14 @@ DATA = "data"
 BEAT = "beat"
 END = "end"
 KIND = "kind"
-EVENT_TIME = "wm_time"  # TIMESTAMP the stateful step watermarks on
+EVENT_TIME = "wm_time"  # the exact watermark as a TIMESTAMP
 RUNNING_MAX = "running_max"  # greatest event time so far, in the stream's own unit
-# Far-future watermark written when a bounded input ends: closes every window and timer.
-END_OF_TIME = "9999-12-31 23:59:59"
 
 
 def batch_dir(relay: str, batch_id: int, part: str) -> str:
     return f"{relay}/{batch_id:012d}-{part}"
 
 
-def end_dir(relay: str) -> str:
-    return f"{relay}/{END}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through the Hadoop file system of the path."""
     jvm = spark.sparkContext._jvm
@@ -155,34 +138,3 @@ def conform_relay(df: DataFrame, payload: str) -> DataFrame:
     return df.select(
         *[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name) for f in st.fields]
     )
-
-
-def mark_end_of_input(spark: SparkSession, relay: str, payload: str) -> None:
-    """Record that a bounded input is exhausted: a watermark past every window and timer."""
-    end = spark.range(1).select(
-        F.lit(END).alias(KIND), F.to_timestamp(F.lit(END_OF_TIME)).alias(EVENT_TIME)
-    )
-    write_once(conform_relay(end, payload), end_dir(relay))
-
-
-def read_relay(spark: SparkSession, relay: str, payload: str) -> DataFrame:
-    """The relay folder as a file stream (new batch folders are picked up as they appear)."""
-    return spark.readStream.schema(relay_schema(payload)).parquet(f"{relay}/*")
-
-
-def watermarked(relay_stream: DataFrame, data_time: Column) -> DataFrame:
-    """Admitted rows with Spark's watermark held to the exact per-row watermark.
-
-    ``data_time`` (TIMESTAMP) is the column the stateful step groups or times out on. The
-    result has admitted rows only, with ``wm_time = data_time``; its watermark is the
-    minimum of the greatest ``data_time`` and the latest beat.
-    """
-    kind = F.col(KIND)
-    rows = relay_stream.where(kind.isin(DATA, END))
-    rows = rows.withColumn(EVENT_TIME, F.when(kind == END, F.col(EVENT_TIME)).otherwise(data_time))
-    rows = rows.withWatermark(EVENT_TIME, "0 seconds")
-    beats = relay_stream.where(kind.isin(BEAT, END) & F.col(EVENT_TIME).isNotNull())
-    beats = beats.withWatermark(EVENT_TIME, "0 seconds")
-    both = rows.unionByName(beats)
-    # One predicate that reads the event column, so it stays above both watermark nodes.
-    return both.where(F.when(kind == DATA, F.col(EVENT_TIME)).isNotNull())

@@ -1,89 +1,8 @@
-"""Running a watermarked stream: the admission query, the stateful query and the sink.
-
-Both queries keep their own checkpoint below ``work_dir``; starting a job again with the
-same folders resumes where it stopped. A bounded input is run with ``run_available``,
-which processes what is there, and ``end_of_input``, which closes what is still open.
-"""
+"""Reading what the streams have written."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-
-from eventide.streaming import relay as R
-from eventide.streaming.admission import Admission
-
-
-@dataclass
-class WatermarkedJob:
-    """A stream with exact per-row lateness, in two chained queries.
-
-    ``source`` is the raw input stream; ``admission`` its ``foreachBatch`` step;
-    ``stateful`` builds the stateful query over the relay stream; ``sink`` is the
-    ``foreachBatch`` function that writes the stateful query's appended rows.
-    """
-
-    spark: SparkSession
-    source: DataFrame
-    work_dir: str
-    admission: Admission
-    stateful: Callable[[DataFrame], DataFrame]
-    sink: Callable[[DataFrame, int], None]
-    name: str = "stream"
-    _seen: list[list[str]] = field(default_factory=list)
-
-    @property
-    def relay(self) -> str:
-        return self.admission.relay
-
-    def _admission_writer(self):
-        return (
-            self.source.writeStream.queryName(f"{self.name}_admission")
-            .option("checkpointLocation", f"{self.work_dir}/admission-checkpoint")
-            .foreachBatch(self.admission)
-        )
-
-    def _stateful_writer(self):
-        rows = self.stateful(R.read_relay(self.spark, self.relay, self.admission.payload))
-        return (
-            rows.writeStream.queryName(f"{self.name}_state")
-            .outputMode("append")
-            .option("checkpointLocation", f"{self.work_dir}/state-checkpoint")
-            .foreachBatch(self._deliver)
-        )
-
-    def _deliver(self, rows: DataFrame, batch_id: int) -> None:
-        """Pass a batch to the sink, and remove the relay folders that earlier batches have finished with.
-
-        A folder that was there at some batch's delivery is read by the next batch at the latest, and
-        that one is committed when the batch after it is delivered. The folders of the last two
-        admission batches stay, as the next admission needs the latest beat.
-        """
-        self.sink(rows, batch_id)
-        self._seen.append(self.admission.folders.written[:-4])
-        if len(self._seen) > 2:
-            self.admission.folders.remove(self.spark, self._seen.pop(0))
-
-    def start(self, processing_time: str = "10 seconds") -> tuple[StreamingQuery, StreamingQuery]:
-        """Run both queries continuously."""
-        first = self._admission_writer().trigger(processingTime=processing_time).start()
-        second = self._stateful_writer().trigger(processingTime=processing_time).start()
-        return first, second
-
-    def run_available(self) -> None:
-        """Process all input available now through both queries, then stop."""
-        self._admission_writer().trigger(availableNow=True).start().awaitTermination()
-        self._stateful_writer().trigger(availableNow=True).start().awaitTermination()
-        # Both queries have read everything; the last folder written is the latest beat.
-        self.admission.folders.remove(self.spark, self.admission.folders.written[:-1])
-
-    def end_of_input(self) -> None:
-        """The input is exhausted: close every window and timer still open, then stop."""
-        R.mark_end_of_input(self.spark, self.relay, self.admission.payload)
-        self._stateful_writer().trigger(availableNow=True).start().awaitTermination()
 
 
 def read_sink(spark: SparkSession, sink_dir: str, schema: str) -> DataFrame:

@@ -214,3 +214,12 @@ def test_open_windows_take_one_row_for_each_slide(spark, tmp_path):
     source = read_stream_table(spark, f"{tmp_path}/input/*", "page_views")
     top_urls_stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out")).run_available()
     assert spark.read.parquet(f"{tmp_path}/job/open/*").count() == 20
+
+
+@pytest.mark.parametrize("stream", [hot_items_stream])
+def test_open_views_take_one_row_for_each_slide(spark, tmp_path, stream):
+    """Views of 50 minutes lie in 21 windows that are open; 10 rows, one for each slide, wait for them."""
+    _arrive(spark, str(tmp_path / "input"), [("u", "a", "c", "pv", t, t) for t in range(6000, 9000, 20)], "behavior_log", 0)
+    source = read_stream_table(spark, f"{tmp_path}/input/*", "behavior_log")
+    stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out")).run_available()
+    assert spark.read.parquet(f"{tmp_path}/job/open/*").count() == 10
