@@ -216,7 +216,7 @@ def test_open_windows_take_one_row_for_each_slide(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/job/open/*").count() == 20
 
 
-@pytest.mark.parametrize("stream", [hot_items_stream])
+@pytest.mark.parametrize("stream", [hot_items_stream, item_window_counts_stream])
 def test_open_views_take_one_row_for_each_slide(spark, tmp_path, stream):
     """Views of 50 minutes lie in 21 windows that are open; 10 rows, one for each slide, wait for them."""
     _arrive(spark, str(tmp_path / "input"), [("u", "a", "c", "pv", t, t) for t in range(6000, 9000, 20)], "behavior_log", 0)
