@@ -34,26 +34,51 @@ def actions(behavior: DataFrame) -> DataFrame:
     return behavior.where(known).select("userId", "itemid", "timestamp", "seq", weight.alias("weight")).distinct()
 
 
+def meetings(acted: DataFrame, reach: int, *about: str) -> DataFrame:
+    """``one, other``: the items, with their columns ``about``, of two actions of a user that link them."""
+    order = Window.partitionBy("userId", BUCKET).orderBy("timestamp", "seq", "itemid")
+    item = F.struct("itemid", *about)
+    before = F.array(*[F.struct(F.lag(item, k).over(order).alias("item"), F.lag("timestamp", k).over(order).alias("time")) for k in range(1, STEPS + 1)])
+    placed = with_borders(acted.select("userId", "itemid", "timestamp", "seq", *about), "timestamp", reach, later=True, reaches=4)
+    met = placed.select("_copy", "timestamp", item.alias("one"), before.alias("_before")).where(~F.col("_copy"))
+    return met.select("timestamp", "one", F.explode("_before").alias("_p")).where(
+        (F.col("timestamp") - F.col("_p.time") < reach) & (F.col("_p.item.itemid") != F.col("one.itemid"))
+    ).select("one", F.col("_p.item").alias("other"))
+
+
 def item_neighbours(acted: DataFrame, near: str = "6 hours", most: int = NEIGHBOURS) -> DataFrame:
     """``itemid, neighbour, closeness``: the ``most`` closest items of each item.
 
     Two actions of a user link their items when they are less than ``near`` and at most ``STEPS`` actions apart.
     """
     reach = duration_seconds(near)
-    order = Window.partitionBy("userId", BUCKET).orderBy("timestamp", "seq", "itemid")
-    before = F.array(*[F.struct(F.lag("itemid", k).over(order).alias("item"), F.lag("timestamp", k).over(order).alias("time")) for k in range(1, STEPS + 1)])
-    placed = with_borders(acted.select("userId", "itemid", "timestamp", "seq"), "timestamp", reach, later=True, reaches=4)
-    met = placed.select("_copy", "timestamp", F.col("itemid").alias("b"), before.alias("_before")).where(~F.col("_copy"))
-    met = met.select("timestamp", "b", F.explode("_before").alias("_p")).where(
-        (F.col("timestamp") - F.col("_p.time") < reach) & (F.col("_p.item") != F.col("b"))
+    ends = meetings(acted, reach).select(F.explode(F.array("one.itemid", "other.itemid")).alias("itemid"))
+    alone = save_intermediate(ends.groupBy("itemid").agg(F.count(F.lit(1)).alias("links")), "item-links")
+    # The actions carry their items' links, as they are far fewer than the pairs of items.
+    met = meetings(lookup_join(acted, alone, "itemid"), reach, "links")
+    pair = met.select(
+        F.least("one.itemid", "other.itemid").alias("a"), F.greatest("one.itemid", "other.itemid").alias("b"), (F.col("one.links") * F.col("other.links")).alias("links")
     )
-    pair = met.select(F.least("b", "_p.item").alias("a"), F.greatest("b", "_p.item").alias("b"))
-    together = save_intermediate(pair.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")), "items-together")
-    both = together.union(together.select("b", "a", "n")).toDF("itemid", "neighbour", "n")
-    alone = save_intermediate(both.groupBy("itemid").agg(F.sum("n").alias("all")), "item-links")
-    sized = lookup_join(lookup_join(both, alone, "itemid"), alone.toDF("neighbour", "other"), "neighbour")
-    closeness = F.col("n") / F.sqrt(F.col("all") * F.col("other")) * F.col("n") / (F.col("n") + SHRINKAGE)
-    return top_n_per_group(sized.withColumn("closeness", closeness), "itemid", "closeness", "neighbour", most).select("itemid", "neighbour", "closeness")
+    together = pair.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("links").alias("links"))
+    closeness = F.col("n") / F.sqrt("links") * F.col("n") / (F.col("n") + SHRINKAGE)
+    directions = F.array(*[F.struct(F.col(x).alias("itemid"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")])
+    both = together.select(closeness.alias("closeness"), F.inline(directions))
+    return top_n_per_group(both, "itemid", "closeness", "neighbour", most).select("itemid", "neighbour", "closeness")
+
+
+def liked_items(tastes: DataFrame, near: DataFrame, n: int) -> DataFrame:
+    """``userId, itemid, score, rk``: the ``n`` items closest to each user's ``tastes`` that are not among them.
+
+    Each taste goes to its user with all neighbours of its item in one row, and everything else is done there.
+    """
+    lists = near.groupBy("itemid").agg(F.sort_array(F.collect_list(F.struct("closeness", "neighbour"))).alias("near"))
+    # Two plain lists take less room than one of pairs.
+    lists = lists.select("itemid", F.col("near.neighbour").alias("items"), F.col("near.closeness").alias("closeness"))
+    met = tastes.join(lists, "itemid").select("userId", "liking", "itemid", "items", "closeness").repartition("userId")
+    own = F.struct(F.col("itemid").alias("items"), F.lit(None).cast("double").alias("closeness"))
+    met = met.select("userId", "liking", F.inline(F.concat(F.array(own), F.arrays_zip("items", "closeness"))).alias("itemid", "closeness"))
+    scores = met.groupBy("userId", "itemid").agg(F.sum(F.col("liking") * F.col("closeness")).alias("score"), F.max(F.col("closeness").isNull()).alias("_own"))
+    return top_n_per_group(scores.where(~F.col("_own")).drop("_own"), "userId", "score", "itemid", n)
 
 
 def popular_items(acted: DataFrame, n: int) -> DataFrame:
@@ -71,9 +96,7 @@ def recommend(behavior: DataFrame, n: int = 10) -> DataFrame:
     acted = save_intermediate(actions(behavior), "actions")
     tastes = save_intermediate(acted.groupBy("userId", "itemid").agg(F.log1p(F.sum("weight")).alias("liking")), "tastes")
     near = save_intermediate(item_neighbours(acted), "item-neighbours")
-    scores = tastes.join(near, "itemid").groupBy("userId", F.col("neighbour").alias("itemid")).agg(F.sum(F.col("liking") * F.col("closeness")).alias("score"))
-    new = scores.join(tastes.select("userId", "itemid"), ["userId", "itemid"], "left_anti")
-    liked = save_intermediate(top_n_per_group(new, "userId", "score", "itemid", n), "liked-items")
+    liked = save_intermediate(liked_items(tastes, near, n), "liked-items")
 
     # Whoever has fewer gets popular items: among as many as the user has seen and was given, and n more, n are new.
     users = behavior.where(F.col("userId").isNotNull()).select("userId").distinct()

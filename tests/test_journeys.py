@@ -69,6 +69,18 @@ def test_recommendations_beat_the_most_popular_items(spark):
     assert hits > 1.5 * popular, (hits, popular)
 
 
+def test_each_taste_is_shuffled_once_with_all_neighbours_of_its_item(spark):
+    tastes = spark.createDataFrame([("u", "a", 1.0), ("u", "b", 2.0), ("v", "b", 1.0), ("w", "x", 1.0)], "userId string, itemid string, liking double")
+    near = [("a", "b", 0.5), ("a", "c", 0.25), ("b", "a", 0.5), ("b", "c", 0.5), ("b", "d", 0.75)]
+    liked = RE.liked_items(tastes, spark.createDataFrame(near, "itemid string, neighbour string, closeness double"), 2)
+    assert sorted((r.userId, r.rk, r.itemid, r.score) for r in liked.collect()) == [
+        ("u", 1, "d", 1.5), ("u", 2, "c", 1.25), ("v", 1, "d", 0.75), ("v", 2, "a", 0.5)
+    ]
+    # Nothing is shuffled after the neighbours have become rows of their own.
+    plan = liked._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")
+
+
 def test_every_user_gets_ten_new_items(spark, odd):
     behavior = read_table(spark, odd, "behavior_log")
     got = RE.recommend(behavior).collect()
