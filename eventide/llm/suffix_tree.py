@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from eventide.session import discard, dropping_shuffle_files, save_intermediate
 
 COMMON_RUNS = 500_000  # most frequent runs whose terms every task holds
 PART_WORDS = 2_000_000  # words of the corpus for each part of the runs that is handled at once
-TURNS = 4  # in so many turns the runs of texts meet the tree's
+TEXT_TURNS, RUN_TURNS = 3, 2  # texts are scored in so many turns; in each, their runs meet the tree's in so many
 MOST_TASKS = 10_000  # beyond that, a task handles several parts, one after the other
 LEAST = 10  # times a context must be seen
 DIVERGENCE = 3.0  # least gain of a context over its suffix, in nats for each next word it holds
@@ -325,6 +326,11 @@ def _per_text(sums: pa.Table) -> pa.Table:
     )
 
 
+def shares(table: DataFrame, by: Column, turns: int) -> list[DataFrame]:
+    """``table`` in ``turns`` shares, by the remainders of ``by``."""
+    return [table.where(F.pmod(by, F.lit(turns)) == turn) for turn in range(turns)] if turns > 1 else [table]
+
+
 def score_texts(
     docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", common_runs: int = COMMON_RUNS
 ) -> DataFrame:
@@ -356,20 +362,28 @@ def score_texts(
     names = ["id", "training", "slice", "place", "n_tokens", "n_common", "base", "gain", "rest"]
     kinds = [id_type, "boolean", "long", "int", "long", "long", "double", "double", "array<struct<part: int, runs: binary, places: binary>>"]
     schema = pa.schema([(name, pa.null()) for name in names])
-    summed = save_intermediate(texts.mapInArrow(lambda b: _sums(b, *shared.value, length, parts, schema), ", ".join(map(" ".join, zip(names, kinds)))), "text-sums")
-    shared.destroy()
-    lookups = summed.where(F.size("rest") > 0).select("slice", F.inline("rest"))
+    columns = ", ".join(map(" ".join, zip(names, kinds)))
     rare = terms.where(F.col("n") < least).select(part_of("run", parts).alias("part"), "run", "base", "gain")
-    rest = None
-    # One share of the parts after the other, so that only that share's runs lie on disk twice.
-    for turn in range(TURNS):
-        runs_, terms_ = (t.where(F.col("part") % TURNS == turn).groupBy("part") for t in (lookups, rare))
-        found = save_intermediate(runs_.cogroup(terms_).applyInArrow(_looked_up, "slice long, place binary, n binary, base binary, gain binary"), "slice-sums")
-        rest = found if rest is None else rest.union(found)
-    rest = rest.groupBy("slice").applyInArrow(_per_text, "slice long, place int, n_rest long, rest_base double, rest_gain double")
+    scored = []
+    # One share of the texts after the other, so that only that share's runs lie on disk, and only a part of them twice.
+    for texts_ in shares(texts, F.xxhash64("id"), min(TEXT_TURNS, parts)):
+        summed = save_intermediate(texts_.mapInArrow(lambda b: _sums(b, *shared.value, length, parts, schema), columns), "text-sums")
+        lookups = summed.where(F.size("rest") > 0).select("slice", F.inline("rest"))
+        turns = min(RUN_TURNS, parts)
+        found = [
+            save_intermediate(
+                runs_.groupBy("part").cogroup(terms_.groupBy("part")).applyInArrow(_looked_up, "slice long, place binary, n binary, base binary, gain binary"),
+                "slice-sums",
+            )
+            for runs_, terms_ in zip(shares(lookups, F.col("part"), turns), shares(rare, F.col("part"), turns))
+        ]
+        rest = reduce(DataFrame.union, found).groupBy("slice").applyInArrow(_per_text, "slice long, place int, n_rest long, rest_base double, rest_gain double")
+        scored.append(save_intermediate(summed.drop("rest").join(rest, ["slice", "place"], "left").drop("slice", "place"), "text-scores"))
+        discard(summed, *found)
+    shared.destroy()
     unseen = F.col("n_tokens") * F.lit(float(np.log10(0.5)) - norm)
     base = unseen + F.col("base") + F.coalesce("rest_base", F.lit(0.0))
-    return summed.drop("rest").join(rest, ["slice", "place"], "left").select(
+    return reduce(DataFrame.union, scored).select(
         F.col("id").alias(id_col),
         (~F.col("training")).alias("held_out"),
         "n_tokens",

@@ -158,6 +158,22 @@ def test_tree_scores_match_brute_force_with_and_without_shuffled_runs(spark, mon
         assert got == pytest.approx(want)
 
 
+def test_runs_to_look_up_are_kept_for_a_share_of_the_texts_at_a_time(spark, monkeypatch):
+    kept, save = [], suffix_tree.save_intermediate
+
+    def counted(table, name):
+        saved = save(table, name)
+        if name == "text-sums":
+            kept.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(suffix_tree, "PART_WORDS", 100)
+    monkeypatch.setattr(suffix_tree, "save_intermediate", counted)
+    docs = spark.createDataFrame(list(enumerate(sentences(200, 22))), "doc_id long, text string")
+    assert score_texts(docs, F.col("doc_id") % 5 != 0, common_runs=0).count() == sum(kept) == 200
+    assert max(kept) < 100
+
+
 def test_rare_words_are_contexts_in_a_large_corpus(spark):
     # Made-up words: a pair seen 16 times among more than a million others.
     texts = ["some other words " * 20_000] * 20 + ["amber zither"] * 16 + ["amber zither", "zither amber"]
