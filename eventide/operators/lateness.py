@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_BLOCK = 250_000  # few enough that a table of millions of rows keeps many tasks busy
+
 
 def prior_max(
-    df: DataFrame, value_col: str, order_col: str = "seq", out: str = "prior_max", rows_per_block: int = 2_000_000
+    df: DataFrame, value_col: str, order_col: str = "seq", out: str = "prior_max", rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Add ``out``: the greatest non-null ``value_col`` over rows with a smaller ``order_col``."""
     o = F.col(order_col)
@@ -36,7 +38,7 @@ def prior_max(
     return joined.withColumn(out, F.greatest(F.col("_in_block"), F.col("_before"))).drop("_blk", "_in_block", "_before")
 
 
-def late_rows(df: DataFrame, time_col: str, delay: int, seq_col: str = "seq", rows_per_block: int = 2_000_000) -> DataFrame:
+def late_rows(df: DataFrame, time_col: str, delay: int, seq_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Rows whose event time is behind the watermark set by the rows that arrived before
     them, with ``watermark`` and ``lag`` (how far behind) in the unit of ``time_col``."""
     marked = prior_max(df, time_col, seq_col, "_prior", rows_per_block)
@@ -45,7 +47,7 @@ def late_rows(df: DataFrame, time_col: str, delay: int, seq_col: str = "seq", ro
     return late.withColumn("watermark", wm).withColumn("lag", wm - F.col(time_col)).drop("_prior")
 
 
-def on_time_rows(df: DataFrame, time_col: str, delay: int, seq_col: str = "seq", rows_per_block: int = 2_000_000) -> DataFrame:
+def on_time_rows(df: DataFrame, time_col: str, delay: int, seq_col: str = "seq", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """The complement of ``late_rows``, with the row's watermark in ``watermark``."""
     marked = prior_max(df, time_col, seq_col, "_prior", rows_per_block)
     wm = F.col("_prior") - F.lit(delay)

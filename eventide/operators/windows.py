@@ -23,6 +23,7 @@ from eventide.operators.lookup import lookup_join
 from eventide.session import save_intermediate
 
 WINDOW_START = "w_start"
+COUNTED_BLOCKS = 24  # blocks that plain counts take together, as each span cut at a block's end is one more to sort
 
 
 def _cols(keys: str | Sequence[str]) -> list[str]:
@@ -48,13 +49,15 @@ def window_spans(
     return spans.agg(F.count(F.lit(1)).alias("n")).where(F.col("first") <= F.col("last"))
 
 
-def count_runs(spans: DataFrame, keys: str | Sequence[str], size: int, slide: int, count_col: str = "cnt") -> DataFrame:
+def count_runs(
+    spans: DataFrame, keys: str | Sequence[str], size: int, slide: int, count_col: str = "cnt", blocks: int = 1
+) -> DataFrame:
     """``keys..., block, first, until, count_col``: the windows starting from ``first`` to before ``until`` that
     hold ``count_col`` rows of a key each; windows without any are left out. ``block`` is the start of the
-    ``block_length`` that the run lies in."""
-    keys, length = _cols(keys), block_length(size, slide)
-    blocks = F.sequence(*[F.col(c) - F.pmod(F.col(c), F.lit(length)) for c in ("first", "last")], F.lit(length).cast("bigint"))
-    within = spans.select(*keys, "first", "last", "n", F.explode(blocks).alias("block"))
+    stretch of ``blocks`` times ``block_length`` that the run lies in."""
+    keys, length = _cols(keys), blocks * block_length(size, slide)
+    starts = F.sequence(*[F.col(c) - F.pmod(F.col(c), F.lit(length)) for c in ("first", "last")], F.lit(length).cast("bigint"))
+    within = spans.select(*keys, "first", "last", "n", F.explode(starts).alias("block"))
     end = F.col("block") + F.lit(length)
     begins = F.struct(F.greatest("first", "block").alias("first"), F.col("n").alias("change"))
     ends = F.struct((F.col("last") + F.lit(slide)).alias("first"), (-F.col("n")).alias("change"))
@@ -98,7 +101,7 @@ def span_window_counts(spans: DataFrame, keys: str | Sequence[str], size: int, s
     keys = _cols(keys)
     if slide == size:
         return spans.groupBy(*keys, F.col("first").alias(WINDOW_START)).agg(F.sum("n").alias(count_col))
-    return _windows(count_runs(spans, keys, size, slide, count_col), slide).select(*keys, WINDOW_START, count_col)
+    return _windows(count_runs(spans, keys, size, slide, count_col, COUNTED_BLOCKS), slide).select(*keys, WINDOW_START, count_col)
 
 
 def window_floors(

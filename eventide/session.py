@@ -76,14 +76,24 @@ _saved: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # tables writte
 
 
 @contextmanager
-def dropping_shuffle_files(spark: SparkSession):
-    """Remove the shuffle files of what runs inside as soon as it ends, not when the driver next collects garbage."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def setting(spark: SparkSession, key: str, value: str):
+    """Hold one of the session's settings at ``value`` for what runs inside."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(key, before)
+
+
+def dropping_shuffle_files(spark: SparkSession):
+    """Remove the shuffle files of what runs inside as soon as it ends, not when the driver next collects garbage."""
+    return setting(spark, SHUFFLE_CLEANUP, "true")
+
+
+def plain_timestamps(spark: SparkSession):
+    """Write timestamps to Parquet as microseconds, which take half the time of Spark's default to write and to read."""
+    return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def save_intermediate(df: DataFrame, name: str) -> DataFrame:

@@ -47,21 +47,24 @@ class Admission:
         beat_dir = R.batch_dir(self.relay, batch_id, R.BEAT)
         if R.is_complete(spark, beat_dir):
             return
-        batch = batch.persist()
+        if self.side_outputs:
+            batch = batch.persist()
         try:
             for folder, select in self.side_outputs.items():
                 R.write_once(select(batch), f"{folder}/{batch_id:012d}")
             before = R.previous_running_max(spark, self.relay, batch_id)
             events = self.events(batch).persist()
+            # This fills the cache, so that the jobs below don't wait for each other while they do.
+            in_batch = events.select(F.max(self.time_col)).first()[0]
             marked = prior_max(events, self.time_col, self.seq_col, "_in_batch")
             prior = F.greatest(F.col("_in_batch"), F.lit(before).cast("bigint"))
             admitted = self.admit(marked.withColumn(WATERMARK, prior - F.lit(self.delay)).drop("_in_batch"))
             self.folders.write(R.conform_relay(admitted.withColumn(R.KIND, F.lit(R.DATA)), self.payload),
                                R.batch_dir(self.relay, batch_id, R.DATA))
-            in_batch = events.select(F.max(self.time_col)).first()[0]
             running = max([v for v in (before, in_batch) if v is not None], default=None)
             beat_value = F.lit(None) if running is None else self.to_timestamp(F.lit(running - self.delay))
             self.folders.write(R.beat_row(spark, self.payload, running, beat_value), beat_dir)
             events.unpersist()
         finally:
-            batch.unpersist()
+            if self.side_outputs:
+                batch.unpersist()

@@ -25,6 +25,8 @@ from eventide.sources.sinks import conform
 from eventide.streaming.admission import WATERMARK, Admission
 from eventide.streaming.open_events import Append, Keep, OpenEventsJob
 
+VIEW_COLUMNS = ["itemid", "behavior", "timestamp", "seq"]  # of the behaviour log; each micro-batch is cached
+
 
 def _window_job(
     spark: SparkSession,
@@ -91,7 +93,7 @@ def hot_items_stream(
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     deliver = _top_n("itemid", size_s, slide_s, n, "itemCount", HOT_ITEM_SINK)
     return _window_job(
-        spark, behavior, work_dir, lambda rows: views(rows, behavior_value), "timestamp", "itemid",
+        spark, behavior.select(*VIEW_COLUMNS), work_dir, lambda rows: views(rows, behavior_value), "timestamp", "itemid",
         size_s, slide_s, duration_seconds(delay), deliver, out_dir, "hot_items",
     )
 
@@ -111,7 +113,7 @@ def top_urls_stream(
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
     deliver = _top_n("url", size_s, slide_s, n, "viewCount", VIEW_SINK)
     return _window_job(
-        spark, page_views, work_dir, lambda rows: rows, "eventTime", "url",
+        spark, page_views.select("url", "eventTime", "seq"), work_dir, lambda rows: rows, "eventTime", "url",
         size_s, slide_s, duration_seconds(delay), deliver, out_dir, "top_urls",
     )
 
@@ -133,6 +135,6 @@ def item_window_counts_stream(
         append(item_counts(span_window_counts(closed, "itemid", size_s, slide_s, "itemCount"), size_s))
 
     return _window_job(
-        spark, behavior, work_dir, lambda rows: views(rows, behavior_value), "timestamp", "itemid",
+        spark, behavior.select(*VIEW_COLUMNS), work_dir, lambda rows: views(rows, behavior_value), "timestamp", "itemid",
         size_s, slide_s, duration_seconds(delay), deliver, out_dir, "item_window_counts",
     )

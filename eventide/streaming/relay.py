@@ -24,7 +24,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import fresh_subdir
+from eventide.session import fresh_subdir, plain_timestamps
 
 DATA = "data"
 BEAT = "beat"
@@ -81,7 +81,8 @@ def write_once(df: DataFrame, folder: str) -> bool:
         return False
     parent, _, name = folder.rpartition("/")
     staged = fresh_subdir(f"{parent}.staged", name)
-    df.write.parquet(staged)
+    with plain_timestamps(spark):
+        df.write.parquet(staged)
     move_into_place(spark, staged, folder)
     return True
 

@@ -9,6 +9,7 @@ rows far behind the watermark.
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from eventide.sources.tables import SCHEMAS, read_stream_table
 from eventide.streaming.patterns import PAID_ROWS, TIMEOUT_ROWS, login_alerts_stream, order_timeouts_stream
@@ -223,3 +224,12 @@ def test_open_views_take_one_row_for_each_slide(spark, tmp_path, stream):
     source = read_stream_table(spark, f"{tmp_path}/input/*", "behavior_log")
     stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out")).run_available()
     assert spark.read.parquet(f"{tmp_path}/job/open/*").count() == 10
+
+
+def test_view_streams_cache_each_batch_once_with_the_columns_they_use(spark, tmp_path, monkeypatch):
+    cached, persist = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *a: cached.append(df.columns) or persist(df, *a))
+    _arrive(spark, str(tmp_path / "input"), BEHAVIOR[0], "behavior_log", 0)
+    source = read_stream_table(spark, f"{tmp_path}/input/*", "behavior_log")
+    item_window_counts_stream(spark, source, str(tmp_path / "job"), str(tmp_path / "out")).run_available()
+    assert cached == [["itemid", "behavior", "timestamp", "seq"]]
