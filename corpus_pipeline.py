@@ -43,9 +43,10 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id, ids, decoded`` of every document of the mix: its token ids and the text decoded from them.
 
-    A null text counts as empty; repeated documents are encoded each time.
+    A null text counts as empty; repeated documents are encoded each time. The result is written here, as
+    that passes long texts to Python in small batches.
     """
-    return tokenize(docs)
+    return save_intermediate(tokenize(docs), "token-ids")
 
 
 STAGES = [

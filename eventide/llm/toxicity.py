@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.quality import labelled_sample, lasso_logistic
 from eventide.llm.words import SPACE, Words, mix, words_of
-from eventide.session import save_intermediate
+from eventide.session import save_intermediate, small_batches
 
 TRAINING_ROWS = 20_000  # labelled documents that the model is learnt from, at most
 WINDOWS, REACH = 20_000, 4  # training windows, at most, and the tokens on either side of their middle
@@ -265,13 +265,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: s
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     sample = save_intermediate(labelled_sample(texts, labels, "toxic", usable, TRAINING_ROWS), "labelled-texts")
-    telling = telling_features(sample)
-    windows = sample.mapInArrow(lambda b: _windows(b, telling), "features binary, tags binary")
-    rows = windows.orderBy(F.xxhash64("features")).limit(WINDOWS).toPandas()
-    shape = (len(rows), 2 * REACH + 1)
-    features = np.frombuffer(b"".join(rows.features), np.uint64).reshape(*shape, len(BEGINNINGS) + 1)
-    chain = fit_chain(features, np.frombuffer(b"".join(rows.tags), np.uint8).reshape(shape).astype(np.int64))
-    score = fit_document_score(sample.mapInArrow(lambda b: _tag(b, chain), f"label int, {TAGS}"))
+    with small_batches(docs.sparkSession):
+        telling = telling_features(sample)
+        windows = sample.mapInArrow(lambda b: _windows(b, telling), "features binary, tags binary")
+        rows = windows.orderBy(F.xxhash64("features")).limit(WINDOWS).toPandas()
+        shape = (len(rows), 2 * REACH + 1)
+        features = np.frombuffer(b"".join(rows.features), np.uint64).reshape(*shape, len(BEGINNINGS) + 1)
+        chain = fit_chain(features, np.frombuffer(b"".join(rows.tags), np.uint8).reshape(shape).astype(np.int64))
+        score = fit_document_score(sample.mapInArrow(lambda b: _tag(b, chain), f"label int, {TAGS}"))
     tagged = texts.mapInArrow(lambda b: _tag(b, chain), f"id {texts.schema['id'].dataType.simpleString()}, {TAGS}").withColumn("score", score)
     return tagged.select(F.col("id").alias(id_col), "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "spans")
 

@@ -72,6 +72,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "4m"  # of the rows that go to a Python worker at once; 10,000 texts, Spark's usual batch, can be any size
 _saved: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # tables written by this process, with their folders
 
 
@@ -91,6 +92,11 @@ def dropping_shuffle_files(spark: SparkSession):
     return setting(spark, SHUFFLE_CLEANUP, "true")
 
 
+def small_batches(spark: SparkSession):
+    """Bound the bytes of each batch for Python in what runs inside, and so the memory that executors and their workers take."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def plain_timestamps(spark: SparkSession):
     """Write timestamps to Parquet as microseconds, which take half the time of Spark's default to write and to read."""
     return setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -100,10 +106,12 @@ def save_intermediate(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and return it as read back.
 
     This cuts the lineage: lost executors cost a reread, not a recomputation, and later
-    steps read only the columns they use.
+    steps read only the columns they use. A table that this function returned is not written again.
     """
+    if df in _saved:
+        return df
     path = fresh_subdir(checkpoint_root(df.sparkSession), name)
-    with dropping_shuffle_files(df.sparkSession):
+    with dropping_shuffle_files(df.sparkSession), small_batches(df.sparkSession):
         df.write.parquet(path)
     saved = df.sparkSession.read.schema(df.schema).parquet(path)
     _saved[saved] = path
