@@ -107,7 +107,9 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, words, ends = [], 0, 0
 
     def summed() -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        hashes = np.concatenate(held)
+        held.clear()
+        values, counts = np.unique(hashes, return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     for batch in batches:
@@ -117,7 +119,7 @@ def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words += len(held[-1])
             if words > BATCH_WORDS:
                 yield summed()
-                held, words = [], 0
+                words = 0
     if held:
         yield summed()
     if ends:
@@ -154,6 +156,7 @@ def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np
 
     def summed() -> pa.RecordBatch:
         context, lower = (np.concatenate(c) for c in zip(*held))
+        held.clear()
         run, first, counts = np.unique(joined(context, lower).view(np.uint64), return_index=True, return_counts=True)
         cells = packed(parts_of(run, parts), context[first], lower[first], counts.astype(np.int32))
         return pa.RecordBatch.from_arrays(cells, ["part", "context", "lower", "n"])
@@ -169,7 +172,7 @@ def _next_counts(batches: Iterator[pa.RecordBatch], wanted: tuple[np.ndarray, np
             size += len(at)
             if size > BATCH_WORDS:
                 yield summed()
-                held, size = [], 0
+                size = 0
     if held:
         yield summed()
 
@@ -180,6 +183,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def summed() -> pa.RecordBatch:
         context, lower, n = (unpacked(list(c), kind) for c, kind in zip(zip(*held), (np.int64, np.int64, np.int32)))
+        held.clear()
         run = joined(context, lower)
         order = np.argsort(run)
         first = np.flatnonzero(np.diff(run[order], prepend=run[order[0]] - 1)) if len(run) else order
@@ -191,7 +195,6 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, *cells in zip(*(c.to_pylist() for c in batch.columns)):
             if part != current and held:
                 yield summed()
-                held = []
             current = part
             held.append(cells)
     if held:
@@ -306,11 +309,12 @@ def _looked_up(lookups: pa.Table, terms: pa.Table) -> pa.Table:
     values = [np.add.reduceat(terms.column(c).to_numpy()[order], first) if len(run) else np.zeros(0) for c in ("base", "gain")]
     run = run[first]
     out = []
-    for slice_, runs_, places in zip(*(lookups.column(c).to_pylist() for c in ("slice", "runs", "places"))):
-        entry, here = find(run, np.frombuffer(runs_, np.int64))
-        place, own = np.unique(np.cumsum(np.frombuffer(places, np.int32), dtype=np.int32)[here], return_inverse=True)
+    for slice_, runs_, places in zip(*(lookups.column(c) for c in ("slice", "runs", "places"))):
+        # The runs are read where they lie, as a part's can take much of a task's memory.
+        entry, here = find(run, np.frombuffer(runs_.as_buffer(), np.int64))
+        place, own = np.unique(np.cumsum(np.frombuffer(places.as_buffer(), np.int32), dtype=np.int32)[here], return_inverse=True)
         sums = [np.bincount(own, v[entry[here]], len(place)) for v in (values[0] > 0, *values)]
-        out.append((slice_, place.tobytes(), *(s.tobytes() for s in sums)))
+        out.append((slice_.as_py(), place.tobytes(), *(s.tobytes() for s in sums)))
     return pa.table(dict(zip(SLICE_SUMS.names, zip(*out))), SLICE_SUMS) if out else SLICE_SUMS.empty_table()
 
 

@@ -3,9 +3,11 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +176,19 @@ def test_runs_to_look_up_are_kept_for_a_share_of_the_texts_at_a_time(spark, monk
     assert max(kept) < 100
 
 
+def test_runs_to_look_up_are_not_copied():
+    runs, places = np.arange(100_000), np.ones(100_000, np.int32)
+    lookups = pa.table({"slice": list(range(40)), "runs": [runs.tobytes()] * 40, "places": [places.tobytes()] * 40})
+    terms = pa.table({"run": [5, 7], "base": [1.0, 0.0], "gain": [0.5, 0.25]})
+    tracemalloc.start()
+    found = suffix_tree._looked_up(lookups, terms)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("slice").to_pylist() == list(range(40))
+    assert {np.frombuffer(g).tobytes() for g in found.column("gain").to_pylist()} == {np.array([0.5, 0.25]).tobytes()}
+    assert peak < lookups.nbytes / 4
+
+
 def test_rare_words_are_contexts_in_a_large_corpus(spark):
     # Made-up words: a pair seen 16 times among more than a million others.
     texts = ["some other words " * 20_000] * 20 + ["amber zither"] * 16 + ["amber zither", "zither amber"]
